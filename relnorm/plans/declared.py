@@ -147,6 +147,15 @@ def normalize_all_declared_tables(spark: SparkSession, data_dir: str) -> DataFra
     return union_all(frames)
 
 
+def check_1nf_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1NF check on free text: prose with commas makes its column look multivalued."""
+    from relnorm.functions.cells import string_columns
+    from relnorm.operators.checks import check_1nf
+
+    docs = read_table(spark, data_dir, "documents")
+    return check_1nf(docs, string_columns(docs))
+
+
 def count_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw table: rows, distinct rows and repeats."""
     return union_all([repeated_rows(read_table(spark, data_dir, t), t) for t in RAW_TABLES])
