@@ -107,20 +107,29 @@ def to_1nf(df: DataFrame, key: Sequence[str], fds: Sequence[FD] = (), lists: Seq
 
 # ---------------------------------------------------------------- quarantine
 
-def split_quarantine(df: DataFrame, fds: Sequence[FD]) -> tuple[DataFrame, DataFrame]:
-    """(kept, quarantined): rows in any group that breaks an FD are set aside.
+def flag_quarantine(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
+    """``df`` with a boolean ``__bad``: the row sits in a group that breaks some FD.
 
     A group breaks ``X -> Y`` when rows equal on X (null equal to null)
-    differ on Y. Removing whole groups cannot create a new violation, so a
-    single pass leaves every FD holding on the kept rows. The violating
-    left-side values are usually few; adaptive execution broadcasts them at
-    run time when they are small, so the wide rows are not shuffled per FD.
+    differ on Y. The violating left-side values are usually few; adaptive
+    execution broadcasts them at run time when they are small, so the wide
+    rows are not shuffled once per FD.
     """
     flagged = df.withColumn("__bad", F.lit(False))
     for i, fd in enumerate(fds):
         bad = fd_groups(df, fd.lhs, fd.rhs).filter(F.col("variants") > 1).select(*fd.lhs).withColumn(f"__v{i}", F.lit(True))
         flagged = null_safe_join(flagged, bad, list(fd.lhs), "left")
         flagged = flagged.withColumn("__bad", F.col("__bad") | F.coalesce(F.col(f"__v{i}"), F.lit(False))).drop(f"__v{i}")
+    return flagged
+
+
+def split_quarantine(df: DataFrame, fds: Sequence[FD]) -> tuple[DataFrame, DataFrame]:
+    """(kept, quarantined): rows in any group that breaks an FD are set aside.
+
+    Removing whole groups cannot create a new violation, so a single pass
+    leaves every FD holding on the kept rows.
+    """
+    flagged = flag_quarantine(df, fds)
     cols = list(df.columns)
     return flagged.filter(~F.col("__bad")).select(*cols), flagged.filter(F.col("__bad")).select(*cols)
 

@@ -60,7 +60,7 @@ class RelationStore:
 def _write_version(store: RelationStore, kept: DataFrame, quarantine: DataFrame) -> RelationStore:
     kept = materialize(kept, store.path("kept"))
     quarantine = materialize(quarantine, store.path("quarantine"))
-    n = normalize(kept, store.key, store.fds, lists=store.lists)
+    n = normalize(kept, store.key, store.fds, lists=store.lists, staged=True)
     written = write_relations(n.all_relations, store.path("relations"))
     store.relations = {name: store.path("relations", name) for name in written}
     return store

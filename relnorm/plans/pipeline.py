@@ -22,7 +22,7 @@ from relnorm.operators.decompose import (
     elements_lost_to_null_determinant,
     list_columns,
     retire_columns,
-    split_quarantine,
+    flag_quarantine,
     synthesize_3nf,
     to_4nf,
     to_5nf,
@@ -30,7 +30,7 @@ from relnorm.operators.decompose import (
 )
 from relnorm.operators.relational import check_lossless, natural_join
 from relnorm.sources.sinks import relation_summary, write_relations
-from relnorm.session import materialize
+from relnorm.session import materialize, stage
 
 
 def prepare_rows(df: DataFrame, drop: Sequence[str] = (), trim: bool = True,
@@ -61,7 +61,8 @@ class Normalized:
 
 
 def normalize(rows: DataFrame, key: Sequence[str], fds: Sequence[FD], lists: Sequence[str] | None = None,
-              target: NormalForm = NormalForm.THIRD, mvds: Sequence[MVD] = (), jds: Sequence[JD] = ()) -> Normalized:
+              target: NormalForm = NormalForm.THIRD, mvds: Sequence[MVD] = (), jds: Sequence[JD] = (),
+              staged: bool = False) -> Normalized:
     """Normalize prepared rows up to ``target``.
 
     List columns (a comma in some cell, unless given) move to
@@ -70,11 +71,18 @@ def normalize(rows: DataFrame, key: Sequence[str], fds: Sequence[FD], lists: Seq
     that breaks a remaining FD are quarantined. The kept rows without list
     columns are synthesized into 3NF relations, then split further for BCNF,
     4NF (MVDs that hold) and 5NF (JDs that hold) when the target asks.
+
+    The prepared rows (unless ``staged`` says they already are) and the rows
+    flagged by the dependency checks are each computed once into the shared
+    checkpoint folder, since every relation reads them.
     """
+    rows = rows if staged else stage(rows)
     lists = list_columns(rows) if lists is None else list(lists)
     order = list(rows.columns)
     remaining = retire_columns(fds, lists)
-    kept, quarantine = split_quarantine(rows, remaining)
+    flagged = stage(flag_quarantine(rows, remaining))
+    kept = flagged.filter(~F.col("__bad")).drop("__bad")
+    quarantine = flagged.filter(F.col("__bad")).drop("__bad")
     children = [
         Relation(relation_name([c]), child_relation(kept, c, det), tuple(det) + (c,))
         for c in lists
@@ -120,7 +128,7 @@ def normalize_and_write(rows: DataFrame, key: Sequence[str], fds: Sequence[FD],
     """
     out_dir = out_dir.rstrip("/")
     staged = materialize(rows, f"{out_dir}/staging/rows")
-    n = normalize(staged, key, fds, lists, target, mvds, jds)
+    n = normalize(staged, key, fds, lists, target, mvds, jds, staged=True)
     n.quarantine = materialize(n.quarantine, f"{out_dir}/quarantine")
     written = write_relations(n.all_relations, f"{out_dir}/relations")
     n.children = [written[r.name] for r in n.children]

@@ -31,3 +31,13 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+
+    Used where an expensive plan (cleaning, dependency checks, joins) feeds
+    several relations: without it each relation would recompute the plan.
+    This is a reliable checkpoint, so it survives the loss of an executor.
+    """
+    return df.checkpoint(eager=True)
