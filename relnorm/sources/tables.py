@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def clean_headers(df: DataFrame) -> DataFrame:
     """Trim column names (a leading byte-order mark included); reject names that collide."""
-    names = [c.replace("﻿", "").strip() for c in df.columns]
+    names = [c.replace("\ufeff", "").strip() for c in df.columns]
     seen: dict[str, int] = {}
     for n in names:
         seen[n] = seen.get(n, 0) + 1
