@@ -24,8 +24,8 @@ from relnorm.session import job_dir
 from relnorm.streaming.orders import source_key
 
 
-def run_export_ingest(stream: DataFrame, out_dir: str) -> None:
-    """Stage each batch, then rebuild the order rows and quarantine of the files it touched."""
+def run_export_ingest(stream: DataFrame, out_dir: str, columns=ORDER_LINE_COLUMNS) -> None:
+    """Stage each batch, then rebuild the typed rows and quarantine of the files it touched."""
     out_dir = out_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -35,7 +35,7 @@ def run_export_ingest(stream: DataFrame, out_dir: str) -> None:
         touched = spark.read.parquet(f"{out_dir}/staging/batch_id={batch_id}").select("file_id").distinct()
         lines = staged.join(touched, "file_id", "left_semi").dropDuplicates(["line_id"])
         p = parsed_lines(lines)
-        for name, frame in (("order_lines", typed_order_lines(p)), ("quarantine", quarantined_lines(p))):
+        for name, frame in (("order_lines", typed_order_lines(p, columns)), ("quarantine", quarantined_lines(p))):
             (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("file_id").parquet(f"{out_dir}/{name}"))
 
@@ -44,10 +44,10 @@ def run_export_ingest(stream: DataFrame, out_dir: str) -> None:
     q.awaitTermination()
 
 
-def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The typed order rows written so far, in the batch ingest's column order."""
+def ingested_rows(spark: SparkSession, out_dir: str, columns=ORDER_LINE_COLUMNS) -> DataFrame:
+    """The typed rows written so far, in the batch ingest's column order."""
     df = spark.read.parquet(f"{out_dir.rstrip('/')}/order_lines")
-    return df.select(F.col("file_id").cast("bigint").alias("file_id"), "line_no", *[c for c, _ in ORDER_LINE_COLUMNS])
+    return df.select(F.col("file_id").cast("bigint").alias("file_id"), "line_no", *[c for c, _ in columns])
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
