@@ -12,11 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Unicode White_Space characters: tab to carriage return, next line, and the
-# separator categories (space, no-break space, the en/em spaces, line and
-# paragraph separators, narrow no-break space, ideographic space).
-WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
-_EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The 25 Unicode White_Space characters: tab, line feed, vertical tab, form
+# feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad through hair space (U+2000 to U+200A), line separator, paragraph
+# separator, narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Text a reader could take for a missing value.
 NULL_TOKEN = "NULL"
@@ -28,8 +32,12 @@ def col_of(c: Column | str) -> Column:
 
 
 def trim_unicode(c: Column | str) -> Column:
-    """Trim Unicode white space (including U+00A0) from both ends; null stays null."""
-    return F.regexp_replace(col_of(c), _EDGE_WHITESPACE, "")
+    """Trim Unicode white space (including U+00A0) from both ends; null stays null.
+
+    ``btrim`` with an explicit character set runs in generated code without a
+    regular expression, several times faster than a pattern on wide text.
+    """
+    return F.btrim(col_of(c), F.lit(UNICODE_WHITESPACE))
 
 
 def clean_cell(c: Column | str) -> Column:
@@ -63,14 +71,16 @@ def null_tokens_to_null(c: Column | str, tokens: Sequence[str] = (NULL_TOKEN,))
 
 
 def clean_text_columns(df, tokens: Sequence[str] = (NULL_TOKEN,)):
-    """Trim Unicode white space from every string column and turn null tokens into null."""
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, T.StringType):
-            cols.append(null_tokens_to_null(trim_unicode(f.name), tokens).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+    """Trim Unicode white space from every string column and turn null tokens into null.
+
+    Two projections: the trim is computed once and the token test reads its
+    result, instead of trimming again inside the conditional.
+    """
+    text = set(string_columns(df))
+    trimmed = df.select(*[trim_unicode(c).alias(c) if c in text else F.col(c) for c in df.columns])
+    if not tokens:
+        return trimmed
+    return trimmed.select(*[null_tokens_to_null(c, tokens).alias(c) if c in text else F.col(c) for c in df.columns])
 
 
 def value_text(c: Column | str, data_type: T.DataType) -> Column:
