@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from relnorm.functions.cells import clean_cell, split_cell, trim_unicode
+from relnorm.functions.cells import UNICODE_WHITESPACE, clean_cell, split_cell, trim_unicode
 from relnorm.model import FD, MVD, NormalForm, Relation
 from relnorm.operators import approx
 from relnorm.operators.audit import audit_2nf, audit_3nf, audit_4nf
@@ -29,6 +30,7 @@ from relnorm.operators.decompose import child_relation, determinant_of, to_1nf,
 from relnorm.operators.relational import compare_relations, project_distinct
 from relnorm.plans.pipeline import lossless_report, normalize, normalize_and_write, prepare_rows, rejoin
 from relnorm.session import job_dir
+from relnorm.sources.exports import ORDER_LINE_COLUMNS
 from relnorm.sources.sinks import publish_relations, relation_rows_text, relation_summary
 from relnorm.sources.tables import read_table
 
@@ -357,3 +359,115 @@ def upsert_order_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     state = write_initial(df.filter(~new), KEY, FDS, base, drop=[EXPORT_TIME])
     state = merge_batch(state, df.filter(new))
     return state.row_counts()
+
+
+# ---------------------------------------------------------------- reference SQL for the checks above
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _sql_trim(expr: str) -> str:
+    """DuckDB expression trimming the same Unicode white space as ``trim_unicode``."""
+    return f"trim({expr}, {_sql_text(UNICODE_WHITESPACE)})"
+
+
+def _sql_unbrace(expr: str) -> str:
+    return f"replace(replace({expr}, '{{', ''), '}}', '')"
+
+
+def _sql_elements(expr: str) -> str:
+    parts = f"string_split({_sql_unbrace(expr)}, ',')"
+    return f"list_filter(list_transform({parts}, lambda x: {_sql_trim('x')}), lambda x: x <> '')"
+
+
+def _sql_list(names) -> str:
+    return "[" + ", ".join(_sql_text(n) for n in names) + "]::VARCHAR[]"
+
+
+def _sql_fd_stats(table: str, lhs, rhs) -> str:
+    """groups, violating groups and rows for ``lhs -> rhs`` (null equal to null)."""
+    l, lr = ", ".join(lhs), ", ".join(list(lhs) + [c for c in rhs if c not in lhs])
+    return (f"(SELECT COUNT(*) FROM (SELECT {l} FROM {table} GROUP BY ALL)) AS groups, "
+            f"(SELECT COUNT(*) FROM (SELECT {l} FROM (SELECT DISTINCT {lr} FROM {table}) GROUP BY ALL HAVING COUNT(*) > 1)) AS violating, "
+            f"(SELECT COUNT(*) FROM {table}) AS n_rows")
+
+
+ORDER_COLUMNS = [c for c, _ in ORDER_LINE_COLUMNS] + [EXPORT_TIME]
+ORDER_TEXT_COLUMNS = [c for c, t in ORDER_LINE_COLUMNS if isinstance(t, T.StringType)]
+
+CHECK_1NF_ORDERS_SQL = " UNION ALL ".join(
+    (f"SELECT {_sql_text(c)} AS \"column\", CAST(COUNT(*) FILTER (WHERE {c} LIKE '%,%') AS BIGINT) AS multivalued_cells, "
+     f"COUNT(*) FILTER (WHERE {c} LIKE '%,%') > 0 AS is_list FROM cafe_orders")
+    if c in ORDER_TEXT_COLUMNS else
+    f"SELECT {_sql_text(c)} AS \"column\", CAST(0 AS BIGINT) AS multivalued_cells, false AS is_list"
+    for c in ORDER_COLUMNS
+)
+
+PROFILE_NULL_TOKENS_SQL = " UNION ALL ".join(
+    f"SELECT {_sql_text(c)} AS \"column\", CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls, "
+    f"CAST(COUNT(*) FILTER (WHERE {_sql_trim(c)} = 'NULL') AS BIGINT) AS null_token, "
+    f"CAST(COUNT(*) FILTER (WHERE {_sql_trim(c)} = 'NONE') AS BIGINT) AS none_token, "
+    f"CAST(COUNT(*) FILTER (WHERE {_sql_trim(c)} = '') AS BIGINT) AS blank, "
+    f"CAST(COUNT(*) FILTER (WHERE {_sql_trim(c)} <> {c}) AS BIGINT) AS padded FROM cafe_orders"
+    for c in ORDER_TEXT_COLUMNS
+)
+
+PROFILE_COLUMN_UNIQUENESS_SQL = " UNION ALL ".join(
+    f"SELECT {_sql_text(c)} AS \"column\", CAST(COUNT(DISTINCT {c}) AS BIGINT) AS distinct_values, "
+    f"CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls, CAST(COUNT(*) AS BIGINT) AS \"rows\", "
+    f"COUNT(*) FILTER (WHERE {c} IS NULL) = 0 AND COUNT(DISTINCT {c}) = (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM cafe_orders)) AS \"unique\" "
+    f"FROM cafe_orders"
+    for c in ORDER_COLUMNS
+)
+
+PROJECT_CUSTOMER_NAMES_SQL = "SELECT DISTINCT customer_id, customer_name FROM cafe_orders"
+
+PROJECT_ORDER_REMAINDER_SQL = """
+SELECT DISTINCT order_id, order_date, promo_codes, total_cost, total_drink_cost, total_food_cost, customer_id, customer_name
+FROM cafe_orders
+"""
+
+EXPLODE_ORDER_PROMOS_SQL = f"""
+SELECT DISTINCT order_id, CAST(pos AS INTEGER) AS pos, promo_code FROM (
+  SELECT order_id, generate_subscripts(l, 1) AS pos, unnest(l) AS promo_code
+  FROM (SELECT order_id, {_sql_elements('promo_codes')} AS l FROM cafe_orders WHERE promo_codes IS NOT NULL))
+"""
+
+CLEAN_PACKED_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT {_sql_text(c)} AS \"column\", {c} AS raw, {_sql_trim(_sql_unbrace(c))} AS cleaned "
+    f"FROM cafe_orders WHERE {c} IS NOT NULL"
+    for c in PACKED
+)
+
+SPLIT_PACKED_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT {_sql_text(c)} AS \"column\", {c} AS raw, {_sql_elements(c)} AS elements "
+    f"FROM cafe_orders WHERE {c} IS NOT NULL"
+    for c in PACKED
+)
+
+CHECK_ORDERS_AGAINST_MENU_SQL = f"""
+WITH pairs AS (
+  SELECT drink_id AS product_id, drink_name AS order_name FROM cafe_orders
+  UNION ALL SELECT food_id, food_name FROM cafe_orders WHERE food_id <> 0),
+counts AS (SELECT product_id, order_name, CAST(COUNT(*) AS BIGINT) AS lines FROM pairs GROUP BY ALL)
+SELECT c.product_id, c.order_name, {_sql_trim('m.product_name')} AS catalog_name, c.lines
+FROM counts c LEFT JOIN menu_catalog m ON c.product_id = m.product_id
+WHERE m.product_name IS NULL OR c.order_name IS NULL OR {_sql_trim('c.order_name')} <> {_sql_trim('m.product_name')}
+"""
+
+REDUNDANCY_PROFILE_ORDERS_SQL = " UNION ALL ".join(
+    f"SELECT {_sql_list(fd.lhs)} AS lhs, {_sql_list(fd.rhs)} AS rhs, CAST(n_rows AS BIGINT) AS \"rows\", "
+    f"CAST(groups AS BIGINT) AS groups, CAST(n_rows - groups AS BIGINT) AS copies, violating = 0 AS holds "
+    f"FROM (SELECT {_sql_fd_stats('cafe_orders', fd.lhs, fd.rhs)})"
+    for fd in FDS
+)
+
+AUDIT_4NF_ORDERS_SQL = """
+WITH g AS (SELECT order_id, COUNT(*) = COUNT(DISTINCT drink_id) * COUNT(DISTINCT food_id) AS ok
+           FROM (SELECT DISTINCT order_id, drink_id, food_id FROM cafe_orders) GROUP BY order_id)
+SELECT ['order_id']::VARCHAR[] AS lhs, ['drink_id']::VARCHAR[] AS rhs, CAST(COUNT(*) AS BIGINT) AS orders,
+       CAST(COUNT(*) FILTER (WHERE NOT ok) AS BIGINT) AS violating_orders, COUNT(*) FILTER (WHERE NOT ok) = 0 AS holds,
+       false AS superkey, COUNT(*) FILTER (WHERE NOT ok) = 0 AS fails_4nf
+FROM g
+"""

@@ -121,3 +121,30 @@ def roundtrip_written_relations(spark: SparkSession, data_dir: str) -> DataFrame
     """Write the 3NF enrolment relations, read them back and compare them as sets."""
     n = _normalized(spark, data_dir)
     return roundtrip(n.relations, job_dir(spark, "enrolments_roundtrip"))
+
+
+# ---------------------------------------------------------------- reference SQL for the audits above
+
+def _fd_audit_sql(lhs, rhs) -> str:
+    l, lr = ", ".join(lhs), ", ".join(list(lhs) + list(rhs))
+    arr = lambda names: "[" + ", ".join(f"'{n}'" for n in names) + "]::VARCHAR[]"
+    return (f"SELECT {arr(lhs)} AS lhs, {arr(rhs)} AS rhs, "
+            f"(SELECT COUNT(*) FROM (SELECT {l} FROM enrolments GROUP BY ALL))::BIGINT AS groups, "
+            f"(SELECT COUNT(*) FROM (SELECT {l} FROM (SELECT DISTINCT {lr} FROM enrolments) GROUP BY ALL HAVING COUNT(*) > 1))::BIGINT"
+            f" AS violating_groups")
+
+
+AUDIT_2NF_ENROLMENTS_SQL = " UNION ALL ".join(
+    f"SELECT *, violating_groups = 0 AS holds, violating_groups = 0 AS partial FROM ({_fd_audit_sql(fd.lhs, fd.rhs)})"
+    for fd in FDS if set(fd.lhs) < set(KEY)
+)
+
+AUDIT_3NF_ENROLMENTS_SQL = " UNION ALL ".join(
+    f"SELECT *, violating_groups = 0 AS holds, '{kind}' AS kind FROM ({_fd_audit_sql(lhs, rhs)})"
+    for lhs, rhs, kind in [
+        (("student_id",), ("first_name", "last_name"), "partial"),
+        (("course",), ("course_start", "course_end"), "partial"),
+        (("professor",), ("professor_email",), "transitive"),
+        (("course", "professor"), ("class_room",), "transitive"),
+    ]
+)

@@ -191,3 +191,17 @@ UNION ALL
 SELECT 'enrolments.course', 'course_catalog.course', CAST(COUNT(DISTINCT course) AS BIGINT), CAST(COUNT(*) AS BIGINT)
 FROM enrolments WHERE course IS NOT NULL AND course NOT IN (SELECT course FROM course_catalog WHERE course IS NOT NULL)
 """
+
+
+COUNT_REPEATED_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t})::BIGINT AS \"rows\", "
+    f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t}))::BIGINT AS distinct_rows, "
+    f"((SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT AS repeated"
+    for t in RAW_TABLES
+)
+
+CHECK_1NF_DOCUMENTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", CAST(COUNT(*) FILTER (WHERE {c} LIKE '%,%') AS BIGINT) AS multivalued_cells, "
+    f"COUNT(*) FILTER (WHERE {c} LIKE '%,%') > 0 AS is_list FROM documents"
+    for c in ("text", "lang", "source")
+)

@@ -179,3 +179,69 @@ def bean_sourcing_to_5nf(spark: SparkSession, data_dir: str) -> DataFrame:
         if c["missing"] or c["spurious"]:
             raise RuntimeError("bean sourcing relations do not rejoin to the table")
     return relation_summary(rels)
+
+
+# ---------------------------------------------------------------- reference SQL for the checks above
+
+AUDIT_4NF_SHOP_STAFF_SQL = """
+WITH g AS (SELECT shop_id, COUNT(*) = COUNT(DISTINCT {'b': barista_id}) * COUNT(DISTINCT {'p': product_id}) AS ok
+           FROM (SELECT DISTINCT * FROM shop_staff_menu) GROUP BY shop_id)
+SELECT ['shop_id']::VARCHAR[] AS lhs, ['barista_id']::VARCHAR[] AS rhs, CAST(COUNT(*) AS BIGINT) AS shops,
+       CAST(COUNT(*) FILTER (WHERE NOT ok) AS BIGINT) AS violating_shops, COUNT(*) FILTER (WHERE NOT ok) = 0 AS holds,
+       false AS superkey, COUNT(*) FILTER (WHERE NOT ok) = 0 AS fails_4nf
+FROM g
+"""
+
+CHECK_LOSSLESS_SHOP_STAFF_SPLIT_SQL = """
+WITH d AS (SELECT DISTINCT shop_id, barista_id, product_id FROM shop_staff_menu),
+     o AS (SELECT shop_id, COUNT(*) AS n FROM d GROUP BY shop_id),
+     r AS (SELECT b.shop_id, COUNT(*) AS n
+           FROM (SELECT DISTINCT shop_id, barista_id FROM d) b
+           JOIN (SELECT DISTINCT shop_id, product_id FROM d) p ON b.shop_id = p.shop_id GROUP BY b.shop_id)
+SELECT o.shop_id, CAST(o.n AS BIGINT) AS original_rows, CAST(r.n AS BIGINT) AS rejoined_rows,
+       CAST(r.n - o.n AS BIGINT) AS spurious, r.n = o.n AS lossless
+FROM o JOIN r ON o.shop_id = r.shop_id
+"""
+
+COMPARE_TWO_WAY_BEAN_REJOIN_SQL = """
+WITH d AS (SELECT DISTINCT roaster_id, bean_id, shop_id FROM bean_sourcing),
+     j AS (SELECT DISTINCT rb.roaster_id, rb.bean_id, bs.shop_id
+           FROM (SELECT DISTINCT roaster_id, bean_id FROM d) rb JOIN (SELECT DISTINCT bean_id, shop_id FROM d) bs
+           ON rb.bean_id = bs.bean_id)
+SELECT *, 'missing' AS side FROM (SELECT * FROM d EXCEPT SELECT * FROM j)
+UNION ALL SELECT *, 'spurious' FROM (SELECT * FROM j EXCEPT SELECT * FROM d)
+"""
+
+CHECK_LOSSLESS_BEAN_SOURCING_SQL = f"""
+WITH d AS (SELECT DISTINCT roaster_id, bean_id, shop_id FROM bean_sourcing), j AS ({JOIN_BEAN_PROJECTIONS_SQL})
+SELECT (SELECT COUNT(*) FROM d)::BIGINT AS original_rows, (SELECT COUNT(*) FROM j)::BIGINT AS rejoined_rows,
+       (SELECT COUNT(*) FROM (SELECT * FROM d EXCEPT SELECT * FROM j))::BIGINT AS missing,
+       (SELECT COUNT(*) FROM (SELECT * FROM j EXCEPT SELECT * FROM d))::BIGINT AS spurious,
+       (SELECT COUNT(*) FROM (SELECT * FROM j EXCEPT SELECT * FROM d)) = 0 AS lossless
+"""
+
+FIND_JDS_BEAN_SOURCING_SQL = f"""
+WITH d AS (SELECT DISTINCT roaster_id, bean_id, shop_id FROM bean_sourcing),
+     two AS (
+       SELECT ['roaster_id+bean_id', 'roaster_id+shop_id'] AS components,
+              (SELECT COUNT(*) FROM (SELECT DISTINCT roaster_id, bean_id FROM d) a
+               JOIN (SELECT DISTINCT roaster_id, shop_id FROM d) b USING (roaster_id)) AS n
+       UNION ALL
+       SELECT ['bean_id+shop_id', 'roaster_id+bean_id'],
+              (SELECT COUNT(*) FROM (SELECT DISTINCT roaster_id, bean_id FROM d) a
+               JOIN (SELECT DISTINCT bean_id, shop_id FROM d) b USING (bean_id))
+       UNION ALL
+       SELECT ['bean_id+shop_id', 'roaster_id+shop_id'],
+              (SELECT COUNT(*) FROM (SELECT DISTINCT roaster_id, shop_id FROM d) a
+               JOIN (SELECT DISTINCT bean_id, shop_id FROM d) b USING (shop_id))
+       UNION ALL
+       SELECT ['bean_id+shop_id', 'roaster_id+bean_id', 'roaster_id+shop_id'],
+              (SELECT COUNT(*) FROM ({JOIN_BEAN_PROJECTIONS_SQL})))
+SELECT components::VARCHAR[] AS components, CAST(n AS BIGINT) AS rejoined_rows, n = (SELECT COUNT(*) FROM d) AS holds FROM two
+"""
+
+AUDIT_5NF_BEAN_SOURCING_SQL = f"""
+SELECT ['bean_id+shop_id', 'roaster_id+bean_id', 'roaster_id+shop_id']::VARCHAR[] AS components,
+       lossless AS holds, false AS implied_by_key, lossless AS fails_5nf
+FROM ({CHECK_LOSSLESS_BEAN_SOURCING_SQL})
+"""

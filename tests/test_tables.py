@@ -23,6 +23,27 @@ CASES = [
     (shops.join_bean_projections, shops.JOIN_BEAN_PROJECTIONS_SQL),
     (shops.estimate_rejoin_size, shops.ESTIMATE_REJOIN_SIZE_SQL),
     (declared.check_references, declared.CHECK_REFERENCES_SQL),
+    (declared.count_repeated_rows, declared.COUNT_REPEATED_ROWS_SQL),
+    (declared.check_1nf_documents, declared.CHECK_1NF_DOCUMENTS_SQL),
+    (cafe.check_1nf_orders, cafe.CHECK_1NF_ORDERS_SQL),
+    (cafe.profile_null_tokens_orders, cafe.PROFILE_NULL_TOKENS_SQL),
+    (cafe.profile_column_uniqueness, cafe.PROFILE_COLUMN_UNIQUENESS_SQL),
+    (cafe.project_customer_names, cafe.PROJECT_CUSTOMER_NAMES_SQL),
+    (cafe.project_order_remainder, cafe.PROJECT_ORDER_REMAINDER_SQL),
+    (cafe.explode_order_promos, cafe.EXPLODE_ORDER_PROMOS_SQL),
+    (cafe.clean_packed_cells, cafe.CLEAN_PACKED_CELLS_SQL),
+    (cafe.split_packed_cells, cafe.SPLIT_PACKED_CELLS_SQL),
+    (cafe.check_orders_against_menu, cafe.CHECK_ORDERS_AGAINST_MENU_SQL),
+    (cafe.redundancy_profile_orders, cafe.REDUNDANCY_PROFILE_ORDERS_SQL),
+    (cafe.audit_4nf_orders, cafe.AUDIT_4NF_ORDERS_SQL),
+    (college.audit_2nf_enrolments, college.AUDIT_2NF_ENROLMENTS_SQL),
+    (college.audit_3nf_enrolments, college.AUDIT_3NF_ENROLMENTS_SQL),
+    (shops.audit_4nf_shop_staff, shops.AUDIT_4NF_SHOP_STAFF_SQL),
+    (shops.check_lossless_shop_staff_split, shops.CHECK_LOSSLESS_SHOP_STAFF_SPLIT_SQL),
+    (shops.compare_two_way_bean_rejoin, shops.COMPARE_TWO_WAY_BEAN_REJOIN_SQL),
+    (shops.check_lossless_bean_sourcing, shops.CHECK_LOSSLESS_BEAN_SOURCING_SQL),
+    (shops.find_jds_bean_sourcing, shops.FIND_JDS_BEAN_SOURCING_SQL),
+    (shops.audit_5nf_bean_sourcing, shops.AUDIT_5NF_BEAN_SOURCING_SQL),
 ]
 
 
