@@ -1,8 +1,8 @@
 """Cheap screens for very large inputs.
 
-``key_screen`` counts distinct values with HyperLogLog sketches in a single
-scan. ``fd_violation_share`` avoids the exact check's shuffle of every
-distinct (lhs, rhs) pair: each lhs group keeps only the smallest and largest
+``key_screen`` counts distinct values with HyperLogLog sketches (Apache
+DataSketches, built into Spark) in a single scan. ``fd_violation_share``
+avoids the exact check's shuffle of every distinct (lhs, rhs) pair: each lhs group keeps only the smallest and largest
 64-bit fingerprint of its rhs tuples, which merge map-side, and a group
 violates the FD when they differ. Identical tuples always share a
 fingerprint, so an FD that holds reports exactly 0; two different tuples
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from relnorm.model import FD
 from relnorm.operators.checks import union_all
 
-# Relative standard deviation of the distinct-count sketches: 1%, so a 5%
-# error bound sits five standard deviations out.
-SKETCH_RSD = 0.01
+# Sketch size as log2 of the bucket count: 2^14 buckets give a relative
+# standard error of about 0.8%, so a 5% error bound sits six deviations out.
+SKETCH_LG_K = 14
 
 
 def _str_array(values: Sequence[str]) -> Column:
@@ -36,11 +36,12 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.xxhash64(*parts)
 
 
-def key_screen(df: DataFrame, candidates: Sequence[Sequence[str]], rsd: float = SKETCH_RSD) -> DataFrame:
+def key_screen(df: DataFrame, candidates: Sequence[Sequence[str]], lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per candidate column list: columns, rows, nulls (rows with a null in it), approx_distinct.
 
-    ``approx_distinct`` estimates distinct non-null tuples. One scan and one
-    aggregate for every candidate.
+    ``approx_distinct`` estimates distinct non-null tuples from a sketch of
+    each tuple's 64-bit fingerprint. One scan and one aggregate for every
+    candidate; each sketch is a fixed few kilobytes however large the input.
     """
     order = list(df.columns)
     aggs = [F.count(F.lit(1)).cast("bigint").alias("__rows")]
@@ -48,21 +49,21 @@ def key_screen(df: DataFrame, candidates: Sequence[Sequence[str]], rsd: float =
         any_null = F.lit(False)
         for c in cand:
             any_null = any_null | F.col(c).isNull()
-        value = F.col(cand[0]) if len(cand) == 1 else F.when(~any_null, F.struct(*cand))
+        value = F.when(~any_null, fingerprint(cand))
         aggs.append(F.count_if(any_null).cast("bigint").alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(value, rsd).cast("double").alias(f"d{i}"))
+        aggs.append(F.hll_sketch_agg(value, lg_k).alias(f"d{i}"))
     counts = df.agg(*aggs)
     stacked = F.inline(F.array(*[
         F.struct(
             _str_array(sorted(cand, key=order.index)).alias("columns"), F.col("__rows").alias("rows"),
-            F.col(f"n{i}").alias("nulls"), F.col(f"d{i}").alias("approx_distinct"),
+            F.col(f"n{i}").alias("nulls"), F.hll_sketch_estimate(F.col(f"d{i}")).cast("double").alias("approx_distinct"),
         )
         for i, cand in enumerate(candidates)
     ]))
     return counts.select(stacked)
 
 
-def fd_violation_share(df: DataFrame, fds: Sequence[FD], rsd: float = SKETCH_RSD) -> DataFrame:
+def fd_violation_share(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
     """Per FD: lhs, rhs, approx_groups and approx_violating_share.
 
     One aggregate per FD on the left side only, carrying min and max rhs
