@@ -269,7 +269,3 @@ def missing_references(source: DataFrame, column: str, target: DataFrame, target
         F.count(F.lit(1)).cast("bigint").alias("missing_values"),
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("missing_rows"),
     ).select(F.lit(source_label).alias("source"), F.lit(target_label).alias("target"), "missing_values", "missing_rows")
-
-
-def is_string_type(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, T.StringType)

@@ -262,6 +262,17 @@ def verify_orders_1nf_children(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(out)
 
 
+def find_jds_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join-dependency search on the order-line key table (distinct order, drink, food triples).
+
+    Tells whether the key table could be split further in 5NF, for instance
+    into order-drink, drink-food and order-food pairs.
+    """
+    from relnorm.operators.audit import find_join_dependencies
+
+    return find_join_dependencies(orders(spark, data_dir).select(*KEY))
+
+
 def _normalized(spark: SparkSession, data_dir: str, target: NormalForm = NormalForm.THIRD):
     return normalize(kept_rows(spark, data_dir), KEY, FDS, lists=None, target=target)
 

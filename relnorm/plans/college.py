@@ -102,6 +102,14 @@ def enrolments_to_3nf(spark: SparkSession, data_dir: str) -> DataFrame:
     return relation_rows_text(n.relations)
 
 
+def check_lossless_enrolments_3nf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and spurious rows when the enrolment 3NF relations are joined back to the kept rows."""
+    from relnorm.plans.pipeline import lossless_report
+
+    n = _normalized(spark, data_dir)
+    return lossless_report(n.kept.drop(*n.lists), n.relations)
+
+
 def enrolments_to_bcnf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 3NF relations split until every projected determinant is a key."""
     n = _normalized(spark, data_dir)

@@ -19,7 +19,6 @@ from relnorm.model import FD, JD, MVD, Decomposition, NormalForm, Relation, rela
 from relnorm.operators.decompose import (
     child_relation,
     determinant_of,
-    elements_lost_to_null_determinant,
     list_columns,
     retire_columns,
     flag_quarantine,
@@ -145,14 +144,6 @@ def normalize_and_write(rows: DataFrame, key: Sequence[str], fds: Sequence[FD],
     return n, relation_summary(n.all_relations)
 
 
-def lost_elements(rows: DataFrame, lists: Sequence[str], key: Sequence[str], fds: Sequence[FD]) -> DataFrame:
-    """Per list column: elements dropped because their determinant is null."""
-    from relnorm.operators.checks import union_all
-
-    order = list(rows.columns)
-    return union_all([elements_lost_to_null_determinant(rows, c, determinant_of(c, fds, key, order)) for c in lists])
-
-
 def rejoin(relations: Sequence[Relation], columns: Sequence[str]) -> DataFrame:
     """Natural join of relations (null equal to null), distinct, on ``columns``."""
     return natural_join(relations).select(*columns).distinct()

@@ -68,3 +68,26 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
     path = f"{data_root}/{folder}"
     got = sorted((tuple(_norm(x) for x in r) for r in job(spark, path).collect()), key=repr)
     assert got == duck(path, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_enrolment_split_rejoins_exactly(spark, data_root, folder):
+    r = college.check_lossless_enrolments_3nf(spark, f"{data_root}/{folder}").first()
+    assert (r["relations"], r["missing"], r["spurious"]) == (5, 0, 0)
+    assert r["original_rows"] == r["rejoined_rows"] > 0
+
+
+def test_order_key_table_jd_search_matches_brute_force(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    rows = {tuple(r) for r in cafe.orders(spark, path).select(*cafe.KEY).collect()}
+    got = {tuple(r["components"]): (r["rejoined_rows"], r["holds"]) for r in cafe.find_jds_order_keys(spark, path).collect()}
+    pairs = {
+        "order_id+drink_id": {(o, d) for o, d, f in rows},
+        "drink_id+food_id": {(d, f) for o, d, f in rows},
+        "order_id+food_id": {(o, f) for o, d, f in rows},
+    }
+    od, df_, of = pairs["order_id+drink_id"], pairs["drink_id+food_id"], pairs["order_id+food_id"]
+    three = {(o, d, f) for o, d in od for d2, f in df_ if d2 == d and (o, f) in of}
+    assert got[("drink_id+food_id", "order_id+drink_id", "order_id+food_id")] == (len(three), len(three) == len(rows))
+    by_order = {(o, d, f) for o, d in od for o2, f in of if o2 == o}
+    assert got[("order_id+drink_id", "order_id+food_id")] == (len(by_order), len(by_order) == len(rows))
