@@ -482,3 +482,43 @@ SELECT ['order_id']::VARCHAR[] AS lhs, ['drink_id']::VARCHAR[] AS rhs, CAST(COUN
        false AS superkey, COUNT(*) FILTER (WHERE NOT ok) = 0 AS fails_4nf
 FROM g
 """
+
+
+def _sql_value_text(c: str) -> str:
+    text = f"strftime({c}, '%Y-%m-%d %H:%M:%S.%f')" if c == EXPORT_TIME else f"CAST({c} AS VARCHAR)"
+    return f"coalesce({text}, '\\N')"
+
+
+def _sql_child_text(column: str, determinant: str) -> str:
+    return (f"SELECT DISTINCT '{column}_relation' AS relation, concat_ws('|', {_sql_value_text(determinant)}, e) AS row_text "
+            f"FROM (SELECT {determinant}, unnest({_sql_elements(column)}) AS e FROM cafe_orders "
+            f"WHERE {column} IS NOT NULL AND {determinant} IS NOT NULL)")
+
+
+ORDERS_TO_1NF_SQL = (
+    "SELECT DISTINCT 'BaseTable_1NF' AS relation, concat_ws('|', "
+    + ", ".join(_sql_value_text(c) for c in ORDER_COLUMNS if c not in PACKED)
+    + ") AS row_text FROM (SELECT DISTINCT " + ", ".join(c for c in ORDER_COLUMNS if c not in PACKED) + " FROM cafe_orders)"
+    + " UNION ALL "
+    + " UNION ALL ".join(
+        _sql_child_text(c, "order_id" if c == "promo_codes" else ("drink_id" if c.startswith("drink_") else "food_id"))
+        for c in PACKED
+    )
+)
+
+AUDIT_2NF_ORDERS_SQL = " UNION ALL ".join(
+    f"SELECT {_sql_list(fd.lhs)} AS lhs, {_sql_list(fd.rhs)} AS rhs, CAST(groups AS BIGINT) AS groups, "
+    f"CAST(violating AS BIGINT) AS violating_groups, "
+    f"CAST(CASE WHEN violating = 0 THEN (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM cafe_orders)) - groups END AS BIGINT) "
+    f"AS redundant_rows, violating = 0 AS holds "
+    f"FROM (SELECT {_sql_fd_stats('cafe_orders', fd.lhs, fd.rhs)})"
+    for fd in FDS if set(fd.lhs) < set(KEY)
+)
+
+AUDIT_3NF_ORDERS_SQL = " UNION ALL ".join(
+    f"SELECT {_sql_list(fd.lhs)} AS lhs, {_sql_list(fd.rhs)} AS rhs, CAST(groups AS BIGINT) AS groups, "
+    f"CAST(violating AS BIGINT) AS violating_groups, violating = 0 AS holds, "
+    f"'{'partial' if set(fd.lhs) < set(KEY) else 'transitive'}' AS kind "
+    f"FROM (SELECT {_sql_fd_stats('cafe_orders', fd.lhs, fd.rhs)})"
+    for fd in FDS
+)

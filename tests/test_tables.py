@@ -26,6 +26,9 @@ CASES = [
     (declared.count_repeated_rows, declared.COUNT_REPEATED_ROWS_SQL),
     (declared.check_1nf_documents, declared.CHECK_1NF_DOCUMENTS_SQL),
     (cafe.check_1nf_orders, cafe.CHECK_1NF_ORDERS_SQL),
+    (cafe.orders_to_1nf, cafe.ORDERS_TO_1NF_SQL),
+    (cafe.audit_2nf_orders, cafe.AUDIT_2NF_ORDERS_SQL),
+    (cafe.audit_3nf_orders, cafe.AUDIT_3NF_ORDERS_SQL),
     (cafe.profile_null_tokens_orders, cafe.PROFILE_NULL_TOKENS_SQL),
     (cafe.profile_column_uniqueness, cafe.PROFILE_COLUMN_UNIQUENESS_SQL),
     (cafe.project_customer_names, cafe.PROJECT_CUSTOMER_NAMES_SQL),
