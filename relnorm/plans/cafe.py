@@ -372,7 +372,7 @@ def upsert_order_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.row_counts()
 
 
-# ---------------------------------------------------------------- reference SQL for the checks above
+# ---------------------------------------------------------------- DuckDB SQL stating the same results, for tests
 
 def _sql_text(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"

@@ -131,7 +131,7 @@ def roundtrip_written_relations(spark: SparkSession, data_dir: str) -> DataFrame
     return roundtrip(n.relations, job_dir(spark, "enrolments_roundtrip"))
 
 
-# ---------------------------------------------------------------- reference SQL for the audits above
+# ---------------------------------------------------------------- DuckDB SQL stating the same results, for tests
 
 def _fd_audit_sql(lhs, rhs) -> str:
     l, lr = ", ".join(lhs), ", ".join(list(lhs) + list(rhs))

@@ -181,7 +181,7 @@ def bean_sourcing_to_5nf(spark: SparkSession, data_dir: str) -> DataFrame:
     return relation_summary(rels)
 
 
-# ---------------------------------------------------------------- reference SQL for the checks above
+# ---------------------------------------------------------------- DuckDB SQL stating the same results, for tests
 
 AUDIT_4NF_SHOP_STAFF_SQL = """
 WITH g AS (SELECT shop_id, COUNT(*) = COUNT(DISTINCT {'b': barista_id}) * COUNT(DISTINCT {'p': product_id}) AS ok
