@@ -21,7 +21,7 @@ from relnorm.model import FD
 from relnorm.operators.checks import fd_groups, union_all
 from relnorm.operators.decompose import list_columns, retire_columns
 from relnorm.operators.relational import null_safe_join
-from relnorm.plans.pipeline import normalize, prepare_rows
+from relnorm.plans.pipeline import prepare_rows, project_relations
 from relnorm.session import materialize
 from relnorm.sources.sinks import write_relations
 
@@ -60,8 +60,8 @@ class RelationStore:
 def _write_version(store: RelationStore, kept: DataFrame, quarantine: DataFrame) -> RelationStore:
     kept = materialize(kept, store.path("kept"))
     quarantine = materialize(quarantine, store.path("quarantine"))
-    n = normalize(kept, store.key, store.fds, lists=store.lists, staged=True)
-    written = write_relations(n.all_relations, store.path("relations"))
+    children, relations, _ = project_relations(kept, store.key, store.fds, store.lists)
+    written = write_relations(children + relations, store.path("relations"))
     store.relations = {name: store.path("relations", name) for name in written}
     return store
 

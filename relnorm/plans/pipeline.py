@@ -77,40 +77,51 @@ def normalize(rows: DataFrame, key: Sequence[str], fds: Sequence[FD], lists: Seq
     """
     rows = rows if staged else stage(rows)
     lists = list_columns(rows) if lists is None else list(lists)
-    order = list(rows.columns)
     remaining = retire_columns(fds, lists)
     flagged = stage(flag_quarantine(rows, remaining))
     kept = flagged.filter(~F.col("__bad")).drop("__bad")
     quarantine = flagged.filter(F.col("__bad")).drop("__bad")
+    children, relations, lost = project_relations(kept, key, fds, lists, target, mvds, jds)
+    return Normalized(rows, kept, quarantine, lists, remaining, children, relations, lost)
+
+
+def project_relations(kept: DataFrame, key: Sequence[str], fds: Sequence[FD], lists: Sequence[str],
+                      target: NormalForm = NormalForm.THIRD, mvds: Sequence[MVD] = (),
+                      jds: Sequence[JD] = ()) -> tuple[list[Relation], list[Relation], tuple[FD, ...]]:
+    """Children, relations and lost FDs of rows that already satisfy the FDs.
+
+    This is the projection half of ``normalize``: no dependency is checked
+    again, so a merge that has rechecked only the groups it touched can
+    project its kept rows directly.
+    """
+    order = list(kept.columns)
+    remaining = retire_columns(fds, lists)
     children = [
         Relation(relation_name([c]), child_relation(kept, c, det), tuple(det) + (c,))
         for c in lists
         for det in [determinant_of(c, fds, key, order)]
     ]
     flat = kept.drop(*lists)
-    relations: list[Relation] = []
     lost: tuple[FD, ...] = ()
-    if target >= NormalForm.SECOND:
-        d = synthesize_3nf(flat, key, remaining)
-        if target >= NormalForm.BCNF:
-            d = to_bcnf(d, remaining, order)
-            lost = d.lost_fds
-        if target >= NormalForm.FOURTH and mvds:
-            out = Decomposition()
-            for r in d:
-                for r2 in to_4nf(r, mvds, remaining):
-                    out.add(r2)
-            d = out
-        if target >= NormalForm.FIFTH and jds:
-            out = Decomposition()
-            for r in d:
-                for r2 in to_5nf(r, jds, remaining):
-                    out.add(r2)
-            d = out
-        relations = list(d)
-    else:
-        relations = [Relation("BaseTable_1NF", flat.distinct(), tuple(key))]
-    return Normalized(rows, kept, quarantine, lists, remaining, children, relations, lost)
+    if target < NormalForm.SECOND:
+        return children, [Relation("BaseTable_1NF", flat.distinct(), tuple(key))], lost
+    d = synthesize_3nf(flat, key, remaining)
+    if target >= NormalForm.BCNF:
+        d = to_bcnf(d, remaining, order)
+        lost = d.lost_fds
+    if target >= NormalForm.FOURTH and mvds:
+        out = Decomposition()
+        for r in d:
+            for r2 in to_4nf(r, mvds, remaining):
+                out.add(r2)
+        d = out
+    if target >= NormalForm.FIFTH and jds:
+        out = Decomposition()
+        for r in d:
+            for r2 in to_5nf(r, jds, remaining):
+                out.add(r2)
+        d = out
+    return children, list(d), lost
 
 
 def normalize_and_write(rows: DataFrame, key: Sequence[str], fds: Sequence[FD], out_dir: str,
