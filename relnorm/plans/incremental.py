@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from relnorm.model import FD
 from relnorm.operators.checks import fd_groups, union_all
-from relnorm.operators.decompose import list_columns, retire_columns
+from relnorm.operators.decompose import flag_quarantine, list_columns, retire_columns
 from relnorm.operators.relational import null_safe_join
 from relnorm.plans.pipeline import prepare_rows, project_relations
-from relnorm.session import materialize
+from relnorm.session import materialize, stage
 from relnorm.sources.sinks import write_relations
 
 
@@ -71,10 +71,8 @@ def write_initial(df: DataFrame, key: Sequence[str], fds: Sequence[FD], base: st
     rows = prepare_rows(df, drop=drop)
     lists = list_columns(rows)
     store = RelationStore(df.sparkSession, base, tuple(key), tuple(fds), tuple(drop), 0, lists)
-    from relnorm.operators.decompose import split_quarantine
-
-    kept, quarantine = split_quarantine(rows, retire_columns(fds, lists))
-    return _write_version(store, kept, quarantine)
+    flagged = stage(flag_quarantine(rows, retire_columns(fds, lists)))
+    return _write_version(store, flagged.filter(~F.col("__bad")).drop("__bad"), flagged.filter(F.col("__bad")).drop("__bad"))
 
 
 def merge_batch(store: RelationStore, batch: DataFrame) -> RelationStore:
