@@ -106,9 +106,34 @@ def _tag_sides(original: DataFrame, other: DataFrame) -> DataFrame:
     return u.groupBy(*cols).agg(F.max("__o").alias("__o"), F.max("__r").alias("__r"))
 
 
-def lossless_counts(original: DataFrame, rejoined: DataFrame) -> DataFrame:
-    """One row: original_rows, rejoined_rows, missing, spurious (distinct rows, null equal)."""
-    tagged = _tag_sides(original, rejoined.select(*original.columns))
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """A 128-bit fingerprint of a row, as two 64-bit hashes with different seeds.
+
+    Each column is paired with its null flag, so null equals null and a null
+    never equals a value. Two different rows share a fingerprint with
+    probability about 2^-128; among n rows the chance of any collision is
+    about n^2 / 2^129, far below one in a trillion even at 10^12 rows.
+    """
+    parts = []
+    for c in columns:
+        parts += [F.col(c), F.col(c).isNull()]
+    return F.struct(F.xxhash64(F.lit(1), *parts).alias("h1"), F.xxhash64(F.lit(2), *parts).alias("h2"))
+
+
+def lossless_counts(original: DataFrame, rejoined: DataFrame, exact: bool = False) -> DataFrame:
+    """One row: original_rows, rejoined_rows, missing, spurious (distinct rows, null equal).
+
+    Both sides are tagged, unioned and grouped once. By default the grouping
+    key is the row's 128-bit fingerprint instead of every column, so the
+    shuffle carries 16 bytes per row whatever the row width; ``exact``
+    groups on the columns themselves.
+    """
+    cols = list(original.columns)
+    if exact:
+        tagged = _tag_sides(original, rejoined.select(*cols))
+    else:
+        fp = row_fingerprint(cols)
+        tagged = _tag_sides(original.select(fp.alias("__fp")), rejoined.select(*cols).select(fp.alias("__fp")))
     return tagged.agg(
         F.count_if(F.col("__o") == 1).cast("bigint").alias("original_rows"),
         F.count_if(F.col("__r") == 1).cast("bigint").alias("rejoined_rows"),

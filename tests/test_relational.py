@@ -101,3 +101,13 @@ def test_jd_candidates_for_three_columns():
     cands = jd_candidates(["a", "b", "c"])
     assert len(cands) == 4
     assert jd_candidates(list("abcdefg")) == []
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(a=triples, b=triples)
+def test_fingerprint_counts_equal_exact_counts(spark, a, b):
+    left, right = spark.createDataFrame(a, ABC), spark.createDataFrame(b, ABC)
+    fast = lossless_counts(left, right).first().asDict()
+    exact = lossless_counts(left, right, exact=True).first().asDict()
+    sa, sb = set(a), set(b)
+    assert fast == exact == {"original_rows": len(sa), "rejoined_rows": len(sb), "missing": len(sa - sb), "spurious": len(sb - sa)}
