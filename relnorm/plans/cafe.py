@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relnorm.functions.cells import UNICODE_WHITESPACE, clean_cell, split_cell, trim_unicode
-from relnorm.model import FD, MVD, NormalForm, Relation
+from relnorm.model import FD, MVD, NormalForm
 from relnorm.operators import approx
 from relnorm.operators.audit import audit_2nf, audit_3nf, audit_4nf
 from relnorm.operators.checks import (

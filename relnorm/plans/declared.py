@@ -13,13 +13,12 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relnorm.model import FD, JD, MVD, NormalForm
+from relnorm.model import FD, JD, MVD
 from relnorm.operators.audit import highest_normal_form
 from relnorm.operators.checks import fd_groups, key_summary, missing_references, mvd_summary, repeated_rows, union_all
 from relnorm.operators.relational import lossless_counts, rejoin_components
 from relnorm.plans.pipeline import normalize_and_write, prepare_rows
 from relnorm.session import job_dir
-from relnorm.sources.sinks import relation_summary
 from relnorm.sources.tables import read_table
 
 SPECS = "dependency_specs"
