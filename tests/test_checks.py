@@ -108,3 +108,17 @@ def test_mvd_check_matches_brute_force(spark, rows):
 def test_fd_and_mvd_models_trim_names():
     assert FD([" a "], ["b "]).lhs == ("a",)
     assert MVD("a", ["b"]).rhs == ("b",)
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    # Made-up lines: key 0 holds a third of all rows with two names; the rest are consistent.
+    rows = [(0, "walk-in" if i % 2 else "WALK-IN", f"p{i % 7}") for i in range(300)]
+    rows += [(k, f"name{k}", f"p{k % 7}") for k in range(1, 601)]
+    df = spark.createDataFrame(rows, XYZ).repartition(8)
+    assert rows_of(check_fd(df, ["x"], ["y"]), ["x", "variants", "lines"]) == [(0, 2, 300)]
+    from relnorm.operators.decompose import split_quarantine
+
+    kept, bad = split_quarantine(df, [FD(["x"], ["y"])])
+    assert (kept.count(), bad.count()) == (600, 300)
+    g = {r["x"]: (r["rows"], r["left"], r["right"]) for r in mvd_groups(df.distinct(), ["x"], ["y"]).collect()}
+    assert g[0] == (14, 2, 7)
