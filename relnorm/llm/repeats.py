@@ -25,7 +25,7 @@ from relnorm.llm.suffix_arrays import repeated_starts
 from relnorm.llm.support import read_table, stored, text_slices
 
 LENGTH = 200
-GRAM = 16
+GRAM = 48
 CHUNK = 1 << 20
 BLOCK = 1 << 20
 CROWD = 20_000
@@ -48,7 +48,10 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
         own = np.concatenate([data[at:at + CHUNK + length], np.zeros(8, np.uint8)])
         count = min(CHUNK, len(data) - at - length + 1)
         words = np.ndarray(len(own) - 7, "<u8", own, strides=(1,))
-        grams = mixed(words[:count + span - 1] * np.uint64(0x9E3779B97F4A7C15) + words[8:count + span + 7])
+        grams = np.zeros(count + span - 1, np.uint64)
+        for i in range(0, GRAM, 8):
+            grams = grams * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(grams)]
+        grams = mixed(grams)
         least = (grams & ~np.uint64(0xFFFFFFFF)) | np.arange(len(grams), dtype=np.uint64)
         width = 1
         while 2 * width <= span:
@@ -83,20 +86,33 @@ def survey(docs: DataFrame, length: int) -> DataFrame:
         look, "doc_id long, row long, n_bytes long, sha256 string, anchor array<long>, start array<int>, starts array<int>")
 
 
-def cut_stretches(texts: DataFrame, length: int) -> DataFrame:
-    """The stretches' bytes, each with a 64-bit code of them."""
+def stretches(texts: DataFrame, length: int, with_bytes: bool) -> DataFrame:
+    """The stretches with a 64-bit code of their bytes: where they are, or each distinct one with its bytes.
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Distinct ones are counted per slice of rows before they are shuffled, so
+    that many copies of a text cost little more than one.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
+            found = {}
             for row, text, own in zip(batch.column("row").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("own"), strict=True):
-                parts = own.values
-                anchor, start, starts = (parts.field(x).to_numpy(zero_copy_only=False) for x in ("anchor", "start", "starts"))
+                anchor, start, starts = (own.values.field(x).to_numpy(zero_copy_only=False) for x in ("anchor", "start", "starts"))
                 pieces = [text[a:a + n + length - 1] for a, n in zip(start.tolist(), starts.tolist(), strict=True)]
                 codes = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(pieces)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), row)), pa.array(anchor), pa.array(start), pa.array(codes), pa.array(pieces, pa.binary())],
-                                                 names=["row", "anchor", "start", "code", "piece"])
+                if not with_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), row)), pa.array(anchor), pa.array(start), pa.array(codes)],
+                                                     names=["row", "anchor", "start", "code"])
+                    continue
+                for key, piece in zip(zip(anchor.tolist(), codes.tolist(), strict=True), pieces, strict=True):
+                    found[key] = (found[key][0] + 1 if key in found else 1, piece)
+            if found:
+                keys, values = zip(*found, strict=True), zip(*found.values(), strict=True)
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip([*keys, *values], kinds, strict=True)],
+                                                 names=["anchor", "code", "times", "piece"])
 
-    return texts.mapInArrow(cut, "row long, anchor long, start int, code long, piece binary")
+    return texts.mapInArrow(read, "anchor long, code long, times long, piece binary" if with_bytes else "row long, anchor long, start int, code long")
 
 
 RUNS = "anchor long, code long, runs array<struct<first: int, last: int>>"
@@ -133,8 +149,7 @@ def repeats_in_blocks(pieces: DataFrame, length: int) -> DataFrame:
         if held:
             yield solve(held)
 
-    dealt = pieces.select("anchor", "code", "times", "piece").repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(blocks, RUNS)
+    return pieces.select("anchor", "code", "times", "piece").sortWithinPartitions("anchor").mapInArrow(blocks, RUNS)
 
 
 def repeats_in_crowds(pieces: DataFrame, length: int) -> DataFrame:
@@ -163,12 +178,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
     own = places.join(again, "anchor", "left_semi").groupBy("row").agg(F.collect_set(F.struct("anchor", "start", "starts")).alias("own"))
     texts = stored(keyed.select("row", "text").join(own, "row"), "texts")
 
-    cut = stored(cut_stretches(texts, length), "stretches")
-    pieces = stored(cut.groupBy("anchor", "code").agg(F.count("*").alias("times"), F.first("piece").alias("piece")), "pieces")
-    crowded = stored(pieces.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "crowded")
-    found = repeats_in_blocks(pieces.join(crowded, "anchor", "left_anti"), length).union(
-        repeats_in_crowds(pieces.join(crowded, "anchor", "left_semi"), length))
-    gone = (cut.select("row", "anchor", "code", "start").distinct().join(stored(found.where(F.size("runs") > 0), "runs"), ["anchor", "code"])
+    where = stored(stretches(texts, length, with_bytes=False), "stretches")
+    crowded = stored(where.select("anchor", "code").distinct().groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "crowded")
+    pieces = stretches(texts, length, with_bytes=True).repartition("anchor").groupBy("anchor", "code").agg(F.sum("times").alias("times"), F.first("piece").alias("piece"))
+    if crowded.head(1):
+        found = repeats_in_blocks(pieces.join(crowded, "anchor", "left_anti").repartition("anchor"), length).union(
+            repeats_in_crowds(pieces.join(crowded, "anchor", "left_semi"), length))
+    else:
+        found = repeats_in_blocks(pieces, length)
+    gone = (where.distinct().join(stored(found.where(F.size("runs") > 0), "runs"), ["anchor", "code"])
             .select("row", "start", F.inline("runs")).groupBy("row")
             .agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + length).alias("end"))).alias("gone")))
 

@@ -27,7 +27,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs its own tasks, not the work before.
     """
     path = f"{shared_dir(df.sparkSession)}/relnorm/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
