@@ -129,6 +129,44 @@ def is_superkey(attrs: Iterable[str], columns: Iterable[str], fds: Sequence[FD])
     return set(columns) <= closure(attrs, fds)
 
 
+def minimal_cover(fds: Sequence[FD]) -> list[FD]:
+    """The same dependencies without columns or dependencies that follow from the rest, one per left side."""
+    single = [FD(fd.lhs, [c]) for fd in fds for c in fd.rhs if c not in fd.lhs]
+    for i, fd in enumerate(single):
+        lhs = list(fd.lhs)
+        for c in fd.lhs:
+            less = [x for x in lhs if x != c]
+            if less and set(fd.rhs) <= closure(less, single):
+                lhs = less
+        single[i] = FD(lhs, fd.rhs)
+    needed = list(single)
+    for fd in reversed(single):
+        others = [x for x in needed if x is not fd]
+        if set(fd.rhs) <= closure(fd.lhs, others):
+            needed = others
+    return merge_fds(needed)
+
+
+def implied_by_keys(components: Iterable[Iterable[str]], key: Sequence[str], fds: Sequence[FD] = ()) -> bool:
+    """Whether keys alone imply the join dependency.
+
+    Components whose shared columns hold a key are merged; the dependency is
+    implied if one of them grows to all columns.
+    """
+    parts = [set(c) for c in components]
+    columns = set().union(*parts, key)
+    known = [*fds, FD(key, sorted(columns))]
+    merged = True
+    while merged:
+        merged = False
+        for a, b in combinations(range(len(parts)), 2):
+            if columns <= closure(parts[a] & parts[b], known):
+                parts[a] |= parts.pop(b)
+                merged = True
+                break
+    return any(part == columns for part in parts)
+
+
 def candidate_key(columns: Sequence[str], fds: Sequence[FD]) -> tuple[str, ...]:
     """A minimal key, found by dropping columns in reverse order while a superkey remains."""
     key = list(columns)

@@ -7,13 +7,13 @@ DataFrame, so a whole report runs as one Spark job.
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, product
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relnorm.model import FD, JD, MVD, NormalForm, closure, is_superkey, ordered
+from relnorm.model import FD, JD, MVD, NormalForm, implied_by_keys, is_superkey, ordered
 from relnorm.operators.checks import check_1nf, combine_scalars, fd_groups, fd_summary, mvd_summary, union_all
 from relnorm.operators.relational import rejoin_components, two_way_rejoin_rows
 
@@ -155,14 +155,17 @@ def jd_check(df: DataFrame, components: Sequence[Sequence[str]]) -> DataFrame:
 
 
 def jd_candidates(columns: Sequence[str], max_columns: int = 6) -> list[list[tuple[str, ...]]]:
-    """Two-way splits with a shared part, then three-way covers that each omit one column.
+    """Two-way splits with a shared part, then three-way covers of pairs of three parts.
 
     For three columns these are the three pair splits and the all-pairs
-    cover. Tables wider than ``max_columns`` are not searched.
+    cover. Their number grows exponentially, so tables wider than
+    ``max_columns`` are refused: name the candidates to check instead.
     """
     cols = list(columns)
     n = len(cols)
-    if n < 3 or n > max_columns:
+    if n > max_columns:
+        raise ValueError(f"{n} columns have too many splits to search; pass the candidates to check")
+    if n < 3:
         return []
     out: list[list[tuple[str, ...]]] = []
     seen: set[frozenset] = set()
@@ -179,18 +182,20 @@ def jd_candidates(columns: Sequence[str], max_columns: int = 6) -> list[list[tup
                         continue
                     seen.add(sig)
                     out.append([a, b])
-    cover = [tuple(c for c in cols if c != omit) for omit in cols]
-    out.append(cover)
+    for places in product(range(4), repeat=n):
+        parts = [[c for c, p in zip(cols, places) if p == i] for i in range(4)]
+        if all(parts[1:]) and parts[1:] == sorted(parts[1:], key=lambda p: cols.index(p[0])):
+            out.append([ordered([c for p in parts if p is not omit for c in p], cols) for omit in reversed(parts[1:])])
     return out
 
 
-def find_join_dependencies(df: DataFrame, max_columns: int = 6) -> DataFrame:
-    """Candidate JDs of the table and whether each rejoins exactly.
+def find_join_dependencies(df: DataFrame, candidates: Sequence[Sequence[Sequence[str]]] | None = None) -> DataFrame:
+    """Candidate JDs of the table (all splits, unless given) and whether each rejoins exactly.
 
     Columns: components, rejoined_rows, holds. Projections come from the
     distinct rows; nulls join as values.
     """
-    cands = jd_candidates(df.columns, max_columns)
+    cands = jd_candidates(df.columns) if candidates is None else candidates
     if not cands:
         return df.sparkSession.createDataFrame([], "components array<string>, rejoined_rows bigint, holds boolean")
     return union_all([jd_check(df, c).select("components", "rejoined_rows", "holds") for c in cands])
@@ -198,7 +203,7 @@ def find_join_dependencies(df: DataFrame, max_columns: int = 6) -> DataFrame:
 
 def audit_5nf(df: DataFrame, jd: JD, key: Sequence[str], fds: Sequence[FD] = ()) -> DataFrame:
     """One row: components, holds, implied_by_key, fails_5nf."""
-    implied = any(set(key) <= closure(c, fds) for c in jd.components)
+    implied = implied_by_keys(jd.components, key, fds)
     return jd_check(df, jd.components).select(
         "components", "holds", F.lit(implied).alias("implied_by_key"), (F.col("holds") & F.lit(not implied)).alias("fails_5nf")
     )
@@ -210,7 +215,8 @@ def level_checks(df: DataFrame, key: Sequence[str], fds: Sequence[FD] = (), mvds
 
     1NF: no list column. 2NF/3NF/BCNF: no FD that holds breaks the form.
     4NF: no MVD that holds has a non-superkey left side. 5NF: no JD that
-    holds (declared, or found by the bounded search) is not implied by a key.
+    holds (declared, or found by the search) is not implied by a key; null
+    when no JD was declared and none searched for.
     """
     spark = df.sparkSession
     columns = list(columns or df.columns)
@@ -248,20 +254,28 @@ def level_checks(df: DataFrame, key: Sequence[str], fds: Sequence[FD] = (), mvds
     if search_jds:
         comps += jd_candidates(columns)
     jd_rows = [jd_check(df.select(*columns), c).select(F.col("holds").alias("__fail"))
-               for c in comps if not any(set(key) <= closure(x, fds) for x in c)]
-    levels.append(lvl(NormalForm.FIFTH, union_all(jd_rows) if jd_rows else None))
+               for c in comps if not implied_by_keys(c, key, fds)]
+    if comps or len(columns) < 3:
+        levels.append(lvl(NormalForm.FIFTH, union_all(jd_rows) if jd_rows else None))
+    else:
+        levels.append(spark.range(1).select(F.lit(int(NormalForm.FIFTH)).alias("level"), F.lit(None).cast("boolean").alias("passes")))
     labels = F.create_map(*[x for nf in NormalForm for x in (F.lit(int(nf)), F.lit(nf.label))])
     return union_all(levels).select("level", labels[F.col("level")].alias("form"), "passes")
 
 
 def highest_normal_form(df: DataFrame, key: Sequence[str], fds: Sequence[FD] = (), mvds: Sequence[MVD] = (),
                         jds: Sequence[JD] = (), search_jds: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row: highest_form (the highest level whose check and all lower ones pass), first_failure."""
+    """One row: highest_form (the highest level whose check and all lower ones pass), first_failure.
+
+    Without a declared JD or a search, the answer is 4NF at most and
+    first_failure says that 5NF was not checked.
+    """
     checks = level_checks(df, key, fds, mvds, jds, search_jds, columns)
     labels = F.create_map(*[x for nf in NormalForm for x in (F.lit(int(nf)), F.lit(nf.label))])
     first_fail = F.min(F.when(~F.col("passes"), F.col("level")))
-    agg = checks.agg(first_fail.alias("__ff"))
+    agg = checks.agg(F.coalesce(first_fail, F.min(F.when(F.col("passes").isNull(), F.col("level")))).alias("__ff"),
+                     first_fail.isNull().alias("__open"))
     return agg.select(
         labels[F.coalesce(F.col("__ff") - 1, F.lit(int(NormalForm.FIFTH)))].alias("highest_form"),
-        labels[F.col("__ff")].alias("first_failure"),
+        F.concat(labels[F.col("__ff")], F.when(F.col("__open"), F.lit(" not checked")).otherwise(F.lit(""))).alias("first_failure"),
     )

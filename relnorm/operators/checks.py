@@ -164,7 +164,7 @@ def key_summary(df: DataFrame, key: Sequence[str]) -> DataFrame:
     g = key_groups(df, key)
     v = g.agg(
         F.coalesce(
-            F.sum(F.when(F.col("null_key"), F.col("distinct_rows")).when(F.col("distinct_rows") > 1, F.lit(1)).otherwise(F.lit(0))),
+            F.sum(F.when(F.col("null_key"), F.col("distinct_rows")).otherwise(F.lit(0)) + (F.col("distinct_rows") > 1).cast("int")),
             F.lit(0),
         ).cast("bigint").alias("violations")
     )

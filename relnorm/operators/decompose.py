@@ -8,6 +8,7 @@ every one of them a set of rows.
 
 from __future__ import annotations
 
+from itertools import chain, combinations
 from typing import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,8 +23,9 @@ from relnorm.model import (
     Relation,
     candidate_key,
     closure,
+    implied_by_keys,
     is_superkey,
-    merge_fds,
+    minimal_cover,
     ordered,
     project_fds,
     proper_parts,
@@ -159,7 +161,7 @@ def to_2nf(df: DataFrame, key: Sequence[str], fds: Sequence[FD]) -> Decompositio
 
 
 def synthesize_3nf(df: DataFrame, key: Sequence[str], fds: Sequence[FD]) -> Decomposition:
-    """Third normal form by synthesis: one relation per left side with its right side.
+    """Third normal form by synthesis: one relation per left side of the FDs' minimal cover with its right side.
 
     FDs sharing a left side merge; a relation whose columns sit inside
     another's is dropped; '<key>_main_relation' is added when no relation
@@ -167,8 +169,8 @@ def synthesize_3nf(df: DataFrame, key: Sequence[str], fds: Sequence[FD]) -> Deco
     """
     order = list(df.columns)
     key = ordered(key, order)
-    merged = [FD(ordered(fd.lhs, order), [c for c in fd.rhs if c in order]) for fd in merge_fds(fds)]
-    merged = [fd for fd in merged if fd.rhs and set(fd.lhs) <= set(order)]
+    usable = [FD(fd.lhs, [c for c in fd.rhs if c in order]) for fd in fds if set(fd.lhs) <= set(order)]
+    merged = [FD(ordered(fd.lhs, order), fd.rhs) for fd in minimal_cover(usable)]
     merged.sort(key=lambda fd: (len(fd.lhs), [order.index(c) for c in fd.lhs]))
     specs = [(fd.lhs, ordered(fd.lhs + fd.rhs, order)) for fd in merged]
     kept: list[tuple[tuple[str, ...], tuple[str, ...]]] = []
@@ -194,12 +196,18 @@ def synthesize_3nf(df: DataFrame, key: Sequence[str], fds: Sequence[FD]) -> Deco
 # ---------------------------------------------------------------- BCNF
 
 def bcnf_violation(columns: Sequence[str], fds: Sequence[FD]) -> FD | None:
-    """The smallest projected FD whose left side is not a superkey of ``columns``."""
+    """The smallest FD within ``columns`` whose left side is not a superkey of them, declared ones first."""
     cands = []
     for fd in project_fds(fds, columns):
         if not is_superkey(fd.lhs, columns, fds):
             cands.append(fd)
     if not cands:
+        # A determinant may also follow from several dependencies, some through columns the relation lacks.
+        parts = [c for c in columns if any(c in fd.lhs for fd in fds)]
+        for lhs in chain.from_iterable(combinations(parts, n) for n in range(1, len(parts) + 1)):
+            rhs = [c for c in columns if c in closure(lhs, fds) and c not in lhs]
+            if rhs and not is_superkey(lhs, columns, fds):
+                return FD(lhs, rhs)
         return None
     pos = {c: i for i, c in enumerate(columns)}
     return min(cands, key=lambda fd: (len(fd.lhs), len(fd.rhs), [pos[c] for c in fd.lhs]))
@@ -286,11 +294,6 @@ def jd_holds(df: DataFrame, jd: JD) -> bool:
     return counts["spurious"] == 0 and counts["missing"] == 0
 
 
-def jd_implied_by_key(jd: JD, key: Sequence[str], fds: Sequence[FD] = ()) -> bool:
-    """Sufficient test that a key implies the JD: some component contains a superkey."""
-    return any(set(key) <= closure(comp, fds) for comp in jd.components)
-
-
 def to_5nf(rel: Relation, jds: Sequence[JD], fds: Sequence[FD] = ()) -> Decomposition:
     """Replace the relation by the components of the first JD that holds and is not key-implied.
 
@@ -302,7 +305,7 @@ def to_5nf(rel: Relation, jds: Sequence[JD], fds: Sequence[FD] = ()) -> Decompos
     for jd in jds:
         if not all(set(c) <= set(cols) for c in jd.components):
             continue
-        if jd_implied_by_key(jd, rel.key, fds):
+        if implied_by_keys(jd.components, rel.key, fds):
             continue
         if jd_holds(rel.df, jd):
             for comp in jd.components:

@@ -300,20 +300,20 @@ def check_lossless_orders_3nf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_orders_to_3nf(spark: SparkSession, data_dir: str) -> DataFrame:
     """1NF children, quarantine and 3NF relations of the order lines, written as tables."""
-    _, summary = normalize_and_write(kept_rows(spark, data_dir), KEY, FDS, job_dir(spark, "orders_3nf"))
+    _, summary = normalize_and_write(kept_rows(spark, data_dir), KEY, FDS, job_dir(spark, "orders_3nf", data_dir))
     return summary
 
 
 def normalize_orders_to_5nf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines carried through BCNF, 4NF (order_id ->> drink_id if it holds) and 5NF, written."""
-    n, summary = normalize_and_write(kept_rows(spark, data_dir), KEY, FDS, job_dir(spark, "orders_5nf"),
+    n, summary = normalize_and_write(kept_rows(spark, data_dir), KEY, FDS, job_dir(spark, "orders_5nf", data_dir),
                                      target=NormalForm.FIFTH, mvds=[MVD_ORDER_DRINKS])
     return summary
 
 
 def publish_order_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each 3NF order relation, check its key and create it as a table."""
-    base = job_dir(spark, "orders_publish")
+    base = job_dir(spark, "orders_publish", data_dir)
     n, _ = normalize_and_write(kept_rows(spark, data_dir), KEY, FDS, base, verify=False)
     profile, _ = publish_relations(spark, n.all_relations, f"{base}/tables")
     return profile
@@ -366,7 +366,7 @@ def upsert_order_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     df = orders(spark, data_dir)
     new = F.col(EXPORT_TIME) >= F.lit(BATCH_START).cast("timestamp")
-    base = job_dir(spark, "orders_upsert")
+    base = job_dir(spark, "orders_upsert", data_dir)
     state = write_initial(df.filter(~new), KEY, FDS, base, drop=[EXPORT_TIME])
     state = merge_batch(state, df.filter(new))
     return state.row_counts()

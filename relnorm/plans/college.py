@@ -35,11 +35,11 @@ def enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kept_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_rows(enrolments(spark, data_dir))
+    return prepare_rows(enrolments(spark, data_dir), null_tokens=())
 
 
 def _normalized(spark: SparkSession, data_dir: str, target: NormalForm = NormalForm.THIRD):
-    return normalize(kept_rows(spark, data_dir), KEY, FDS, target=target)
+    return normalize(kept_rows(spark, data_dir), KEY, FDS, lists=[], target=target)
 
 
 def audit_2nf_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,15 +120,15 @@ def enrolments_to_bcnf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolments brought to BCNF with a quarantine; every relation written as a table."""
-    _, summary = normalize_and_write(kept_rows(spark, data_dir), KEY, FDS, job_dir(spark, "enrolments_bcnf"),
-                                     target=NormalForm.BCNF)
+    _, summary = normalize_and_write(kept_rows(spark, data_dir), KEY, FDS, job_dir(spark, "enrolments_bcnf", data_dir),
+                                     lists=[], target=NormalForm.BCNF)
     return summary
 
 
 def roundtrip_written_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 3NF enrolment relations, read them back and compare them as sets."""
     n = _normalized(spark, data_dir)
-    return roundtrip(n.relations, job_dir(spark, "enrolments_roundtrip"))
+    return roundtrip(n.relations, job_dir(spark, "enrolments_roundtrip", data_dir))
 
 
 # ---------------------------------------------------------------- DuckDB SQL stating the same results, for tests

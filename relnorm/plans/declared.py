@@ -141,7 +141,7 @@ def normalize_all_declared_tables(spark: SparkSession, data_dir: str) -> DataFra
     for t, spec in by_table.items():
         rows = prepare_rows(tables[t])
         key = spec["key"] or tuple(rows.columns)
-        _, summary = normalize_and_write(rows, key, spec["fds"], f"{job_dir(spark, 'declared_3nf')}/{t}", verify=False)
+        _, summary = normalize_and_write(rows, key, spec["fds"], f"{job_dir(spark, 'declared_3nf', data_dir)}/{t}", verify=False)
         frames.append(summary.select(F.lit(t).alias("table_name"), "*"))
     return union_all(frames)
 

@@ -31,7 +31,7 @@ def normalize_menu_to_1nf(spark: SparkSession, data_dir: str) -> DataFrame:
     rels = [Relation("BaseTable_1NF", base, KEY)]
     for c in LISTS:
         rels.append(Relation(f"{c}_relation", child_relation(df, c, KEY), KEY + (c,)))
-    out = job_dir(spark, "menu_1nf")
+    out = job_dir(spark, "menu_1nf", data_dir)
     written = write_relations(rels, out)
     union_all([elements_lost_to_null_determinant(df, c, KEY) for c in LISTS]).write.mode("overwrite").parquet(f"{out}/lost_elements")
     frames = [written["BaseTable_1NF"].df.select(F.lit("BaseTable_1NF").alias("relation"), "product_id", F.lit(None).cast("string").alias("value"))]

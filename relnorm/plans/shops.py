@@ -171,7 +171,7 @@ def bean_sourcing_to_5nf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace bean sourcing by its three pair projections when the JD holds; write them."""
     df = beans(spark, data_dir).distinct()
     d = to_5nf(Relation(BEANS, df, BEANS_KEY), [BEANS_JD])
-    written = write_relations(d, job_dir(spark, "bean_sourcing_5nf"))
+    written = write_relations(d, job_dir(spark, "bean_sourcing_5nf", data_dir))
     rels = list(written.values())
     if len(rels) > 1:
         rejoin = triangle_join(df, *BEANS_KEY)

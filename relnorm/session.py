@@ -7,6 +7,8 @@ written tables and stream checkpoints survive the loss of any executor.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,9 +20,9 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A stable folder per job under the shared folder; reruns overwrite it."""
-    return f"{shared_dir(spark)}/relnorm/{job}"
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A stable folder per job and source folder under the shared folder; reruns overwrite it."""
+    return f"{shared_dir(spark)}/relnorm/{job}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,6 @@ doubles rows.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,16 +29,12 @@ CHILDREN = (
 )
 
 
-def source_key(path: str) -> str:
-    """A short stable name for a source folder, so each source keeps its own state."""
-    return hashlib.sha1(path.encode()).hexdigest()[:12]
-
-
-def read_order_stream(spark: SparkSession, source_dir: str, pattern: str, schema, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def read_order_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
+    """The order lines as a stream, from one Parquet file or a folder of them."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def run_header_violations(stream: DataFrame, out_dir: str) -> None:
@@ -81,8 +76,8 @@ def header_violations(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_order_header_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose header columns became inconsistent, kept current as lines arrive."""
     schema = read_table(spark, data_dir, cafe.TABLE).schema
-    out = job_dir(spark, f"stream_header/{source_key(data_dir)}")
-    run_header_violations(read_order_stream(spark, data_dir, f"{cafe.TABLE}.parquet", schema), out)
+    out = job_dir(spark, "stream_header", data_dir)
+    run_header_violations(read_order_stream(spark, f"{data_dir}/{cafe.TABLE}.parquet", schema), out)
     return header_violations(spark, out)
 
 
@@ -107,6 +102,6 @@ def run_order_children(stream: DataFrame, out_dir: str) -> None:
 def stream_order_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines' 1NF child tables, maintained incrementally without duplicates."""
     schema = read_table(spark, data_dir, cafe.TABLE).schema
-    out = job_dir(spark, f"stream_children/{source_key(data_dir)}")
-    run_order_children(read_order_stream(spark, data_dir, f"{cafe.TABLE}.parquet", schema), out)
+    out = job_dir(spark, "stream_children", data_dir)
+    run_order_children(read_order_stream(spark, f"{data_dir}/{cafe.TABLE}.parquet", schema), out)
     return spark.read.parquet(f"{out}/children")

@@ -43,10 +43,10 @@ def test_header_violations_survive_restart(spark, data_root, scratch):
     src, out = f"{scratch}/src", f"{scratch}/out"
     half = len(rows) // 2
     land(spark, schema, rows[:half], src, 3)
-    run_header_violations(read_order_stream(spark, src, "*.parquet", schema, max_files=1), out)
+    run_header_violations(read_order_stream(spark, src, schema, max_files=1), out)
     land(spark, schema, rows[half:], src, 4)
-    run_header_violations(read_order_stream(spark, src, "*.parquet", schema, max_files=2), out)
-    run_header_violations(read_order_stream(spark, src, "*.parquet", schema, max_files=2), out)
+    run_header_violations(read_order_stream(spark, src, schema, max_files=2), out)
+    run_header_violations(read_order_stream(spark, src, schema, max_files=2), out)
     got = header_violations(spark, out)
     batch = spark.createDataFrame(rows, schema)
     want = check_fd(batch, ["order_id"], cafe.HEADER)
@@ -59,9 +59,9 @@ def test_children_have_no_duplicates_after_restart(spark, data_root, scratch):
     schema, rows = order_rows(spark, data_root)
     src, out = f"{scratch}/src", f"{scratch}/out"
     land(spark, schema, rows[: len(rows) // 3], src, 2)
-    run_order_children(read_order_stream(spark, src, "*.parquet", schema, max_files=1), out)
+    run_order_children(read_order_stream(spark, src, schema, max_files=1), out)
     land(spark, schema, rows[len(rows) // 3:], src, 3)
-    run_order_children(read_order_stream(spark, src, "*.parquet", schema, max_files=1), out)
+    run_order_children(read_order_stream(spark, src, schema, max_files=1), out)
     got = spark.read.parquet(f"{out}/children")
     assert got.count() == got.distinct().count()
     batch = child_rows(spark.createDataFrame(rows, schema))
