@@ -62,3 +62,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str |
             c = null_tokens_to_null(c, null_tokens)
         cols.append(c.alias(f.name))
     return df.select(*cols)
+
+
+def stream_path(path: str) -> str:
+    """``path`` as a pattern for itself: streams read a single file only by a pattern, and a folder also."""
+    return f"{path[:-1]}[{path[-1]}]"

@@ -21,6 +21,7 @@ from relnorm.sources.exports import (
     typed_order_lines,
 )
 from relnorm.session import job_dir
+from relnorm.sources.tables import stream_path
 
 
 def run_export_ingest(stream: DataFrame, out_dir: str, columns=ORDER_LINE_COLUMNS) -> None:
@@ -52,6 +53,6 @@ def ingested_rows(spark: SparkSession, out_dir: str, columns=ORDER_LINE_COLUMNS)
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files ingested continuously into typed order rows with a quarantine."""
     out = job_dir(spark, "stream_exports", data_dir)
-    stream = (spark.readStream.schema(EXPORT_LINES_SCHEMA).parquet(f"{data_dir}/export_lines.parquet"))
+    stream = (spark.readStream.schema(EXPORT_LINES_SCHEMA).parquet(stream_path(f"{data_dir}/export_lines.parquet")))
     run_export_ingest(stream, out)
     return ingested_rows(spark, out)

@@ -17,7 +17,7 @@ from relnorm.functions.cells import split_cell
 from relnorm.operators.checks import union_all
 from relnorm.plans import cafe
 from relnorm.session import job_dir
-from relnorm.sources.tables import read_table
+from relnorm.sources.tables import read_table, stream_path
 
 # Child tables of the order lines: relation name, list column, determinant.
 CHILDREN = (
@@ -34,7 +34,7 @@ def read_order_stream(spark: SparkSession, source: str, schema, max_files: int |
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    return reader.parquet(stream_path(source))
 
 
 def run_header_violations(stream: DataFrame, out_dir: str) -> None:

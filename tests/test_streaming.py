@@ -16,6 +16,7 @@ from relnorm.streaming.orders import (
     read_order_stream,
     run_header_violations,
     run_order_children,
+    stream_order_header_violations,
 )
 from tests.conftest import rows_of
 from tests.test_exports import LATIN_FILE, UTF8_FILE, lines_of, typed_columns
@@ -80,3 +81,10 @@ def test_export_ingest_independent_of_arrival(spark, scratch):
     assert got.count() == 5
     want = typed_order_lines(parsed_lines(spark.createDataFrame(lines, EXPORT_LINES_SCHEMA)), COLUMNS)
     assert rows_of(got) == rows_of(want.select(*got.columns))
+
+
+def test_streams_read_a_file_and_a_folder_alike(spark, data_root, scratch):
+    whole = spark.read.parquet(f"{data_root}/sf0.001/{cafe.TABLE}.parquet")
+    whole.repartition(3).write.parquet(f"{scratch}/{cafe.TABLE}.parquet")
+    one, many = (rows_of(stream_order_header_violations(spark, d)) for d in (f"{data_root}/sf0.001", scratch))
+    assert one == many and one
