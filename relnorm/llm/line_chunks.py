@@ -52,7 +52,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
               .where(several).withColumn("code", F.xxhash64("chunk")))
     place = F.struct("doc_id", "row", "at")
     repeated = chunks.groupBy("code").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low != high").select("code")
-    found = chunks.join(stored(repeated, "repeated"), "code", "left_semi")
+    found = chunks.join(stored(repeated, "repeated").hint("merge"), "code", "left_semi")
     firsts = found.groupBy("code", "chunk").agg(F.min(place).alias("first"))
     gone = (found.join(firsts, ["code", "chunk"]).where(F.struct("doc_id", "row", "at") != F.col("first"))
             .groupBy("row").agg(F.collect_set("at").alias("gone")))
@@ -63,7 +63,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
 
     own = docs.select(F.struct(*docs.columns).alias("_own"), F.xxhash64("doc_id", "text").alias("row"))
     text = F.when(F.col("gone").isNull(), F.col("_own.text")).otherwise(let(line_chunks(F.col("_own.text")), rest))
-    joined = own.join(stored(gone, "gone"), "row", "left").withColumn("_text", text)
+    joined = own.join(stored(gone, "gone").hint("merge"), "row", "left").withColumn("_text", text)
     return joined.select(*[F.col("_text").alias(c) if c == "text" else F.col("_own")[c].alias(c) for c in docs.columns])
 
 
