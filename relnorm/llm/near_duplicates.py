@@ -4,12 +4,15 @@ A document's set holds its distinct word shingles as 64-bit hashes. The sketch
 keeps a register per bucket of the hash space: the leading zeros of the
 bucket's least hash and a few bits after them. Bands of registers name
 candidates, one bit of each register estimates their similarity, corrected for
-chance matches, and the full sets decide.
+chance matches, and the full sets decide. Parity bits beside the registers give
+a sure lower bound on how many shingles two sets do not share.
 
 Equal sets are one class from the start. In each band's groups, every class is
 first compared with one centre only, which joins large groups without listing
-their pairs; then classes that share a group but not yet a component are
-compared with each other.
+their pairs. Classes that still have a likely partner in another component are
+then grouped by their rarest shingles: two sets that overlap enough must share
+one of the few shingles that come first when all are ordered by frequency. These
+groups too are compared with a centre, and what is still apart is compared in pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relnorm.llm.components import connected_components
@@ -30,6 +33,7 @@ from relnorm.llm.tokens import split_words
 WORDS = 5
 BUCKETS, BAND = 128, 5
 MANTISSA_BITS = 10
+PARITIES = 512
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -71,6 +75,16 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """One bit per residue of the hashes: whether an odd number of the shingles has it.
+
+    A shingle that only one of two sets holds changes one bit, so the sets
+    differ in at least as many shingles as bits.
+    """
+    odd = np.bincount((shingles % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def band_codes(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash per band of registers for each row, and which bands are not empty."""
     bands = -(-BUCKETS // BAND)
@@ -87,14 +101,14 @@ SKETCH = "doc_id long, row long, n long, low long, high long, bits array<long>,
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """One row per document: set size, a 128-bit fingerprint of the set, a bit per register, and the band codes."""
+    """One row per document: set size, a 128-bit fingerprint of the set, the bits to compare, and the band codes."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text"), words)
             table = np.array([registers(s) for s in sets])
             codes, full = band_codes(table)
-            bits = np.packbits((table & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+            bits = np.hstack([np.packbits((table & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64), np.array([parities(s) for s in sets])])
             low = [int(s.sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets]
             high = [int(np.bitwise_xor.reduce(mixed(s + np.uint64(1))).view(np.int64)) if len(s) else 0 for s in sets]
             yield pa.RecordBatch.from_arrays([
@@ -112,23 +126,25 @@ def row_key() -> Column:
 
 
 def alike(percent: int) -> Column:
-    """Whether two sketches may reach the similarity: by their set sizes, and by the estimate from their register bits.
+    """Whether two sketches may reach the similarity: by set sizes, by the estimate from register bits, and by parity bits.
 
     Half of all differing registers agree in their bit by chance, so the
     estimate is 1 - 2 * differing / buckets. It gets five standard deviations.
+    Sets that reach the similarity t differ in (1-t)/(1+t) of their summed
+    sizes at most, which bounds the differing parity bits.
     """
-    differing = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(BUCKETS // 64)), F.lit(0))
-    odds = (1 - percent / 100) / 2
+    def differing(first: int, last: int) -> Column:
+        return sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(first, last)), F.lit(0))
+
+    odds, registers_end = (1 - percent / 100) / 2, BUCKETS // 64
     most = BUCKETS * odds + 5 * (BUCKETS * odds * (1 - odds)) ** 0.5 + 1
-    return (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (differing <= int(most))
+    return ((100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (differing(0, registers_end) <= int(most))
+            & ((100 + percent) * differing(registers_end, registers_end + PARITIES // 64) <= (100 - percent) * (F.col("x.n") + F.col("y.n"))))
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs ``a``, ``b`` of classes whose full sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes.select("node", "doc_id", "row"), "node")
-    keyed = docs.select(F.col("doc_id").alias("id"), row_key().alias("key"), "text")
-    texts = stored(needed.join(keyed, (F.col("row") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
-                   .dropDuplicates(["node"]).select("node", "text"), "texts")
+    texts = stored(class_texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), classes, docs), "texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre, known = None, np.array([], np.uint64)
@@ -146,6 +162,47 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: in
     return first.join(texts.withColumnRenamed("node", "b"), "b").select("a", "b", "other", "text").mapInArrow(compare, "a long, b long")
 
 
+def class_texts(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and the text of one document of each class in ``nodes``."""
+    keyed = docs.select(F.col("doc_id").alias("id"), row_key().alias("key"), "text")
+    return (nodes.join(classes.select("node", "doc_id", "row"), "node")
+            .join(keyed, (F.col("row") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
+            .dropDuplicates(["node"]).select("node", "text"))
+
+
+def rare_shingles(open_classes: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
+    """The rarest shingles of each class, as many as it takes to lose no link.
+
+    ``open_classes`` has ``node``, ``component``, ``n`` and ``bits``. With
+    shingles in order of frequency, sets x and y (x not larger) that reach the
+    similarity t share one among the first n - 2t/(1+t) * n + 1 of x (marked
+    ``early``) and the first n - t * n + 1 of y. In a large group of copies
+    that differ too much, these are the shingles each copy has alone, which
+    are left out. ``alone`` is their share of the set.
+    """
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = shingle_sets(batch.column("text"), words)
+            nodes = np.repeat(batch.column("node").to_numpy(), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(sets).view(np.int64))], names=["node", "shingle"])
+
+    held = stored(texts.mapInArrow(explode, "node long, shingle long").join(open_classes.select("node", "component"), "node"), "shingles")
+    shared = (held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("holders > 1").select("shingle", "holders", (F.col("low") != F.col("high")).alias("mixed")))
+    own = Window.partitionBy("node")
+    alone = F.col("n") - F.count("*").over(own)
+    ranked = (held.select("node", "shingle").join(shared, "shingle").join(open_classes.drop("component"), "node")
+              .withColumn("place", alone + F.row_number().over(own.orderBy("holders", "shingle"))).withColumn("alone", alone / F.col("n")))
+    early = F.expr(f"place <= n - ceil({2 * percent} * n / {100 + percent}) + 1").alias("early")
+    return ranked.where(f"mixed AND place <= n - ceil({percent} * n / 100) + 1").select("shingle", "node", "n", "bits", "alone", early)
+
+
+def as_pairs(found: DataFrame) -> DataFrame:
+    """The distinct pairs of ``x.node`` and ``y.node``, larger first."""
+    return found.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS) -> DataFrame:
     """Each document's set size, component and whether it is the one to keep.
 
@@ -176,9 +233,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS) -> D
     labelled = grouped.join(joined, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     split = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
     open_groups = stored(labelled.join(split, "band", "left_semi").join(brief, "node"), "open")
-    across = (open_groups.alias("x").join(open_groups.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") > F.col("y.component")) & alike(percent))
-              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    rest = stored(across.join(tried, ["a", "b"], "left_anti").join(tried.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"), "pairs")
+    partner = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & alike(percent)
+    waiting = stored(open_groups.alias("x").join(open_groups.alias("y"), partner, "left_semi").select("node", "component", "n", "bits").dropDuplicates(["node"]), "waiting")
+    rare = stored(rare_shingles(waiting, class_texts(waiting.select("node"), classes, docs), percent, words), "rare")
+    centres = rare.groupBy("shingle").agg(F.min(F.struct("alone", "node", "n", "bits")).alias("y"))
+    central = stored(as_pairs(rare.alias("x").join(centres, "shingle").where((F.col("x.node") != F.col("y.node")) & alike(percent))), "pairs")
+    links = stored(links.union(confirmed(central, classes, docs, percent, words)), "links")
+    joined = connected_components(links)
+
+    placed = stored(rare.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "rare")
+    apart = ((F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+             & (F.struct("x.n", "x.node") < F.struct("y.n", "y.node")) & alike(percent))
+    rest = stored(as_pairs(placed.where("early").alias("x").join(placed.alias("y"), apart)).join(central, ["a", "b"], "left_anti"), "pairs")
     more = stored(confirmed(rest, classes, docs, percent, words), "links")
     joined = connected_components(links.union(more)) if more.head(1) else joined
 

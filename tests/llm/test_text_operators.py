@@ -119,7 +119,9 @@ def near_groups(rows, percent):
 def test_near_duplicates_are_all_found(spark, odd_docs, percent):
     words = prose(3, 400).split()
     chain = [" ".join([*words[8 * i:], *(f"n{j}" for j in range(8 * i))]) for i in range(12)]
-    docs = odd_docs.union(table(spark, [*ODD, *chain]).selectExpr("doc_id + 1000000", "text"))
+    # Made-up copies of one text, each with up to four words of its own: many pairs lie close to the threshold.
+    copies = [" ".join(f"own{i}" if at % 41 == i and at // 41 < i % 5 else w for at, w in enumerate(words[:200])) for i in range(41)]
+    docs = odd_docs.union(table(spark, [*ODD, *chain, *copies]).selectExpr("doc_id + 1000000", "text"))
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.near_duplicates(docs, percent).collect()}
     assert got == near_groups([tuple(r) for r in docs.collect()], percent)
 
