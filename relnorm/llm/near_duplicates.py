@@ -238,15 +238,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS) -> D
     rare = stored(rare_shingles(waiting, class_texts(waiting.select("node"), classes, docs), percent, words), "rare")
     centres = rare.groupBy("shingle").agg(F.min(F.struct("alone", "node", "n", "bits")).alias("y"))
     central = stored(as_pairs(rare.alias("x").join(centres, "shingle").where((F.col("x.node") != F.col("y.node")) & alike(percent))), "pairs")
-    links = stored(links.union(confirmed(central, classes, docs, percent, words)), "links")
-    joined = connected_components(links)
+    links = stored(confirmed(central, classes, docs, percent, words), "links")
+    joined = connected_components(joined.toDF("a", "b").union(links))
 
     placed = stored(rare.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "rare")
     apart = ((F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
              & (F.struct("x.n", "x.node") < F.struct("y.n", "y.node")) & alike(percent))
     rest = stored(as_pairs(placed.where("early").alias("x").join(placed.alias("y"), apart)).join(central, ["a", "b"], "left_anti"), "pairs")
     more = stored(confirmed(rest, classes, docs, percent, words), "links")
-    joined = connected_components(links.union(more)) if more.head(1) else joined
+    joined = connected_components(joined.toDF("a", "b").union(more))
 
     named = classes.join(joined, "node", "left").select("low", "high", "n", "doc_id", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

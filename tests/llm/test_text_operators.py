@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from relnorm.llm.components import connected_components
 from relnorm.llm import line_chunks, mixing, near_duplicates, personal_data, quality, repeats
 from relnorm.llm.suffix_arrays import repeated_starts, suffix_array
 
@@ -191,3 +192,11 @@ def test_contexts_find_unusual_numbers(spark):
     assert found[41]["spans"] == "" and found[0]["spans"] == found[0]["base"] != ""
     assert len(found) == docs.count() and personal_data.find_personal_data(docs.limit(0)).count() == 0
 
+
+
+def test_components_are_named_by_their_least_node(spark):
+    chain = [(i, i + 1) for i in range(10, 30)]
+    edges = [*chain, (5, 3), (3, 5), (5, 3), (7, 7), (40, 42), (41, 42), (41, 40)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {i: 10 for i in range(10, 31)} | {3: 3, 5: 3} | {40: 40, 41: 40, 42: 40}
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
