@@ -62,10 +62,10 @@ def _violations(df: DataFrame, d: Declaration) -> DataFrame:
     if d.kind == "KEY":
         return key_summary(df, d.lhs).select("violations")
     if d.kind == "FD":
-        g = fd_groups(df.distinct(), d.lhs, d.rhs)
+        g = fd_groups(df, d.lhs, d.rhs)
         return g.agg(F.count_if(F.col("variants") > 1).cast("bigint").alias("violations"))
     if d.kind == "MVD":
-        return mvd_summary(df.distinct(), MVD(d.lhs, d.rhs)).select(F.col("violating_groups").alias("violations"))
+        return mvd_summary(df, MVD(d.lhs, d.rhs)).select(F.col("violating_groups").alias("violations"))
     if d.kind == "JD":
         cols = [c for c in df.columns if c in d.columns]
         base = df.select(*cols).distinct()

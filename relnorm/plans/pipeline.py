@@ -149,7 +149,7 @@ def normalize_and_write(rows: DataFrame, key: Sequence[str], fds: Sequence[FD],
     if verify and n.relations:
         kept_flat = n.kept.drop(*n.lists)
         covered = [c for c in kept_flat.columns if any(c in r.columns for r in n.relations)]
-        res = check_lossless(kept_flat.select(*covered).distinct(), n.relations).first()
+        res = check_lossless(kept_flat.select(*covered), n.relations).first()
         if not res["lossless"]:
             raise RuntimeError(f"split is not lossless: {res['missing']} missing, {res['spurious']} spurious rows")
     return n, relation_summary(n.all_relations)
@@ -165,5 +165,5 @@ def lossless_report(original: DataFrame, relations: Sequence[Relation]) -> DataF
     from relnorm.operators.relational import lossless_counts
 
     cols = list(original.columns)
-    counts = lossless_counts(original.distinct(), natural_join(relations).select(*cols))
+    counts = lossless_counts(original, natural_join(relations).select(*cols))
     return counts.select(F.lit(len(relations)).cast("int").alias("relations"), "*")

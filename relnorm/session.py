@@ -8,6 +8,7 @@ written tables and stream checkpoints survive the loss of any executor.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,9 @@ def stage(df: DataFrame) -> DataFrame:
 
     Used where an expensive plan (cleaning, dependency checks, joins) feeds
     several relations: without it each relation would recompute the plan.
-    This is a reliable checkpoint, so it survives the loss of an executor.
+    The rows are Parquet in a new folder, so each relation reads only its own
+    columns and the loss of an executor does not lose them.
     """
-    return df.checkpoint(eager=True)
+    path = f"{shared_dir(df.sparkSession)}/relnorm/stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

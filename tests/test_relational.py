@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -100,7 +101,8 @@ def test_rejoin_components_general_shape(spark):
 def test_jd_candidates_for_three_columns():
     cands = jd_candidates(["a", "b", "c"])
     assert len(cands) == 4
-    assert jd_candidates(list("abcdefg")) == []
+    with pytest.raises(ValueError, match="pass the candidates"):
+        jd_candidates(list("abcdefg"))
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
