@@ -1,10 +1,10 @@
 """Remove passages of several lines that occur elsewhere in the corpus.
 
-Lines are hashed, and a rolling hash over neighbouring line hashes sets the
-boundaries of chunks where it has a local minimum. A boundary depends on the
-lines around it only, so a passage that moves within its document, or to
-another one, is cut at the same lines. A chunk that repeats keeps its first
-place, by document id and position, and is removed from all others.
+Every two neighbouring lines are looked up among all documents, so a repeated
+passage is found from its first line to its last, however short it is and
+wherever it stands. Blank lines are no neighbours: they belong to the line
+before them. Of each passage the first place stays, by document id and
+position, and all others are removed.
 """
 
 from __future__ import annotations
@@ -14,54 +14,69 @@ from pyspark.sql import functions as F
 
 from relnorm.llm.support import let, read_table, stored
 
-PRIME = 1_000_003
+BLANK = " \t\r\v\f"
+
+
+def has_word(line: Column) -> Column:
+    """Whether a line is more than white space."""
+    return F.btrim(line, F.lit(BLANK)) != ""
 
 
 def line_chunks(text: Column) -> Column:
-    """The text cut into chunks of lines; joined by line ends they give the text again."""
+    """The text cut before each line that holds a word; joined by line ends the chunks give the text again."""
 
     def cut(lines: Column) -> Column:
         last = F.size(lines)
 
-        def boundaries(rolling: Column) -> Column:
-            low = lambda i: (F.get(rolling, i) < F.get(rolling, i - 1)) & (F.get(rolling, i) <= F.get(rolling, i + 1))
-            inner = F.filter(F.sequence(F.lit(0), last - 1), lambda i: F.coalesce(low(i), F.lit(False)))
-            return F.array_distinct(F.concat(F.array(F.lit(0)), inner))
-
         def chunks(starts: Column) -> Column:
             return F.transform(starts, lambda s, i: F.array_join(
                 F.slice(lines, s + 1, F.coalesce(F.get(starts, i + 1), last) - s), "\n"))
 
-        hashes = F.transform(lines, lambda line: F.pmod(F.xxhash64(line), F.lit(PRIME)))
-        roll = lambda h: F.transform(h, lambda x, i: (F.coalesce(F.get(h, i - 1), F.lit(0)) * 31 + x) % PRIME)
-        return let(let(let(hashes, roll), boundaries), chunks)
+        return let(F.filter(F.sequence(F.lit(0), last - 1), lambda i: (i == 0) | has_word(F.get(lines, i))), chunks)
 
     return let(F.split(text, "\n"), cut)
 
 
+def line_pairs(text: Column) -> Column:
+    """For each chunk but the last, its text and the first line of the next one; null if the chunk is blank."""
+    first = lambda chunk: F.substring_index(chunk, "\n", 1)
+
+    def pairs(chunks: Column) -> Column:
+        return F.transform(F.slice(chunks, 1, F.size(chunks) - 1), lambda chunk, i: F.when(
+            has_word(first(chunk)), F.concat(chunk, F.lit("\n"), first(F.get(chunks, i + 1)))))
+
+    return let(line_chunks(text), pairs)
+
+
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The documents without the multi-line chunks that occur at an earlier place; columns stay as they are.
+    """The documents without the passages of two lines or more that occur at an earlier place; columns stay as they are.
 
-    A chunk counts if two of its lines or more hold a word. Equal hashes only
-    name candidates; texts are compared before anything goes. Rows with the
-    same ``doc_id`` and text count as one place, so they keep the same text;
-    null texts stay null, and a document may become empty.
+    A line goes if it and a neighbour stand together at an earlier place, and
+    blank lines after it go with it. So the first place of every line stays.
+    Equal hashes only name candidates; texts are compared before anything
+    goes. Rows with the same ``doc_id`` and text count as one place, so they
+    keep the same text; null texts stay null, and a document may become empty.
     """
-    several = F.size(F.filter(F.split("chunk", "\n"), lambda line: F.btrim(line, F.lit(" \t\r\v\f")) != "")) > 1
-    chunks = (docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.posexplode(line_chunks(F.col("text"))).alias("at", "chunk"))
-              .where(several).withColumn("code", F.xxhash64("chunk")))
+    row = F.xxhash64("doc_id", "text").alias("row")
+    hashes = F.transform(line_pairs(F.col("text")), lambda pair: F.when(pair.isNotNull(), F.xxhash64(pair)))
+    coded = stored(docs.select(row, F.posexplode(hashes).alias("at", "code")).where("code IS NOT NULL"), "pairs")
+    repeated = coded.groupBy("code").agg(F.count("*").alias("places")).where("places > 1").select("code")
+    marked = coded.join(repeated.hint("merge"), "code", "left_semi").groupBy("row").agg(F.collect_set("at").alias("marks"))
+
+    texts = let(line_pairs(F.col("text")), lambda pairs: F.transform("marks", lambda at: F.struct(at.alias("at"), F.get(pairs, at).alias("pair"))))
+    found = stored(docs.select("doc_id", "text", row).join(stored(marked, "marked").hint("merge"), "row")
+                   .select("doc_id", "row", F.inline(texts)).withColumn("code", F.xxhash64("pair")), "repeated")
     place = F.struct("doc_id", "row", "at")
-    repeated = chunks.groupBy("code").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low != high").select("code")
-    found = chunks.join(stored(repeated, "repeated").hint("merge"), "code", "left_semi")
-    firsts = found.groupBy("code", "chunk").agg(F.min(place).alias("first"))
-    gone = (found.join(firsts, ["code", "chunk"]).where(F.struct("doc_id", "row", "at") != F.col("first"))
+    firsts = found.groupBy("code", "pair").agg(F.min(place).alias("first"))
+    gone = (found.join(firsts, ["code", "pair"]).where(place != F.col("first"))
             .groupBy("row").agg(F.collect_set("at").alias("gone")))
 
     def rest(parts: Column) -> Column:
-        kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("gone")))
+        both = F.concat("gone", F.transform("gone", lambda i: i + 1))
+        kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), both))
         return F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
 
-    own = docs.select(F.struct(*docs.columns).alias("_own"), F.xxhash64("doc_id", "text").alias("row"))
+    own = docs.select(F.struct(*docs.columns).alias("_own"), row)
     text = F.when(F.col("gone").isNull(), F.col("_own.text")).otherwise(let(line_chunks(F.col("_own.text")), rest))
     joined = own.join(stored(gone, "gone").hint("merge"), "row", "left").withColumn("_text", text)
     return joined.select(*[F.col("_text").alias(c) if c == "text" else F.col("_own")[c].alias(c) for c in docs.columns])

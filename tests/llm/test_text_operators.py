@@ -75,6 +75,44 @@ def test_repeated_passages_move_with_their_lines(spark):
         assert prose(i, 9) in kept[i] and len(kept[i]) < len(texts[i]) / 2
 
 
+def without_repeats(rows):
+    """Each text without the lines that stand next to the same neighbour at an earlier place."""
+    seen, out = set(), {}
+    for doc, text in sorted(rows):
+        chunks = []
+        for line in text.split("\n"):
+            if not chunks or WORD.search(line):
+                chunks.append([line])
+            else:
+                chunks[-1].append(line)
+        gone = set()
+        for i, (a, b) in enumerate(zip(chunks, chunks[1:])):
+            if WORD.search(a[0]):
+                pair = (*a, b[0])
+                gone |= {i, i + 1} if pair in seen else set()
+                seen.add(pair)
+        out[doc] = "\n".join("\n".join(c) for i, c in enumerate(chunks) if i not in gone)
+    return out
+
+
+@pytest.mark.parametrize("length", [2, 3, 5])
+def test_short_repeated_passages_go_whole(spark, length):
+    texts = []
+    for i in range(20):
+        passage = [prose(1000 + 10 * i + j, 8) for j in range(length)]
+        texts += ["\n".join([prose(5000 + i, 9), *passage, "", prose(6000 + i, 9)]), "\n".join([prose(7000 + i, 9), *passage, prose(8000 + i, 9)])]
+    kept = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(table(spark, texts)).collect()}
+    assert kept == {2 * i: texts[2 * i] for i in range(20)} | {2 * i + 1: f"{prose(7000 + i, 9)}\n{prose(8000 + i, 9)}" for i in range(20)}
+
+
+def test_repeated_lines_match_a_plain_search(spark, odd_docs):
+    random = np.random.default_rng(6)
+    mixes = ["\n".join(random.choice(["a", "b", "c d", "e", "f", "", " "], random.integers(1, 9))) for _ in range(150)]
+    docs = odd_docs.where("text IS NOT NULL").dropDuplicates(["doc_id"]).union(table(spark, mixes).selectExpr("doc_id + 1000000", "text"))
+    got = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(docs).collect()}
+    assert got == without_repeats([tuple(r) for r in docs.collect()])
+
+
 def test_line_chunks_join_to_the_text(spark, odd_docs):
     chunks = odd_docs.where("text is not null").withColumn("chunks", line_chunks.line_chunks(odd_docs["text"]))
     assert chunks.where("array_join(chunks, '\n') != text").count() == 0
