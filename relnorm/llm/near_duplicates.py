@@ -211,7 +211,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS) -> D
     reachable over links, and ``kept`` marks the document that has it.
     Documents without words (null, empty, white space) are linked with nothing.
     Rows with equal ``doc_id`` are judged each by its text; of equal rows, all
-    are marked alike. An empty table gives no rows.
+    are marked alike. ``component`` tells components apart even if they share
+    a ``doc_id`` or have none; it is null for documents without words. An
+    empty table gives no rows.
     """
     sketched = stored(sketches(docs, words), "sketches")
     place = F.struct("doc_id", "row")
@@ -250,20 +252,26 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = WORDS) -> D
 
     named = classes.join(joined, "node", "left").select("low", "high", "n", "doc_id", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_set = named.join(least, "component").select("low", "high", "n", "component_id")
+    by_set = named.join(least, "component").select("low", "high", "n", "component", "component_id")
     found = sketched.select("doc_id", "row", "n", "low", "high").join(by_set, ["low", "high", "n"], "left")
-    component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "row", F.col("n").alias("n_shingles"), component.alias("component_id")).withColumn(
+    component_id = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return found.select("doc_id", "row", "component", F.col("n").alias("n_shingles"), component_id.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80, words: int = WORDS) -> DataFrame:
-    """The documents without those near-duplicates that have an earlier one; columns stay as they are."""
-    kept = near_duplicates(docs, percent, words).where("kept").select("row").distinct()
-    own = docs.select(F.struct(*docs.columns).alias("_own"), row_key().alias("row"))
+    """One document of each group of near-duplicates, that with the least ``doc_id``; columns stay as they are.
+
+    Documents without words are in no group and stay. Of rows with the same
+    ``doc_id`` and text one stays.
+    """
+    alone = F.when(F.col("component").isNull(), F.col("row"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = near_duplicates(docs, percent, words).groupBy("component", alone.alias("alone")).agg(first).select("first.row")
+    own = docs.select(F.struct(*docs.columns).alias("_own"), row_key().alias("row")).dropDuplicates(["row"])
     return own.join(stored(kept, "kept"), "row", "left_semi").select("_own.*")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose five-word shingles overlap by 85 percent or more."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), percent=85).drop("row")
+    return near_duplicates(read_table(spark, data_dir, "documents"), percent=85).drop("row", "component")

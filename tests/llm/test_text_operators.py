@@ -165,6 +165,15 @@ def test_near_duplicates_are_all_found(spark, odd_docs, percent):
     assert got == near_groups([tuple(r) for r in docs.collect()], percent)
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = prose(11, 80), prose(12, 80), prose(13, 80)
+    rows = [(1, one), (1, one), (2, one), (2, two), (2, two + " x"), (None, three), (None, three), (None, three + " y"), (None, two), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(tuple, near_duplicates.keep_one_of_each(docs).collect()), key=repr)
+    assert len(kept) == 5 and {(1, one), (4, None), (5, "")} < set(kept)
+    assert sum(r[0] == 2 for r in kept) == 1 and sum(r[0] is None for r in kept) == 1
+
+
 def repeated_bytes(texts, length):
     seen = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
     out = []
