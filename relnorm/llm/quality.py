@@ -17,7 +17,7 @@ STOP_WORDS = (
 
 # measure, least and greatest value that a kept document has (null: no bound)
 RULES = [
-    ("n_words", 50, 100_000),
+    ("n_words", 50, None),
     ("mean_word_chars", 2.0, 15.0),
     ("symbol_ratio", None, 0.10),
     ("stop_word_ratio", 0.01, None),
@@ -85,9 +85,13 @@ def verdict(rules: list[tuple[str, float | None, float | None]]) -> Column:
 
 
 def keep_good(docs: DataFrame, rules: list[tuple[str, float | None, float | None]] = RULES) -> DataFrame:
-    """The documents that pass every rule, with their own columns; null and empty texts fail the least length."""
+    """The documents that pass every rule, with their own columns; null and empty texts fail the least length.
+
+    Spark would move a plain filter below the projection and there split the
+    text again for every word. It does not move one on an exploded value.
+    """
     own = docs.select(F.struct(*docs.columns).alias("_own"), "text")
-    return measure(own).where(verdict(rules)).select("_own.*")
+    return measure(own).select("_own", F.explode(F.array(verdict(rules))).alias("good")).where("good").select("_own.*")
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,11 @@ def test_quality_rules_apply_each_bound(spark):
     assert [r["doc_id"] for r in quality.keep_good(docs).collect()] == [0]
 
 
+def test_very_long_documents_are_kept(spark):
+    words = np.random.default_rng(5).integers(0, 5000, 120_000)
+    assert quality.keep_good(table(spark, [" ".join("the" if i % 9 == 0 else f"w{x}" for i, x in enumerate(words))])).count() == 1
+
+
 def test_repeated_passages_move_with_their_lines(spark):
     passage = "\n".join(prose(100 + i, 8) for i in range(30))
     texts = ["\n".join([prose(i, 9), prose(i + 50, 9), passage, prose(i + 90, 9)]) for i in range(4)]
