@@ -46,7 +46,7 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class Letters(dict):
-    """What the tokenizer's model sees for each letter, asked of the library once per letter."""
+    """What the tokenizer's model sees for each letter, asked of the library once per letter; empty if it splits the letter."""
 
     def __init__(self, library) -> None:
         super().__init__()
@@ -54,7 +54,8 @@ class Letters(dict):
 
     def __missing__(self, code: int) -> str:
         letter = self.library.normalizer.normalize_str(chr(code))
-        self[code] = "".join(piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(letter))
+        pieces = self.library.pre_tokenizer.pre_tokenize_str(letter)
+        self[code] = pieces[0][0] if len(pieces) == 1 else ""
         return self[code]
 
 
@@ -87,9 +88,13 @@ class WordTokenizer:
         """Ids of a word of letters only."""
         return array("I", [t.id for t in self.library.model.tokenize(word.translate(self.letters))]).tobytes()
 
+    def _whole(self, core: str) -> bool:
+        """Whether the library takes these characters as one word of letters."""
+        return core.isalpha() and (core.isascii() or is_normalized("NFC", core) and all(self.letters[ord(c)] for c in core))
+
     def _learn(self, word: str) -> bytes:
         core = word.rstrip(".,")
-        if not core.isalpha() or not is_normalized("NFC", core):
+        if not self._whole(core):
             ids = array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
         else:
             low, tail = core.lower() if core.isascii() else core, word[len(core):]

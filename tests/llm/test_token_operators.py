@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import zlib
 
 import numpy as np
@@ -39,6 +40,15 @@ def test_words_encode_like_whole_texts(spark, data_root):
     assert sizes.tolist() == [len(x) for x in whole] and ids.tolist() == sum(whole, [])
 
 
+def test_every_letter_encodes_like_the_library():
+    coder = WordTokenizer(default_tokenizer())
+    letters = [chr(i) for i in range(sys.maxunicode + 1) if chr(i).isalpha()]
+    words = ["İstanbul", "DİYARBAKIR,", *(f"a{x}b{x}{x}" for x in letters)]
+    ids, sizes = coder.encode(pa.array(words))
+    whole = [x.ids for x in coder.library.encode_batch(words, add_special_tokens=False)]
+    assert sizes.tolist() == [len(x) for x in whole] and ids.tolist() == [i for x in whole for i in x]
+
+
 def test_packing_places_every_token_once(docs, expected):
     pieces = packing.pack(docs, default_tokenizer(), keep_ids=True)
     rows = pieces.orderBy("doc_id", "start").collect()
