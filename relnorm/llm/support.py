@@ -55,17 +55,17 @@ def number_rows(df: DataFrame, group: list[str], order: list[str], name: str, bl
             .withColumn(name, F.col("_start") + F.col("_local")).drop("_block", "_local", "_start"))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches between rows so that each holds about ``SLICE_BYTES`` of text; null texts become empty."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches between rows so that each holds about ``size`` bytes of text; null texts become empty."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
         batch = batch.set_column(at, column, pc.fill_null(batch.column(at), ""))
         sizes = pc.binary_length(batch.column(at)).to_numpy(zero_copy_only=False)
         start = held = 0
-        for row, size in enumerate(sizes):
-            if held and held + size > SLICE_BYTES:
+        for row, own in enumerate(sizes):
+            if held and held + own > size:
                 yield batch.slice(start, row - start)
                 start, held = row, 0
-            held += int(size)
+            held += int(own)
         if start < batch.num_rows:
             yield batch.slice(start)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import pairwise
@@ -28,8 +29,8 @@ from relnorm.llm.tokens import ragged
 
 PARTS = 16
 FAN_IN, BLOCK = 32, 1 << 16
-GROUP_BYTES = 16 << 20
-CACHED_CHUNKS = 500_000
+GROUP_BYTES, SLICE_BYTES = 16 << 20, 2 << 20
+CACHED_CHUNKS, LEARNED_AT_ONCE = 300_000, 5_000
 CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+\Z")
 OTHER_SPACE = re.compile(r"[^\S \n]")
 _LOADED: dict[tuple[str, str], Tokenizers] = {}
@@ -78,10 +79,10 @@ class Tokenizers:
         after_space = [c[0] == " " for c in chunks]
         seconds = self.second.encode([c[s:] for c, s in zip(chunks, after_space, strict=True)], num_threads=1)
         space = [self.second.piece_to_id("▁")]
-        for chunk, a, b, spaced in zip(chunks, self.first.encode_batch(chunks, add_special_tokens=False), seconds, after_space, strict=True):
+        for chunk, a, b, spaced in zip(chunks, self.first.encode_batch_fast(chunks, add_special_tokens=False), seconds, after_space, strict=True):
             a, b, raw = a.ids, space if chunk == " " else b if spaced else b[1:], chunk.encode()
             right = b"".join([self.first_bytes[i] for i in a]) == raw == b"".join([self.second_bytes[i] for i in b])
-            self.known[chunk] = (np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if right else None
+            self.known[chunk] = (array("I", a).tobytes(), array("I", b).tobytes()) if right else None
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each tokenizer, all texts' ids one after the other and how many each text has: none if either loses bytes."""
@@ -89,7 +90,9 @@ class Tokenizers:
         places = [[codes.setdefault(c, len(codes)) for c in ([" " + t] if OTHER_SPACE.search(t) else CHUNK.findall(" " + t) if t else [])] for t in texts]
         if len(self.known) > CACHED_CHUNKS:
             self.known = {}
-        self._learn([c for c in codes if c not in self.known])
+        new = [c for c in codes if c not in self.known]
+        for i in range(0, len(new), LEARNED_AT_ONCE):
+            self._learn(new[i:i + LEARNED_AT_ONCE])
         coded = [self.known[c] for c in codes]
         lost = {i for i, c in enumerate(coded) if c is None}
         if lost:
@@ -172,7 +175,7 @@ def aligned(docs: DataFrame, first: str, second: str) -> DataFrame:
         names = [c.split()[0] for c in ALIGNED.split(", ")]
         kinds = [pa.int64()] * 6 + [pa.string(), pa.int32(), pa.binary()]
         coder = Tokenizers.load(first, second)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE_BYTES):
             (a, n_a), (b, n_b) = coder.encode(batch.column("text").to_pylist())
             linked = links([np.cumsum(size[ids]) for size, ids in zip(coder.sizes, (a, b), strict=True)])
             doc = np.repeat(np.arange(batch.num_rows), n_a)[linked[0]]
