@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from enum import IntEnum
-from itertools import combinations
+from itertools import chain, combinations
 from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -147,6 +147,63 @@ def minimal_cover(fds: Sequence[FD]) -> list[FD]:
     return merge_fds(needed)
 
 
+def projected_cover(fds: Sequence[FD], columns: Iterable[str]) -> list[FD]:
+    """Dependencies within ``columns`` from which all others there follow, also those that hold through columns left out.
+
+    Each column left out is replaced by what determines it: ``x -> c`` and
+    ``c, y -> z`` give ``x, y -> z``. The dependencies that stay are reduced
+    after each step.
+    """
+    keep = set(columns)
+    known = minimal_cover(fds)
+    for gone in sorted({c for fd in known for c in (*fd.lhs, *fd.rhs)} - keep):
+        into = [fd for fd in known if gone in fd.rhs]
+        stay = [FD(fd.lhs, [c for c in fd.rhs if c != gone]) for fd in known if gone not in fd.lhs]
+        through = [FD(dict.fromkeys([*a.lhs, *(c for c in b.lhs if c != gone)]), [c for c in b.rhs if c != gone])
+                   for a in into for b in known if gone in b.lhs]
+        known = minimal_cover([fd for fd in [*stay, *through] if fd.rhs])
+    return known
+
+
+def dependency_basis(attrs: Iterable[str], columns: Iterable[str], mvds: Sequence[MVD], fds: Sequence[FD] = ()) -> list[set[str]]:
+    """The finest parts of the other columns that are independent of each other for each value of ``attrs``.
+
+    ``attrs ->> y`` follows from the dependencies on ``columns`` exactly when
+    ``y`` is made of such parts.
+    """
+    parts = [set(columns) - set(attrs)]
+    rules = [(set(m.lhs), set(m.rhs)) for m in mvds] + [(set(fd.lhs), {c}) for fd in fds for c in fd.rhs]
+    splits = True
+    while splits:
+        splits = False
+        for lhs, rhs in rules:
+            for part in [p for p in parts if not lhs & p and p & rhs and p - rhs]:
+                parts.remove(part)
+                parts += [part & rhs, part - rhs]
+                splits = True
+    return [p for p in parts if p]
+
+
+def fourth_form_violation(columns: Sequence[str], table: Iterable[str], mvds: Sequence[MVD], fds: Sequence[FD] = ()) -> MVD | None:
+    """A multivalued dependency within ``columns`` that follows from those on ``table`` and whose left side is no key.
+
+    Declared left sides come first, then all sets of columns that occur on
+    left sides, smaller ones first; no other left side can matter. The search
+    grows with the number of these columns, not of all columns.
+    """
+    have, order = set(columns), {c: i for i, c in enumerate(columns)}
+    declared = [d.lhs for d in [*mvds, *fds] if set(d.lhs) <= have]
+    used = [c for c in columns if any(c in d.lhs for d in [*mvds, *fds])]
+    for lhs in chain(declared, chain.from_iterable(combinations(used, n) for n in range(1, len(used) + 1))):
+        if not is_superkey(lhs, columns, fds):
+            parts = [p & have for p in dependency_basis(lhs, table, mvds, fds) if p & have]
+            if len(parts) > 1:
+                stated = [set(m.rhs) & have - set(lhs) for m in mvds if set(m.lhs) == set(lhs)]
+                rhs = next((r for r in stated if r and r | set(lhs) != have), min(parts, key=lambda p: min(map(order.get, p))))
+                return MVD(lhs, ordered(rhs, columns))
+    return None
+
+
 def implied_by_keys(components: Iterable[Iterable[str]], key: Sequence[str], fds: Sequence[FD] = ()) -> bool:
     """Whether keys alone imply the join dependency.
 

@@ -8,7 +8,6 @@ every one of them a set of rows.
 
 from __future__ import annotations
 
-from itertools import chain, combinations
 from typing import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,15 +22,17 @@ from relnorm.model import (
     Relation,
     candidate_key,
     closure,
+    fourth_form_violation,
     implied_by_keys,
     is_superkey,
     minimal_cover,
     ordered,
     project_fds,
+    projected_cover,
     proper_parts,
     relation_name,
 )
-from relnorm.operators.checks import check_1nf, fd_groups, mvd_summary
+from relnorm.operators.checks import check_1nf, fd_groups, mvd_summary, union_all
 from relnorm.operators.relational import lossless_counts, null_safe_join, project_distinct, rejoin_components
 
 
@@ -196,21 +197,19 @@ def synthesize_3nf(df: DataFrame, key: Sequence[str], fds: Sequence[FD]) -> Deco
 # ---------------------------------------------------------------- BCNF
 
 def bcnf_violation(columns: Sequence[str], fds: Sequence[FD]) -> FD | None:
-    """The smallest FD within ``columns`` whose left side is not a superkey of them, declared ones first."""
-    cands = []
-    for fd in project_fds(fds, columns):
-        if not is_superkey(fd.lhs, columns, fds):
-            cands.append(fd)
-    if not cands:
-        # A determinant may also follow from several dependencies, some through columns the relation lacks.
-        parts = [c for c in columns if any(c in fd.lhs for fd in fds)]
-        for lhs in chain.from_iterable(combinations(parts, n) for n in range(1, len(parts) + 1)):
-            rhs = [c for c in columns if c in closure(lhs, fds) and c not in lhs]
-            if rhs and not is_superkey(lhs, columns, fds):
-                return FD(lhs, rhs)
-        return None
+    """The smallest FD within ``columns`` whose left side is not a superkey of them, declared ones first.
+
+    If no declared left side is at fault, one may still follow from several
+    dependencies, some through columns the relation lacks; then it shows in
+    their cover on ``columns``.
+    """
     pos = {c: i for i, c in enumerate(columns)}
-    return min(cands, key=lambda fd: (len(fd.lhs), len(fd.rhs), [pos[c] for c in fd.lhs]))
+    for known in (project_fds(fds, columns), projected_cover(fds, columns)):
+        at_fault = [FD(ordered(fd.lhs, columns), [c for c in columns if c in closure(fd.lhs, fds) and c not in fd.lhs])
+                    for fd in known if not is_superkey(fd.lhs, columns, fds)]
+        if at_fault:
+            return min(at_fault, key=lambda fd: (len(fd.lhs), len(fd.rhs), [pos[c] for c in fd.lhs]))
+    return None
 
 
 def to_bcnf(decomposition: Decomposition | Sequence[Relation], fds: Sequence[FD], order: Sequence[str] | None = None) -> Decomposition:
@@ -251,40 +250,45 @@ def lost_fds(decomposition: Decomposition, fds: Sequence[FD]) -> list[FD]:
 
 # ---------------------------------------------------------------- 4NF and 5NF
 
-def to_4nf(rel: Relation, mvds: Sequence[MVD], fds: Sequence[FD] = ()) -> Decomposition:
-    """Split on each MVD that holds in the rows and whose left side is not a superkey.
+def holding_mvds(df: DataFrame, mvds: Sequence[MVD]) -> list[MVD]:
+    """Those of ``mvds`` that hold in the rows, from one job."""
+    if not mvds:
+        return []
+    rows = union_all([mvd_summary(df, m).select(F.lit(i).alias("i"), "holds") for i, m in enumerate(mvds)]).collect()
+    return [mvds[i] for i in sorted(r["i"] for r in rows if r["holds"])]
 
-    ``X ->> Y`` gives '<X>_4NF_relation' (X, Y) and '<X>_final_relation'
-    (X and the rest); failing MVDs leave the relation whole, so no column is
-    lost. Each relation is keyed by all its columns unless an FD says less.
+
+def to_4nf(rel: Relation, mvds: Sequence[MVD], fds: Sequence[FD] = ()) -> Decomposition:
+    """Split until no multivalued dependency is left whose left side is not a superkey.
+
+    The dependencies that hold in the rows also decide what follows for parts
+    of the table: a declared ``X ->> Y`` still counts in a part that has ``X``
+    and some of ``Y``. Those that fail are tested again in each part, where
+    they may hold. ``X ->> Y`` gives '<X>_4NF_relation' (X, Y) and
+    '<X>_final_relation' (X and the rest), each keyed by all its columns
+    unless an FD says less.
     """
     out = Decomposition(fds=tuple(fds))
-    work = [rel]
+    work: list[tuple[Relation, Sequence[str], list[MVD]]] = [(rel, rel.columns, [])]
     while work:
-        r = work.pop(0)
+        r, table, known = work.pop(0)
         cols = list(r.columns)
-        split = None
-        for m in mvds:
-            if not (set(m.lhs) | set(m.rhs)) <= set(cols):
-                continue
-            rest = [c for c in cols if c not in m.lhs and c not in m.rhs]
-            if not rest or not [c for c in m.rhs if c not in m.lhs]:
-                continue
-            if is_superkey(m.lhs, cols, fds):
-                continue
-            if mvd_summary(r.df, m).select("holds").first()["holds"]:
-                split = (m, rest)
-                break
-        if split is None:
+        own_fds = project_fds(fds, table)
+        found = fourth_form_violation(cols, table, known, own_fds)
+        if found is None:
+            parts = [MVD(m.lhs, [c for c in m.rhs if c in cols and c not in m.lhs]) for m in mvds if set(m.lhs) <= set(cols)]
+            tested = [m for m in dict.fromkeys(parts) if m.rhs and len(m.lhs) + len(m.rhs) < len(cols) and not is_superkey(m.lhs, cols, fds)]
+            table, known = cols, holding_mvds(r.df, tested)
+            own_fds = project_fds(fds, table)
+            found = fourth_form_violation(cols, table, known, own_fds)
+        if found is None:
             out.add(r)
             continue
-        m, rest = split
-        xy = ordered(list(m.lhs) + list(m.rhs), cols)
-        xz = ordered(list(m.lhs) + rest, cols)
-        work = [
-            Relation(relation_name(ordered(m.lhs, cols), "_4NF_relation"), project_distinct(r.df, xy), candidate_key(xy, project_fds(fds, xy))),
-            Relation(relation_name(ordered(m.lhs, cols), "_final_relation"), project_distinct(r.df, xz), candidate_key(xz, project_fds(fds, xz))),
-        ] + work
+        xy = ordered([*found.lhs, *found.rhs], cols)
+        xz = tuple(c for c in cols if c not in found.rhs)
+        named = relation_name(ordered(found.lhs, cols), "_4NF_relation"), relation_name(ordered(found.lhs, cols), "_final_relation")
+        work = [(Relation(name, project_distinct(r.df, part), candidate_key(part, project_fds(fds, part))), table, known)
+                for name, part in zip(named, (xy, xz), strict=True)] + work
     return out
 
 
@@ -294,23 +298,33 @@ def jd_holds(df: DataFrame, jd: JD) -> bool:
     return counts["spurious"] == 0 and counts["missing"] == 0
 
 
+def projected_jd(jd: JD, columns: Sequence[str]) -> JD | None:
+    """What ``jd`` may say about ``columns``: its components' shares of them, or None if one component has them all."""
+    parts = [frozenset(c) & set(columns) for c in jd.components]
+    if set().union(*parts) != set(columns):
+        return None
+    most = [p for p in dict.fromkeys(parts) if p and not any(p < q for q in parts)]
+    return JD([ordered(p, columns) for p in most]) if len(most) > 1 else None
+
+
 def to_5nf(rel: Relation, jds: Sequence[JD], fds: Sequence[FD] = ()) -> Decomposition:
-    """Replace the relation by the components of the first JD that holds and is not key-implied.
+    """Replace the relation by the components of a JD that holds and is not key-implied, until no part splits further.
 
+    Each part is tested against what every JD may say about its columns.
     Components are named '<columns>_5NF_relation' and keyed by all their
-    columns; otherwise the relation stays whole under its own name.
+    columns unless an FD says less; a relation that does not split keeps its
+    name and key.
     """
     out = Decomposition(fds=tuple(fds))
-    cols = list(rel.columns)
-    for jd in jds:
-        if not all(set(c) <= set(cols) for c in jd.components):
-            continue
-        if implied_by_keys(jd.components, rel.key, fds):
+    work = [rel]
+    while work:
+        r = work.pop(0)
+        cols = list(r.columns)
+        own = [jd for jd in dict.fromkeys(projected_jd(jd, cols) for jd in jds) if jd and not implied_by_keys(jd.components, r.key, project_fds(fds, cols))]
+        found = next((jd for jd in own if jd_holds(r.df, jd)), None)
+        if found is None:
+            out.add(r)
             continue
-        if jd_holds(rel.df, jd):
-            for comp in jd.components:
-                cc = ordered(comp, cols)
-                out.add(Relation(relation_name(cc, "_5NF_relation"), project_distinct(rel.df, cc), cc))
-            return out
-    out.add(rel)
+        work = [Relation(relation_name(c, "_5NF_relation"), project_distinct(r.df, c), candidate_key(c, project_fds(fds, c)))
+                for c in found.components] + work
     return out

@@ -185,18 +185,19 @@ def two_way_rejoin_rows(df: DataFrame, shared: Sequence[str], left: Sequence[str
 
 
 def triangle_join(df: DataFrame, a: str, b: str, c: str) -> DataFrame:
-    """Distinct (a, b, c) whose pairs (a,b), (b,c) and (a,c) all appear in ``df``.
+    """Distinct (a, b, c) whose pairs (a,b), (b,c) and (a,c) all appear in ``df``: the join of its three pairwise projections."""
+    return join_pairs(*(project_distinct(df, pair) for pair in ([a, b], [b, c], [a, c])), a, b, c)
 
-    This is the natural join of the three pairwise projections. Each (a, b)
-    pair looks for its c values on whichever end has fewer: the (b, c)
-    partners of b or the (a, c) partners of a, and checks the other pair with
-    a semi-join. A hot b with thousands of partners is then only expanded
+
+def join_pairs(ab: DataFrame, bc: DataFrame, ac: DataFrame, a: str, b: str, c: str) -> DataFrame:
+    """The natural join of three sets of pairs.
+
+    Each (a, b) pair looks for its c values on whichever end has fewer: the
+    (b, c) partners of b or the (a, c) partners of a, and checks the other pair
+    with a semi-join. A hot b with thousands of partners is then only expanded
     for pairs whose a is even hotter, which keeps the work near the size of
     the output rather than the square of the largest group. Null equals null.
     """
-    ab = project_distinct(df, [a, b])
-    bc = project_distinct(df, [b, c])
-    ac = project_distinct(df, [a, c])
     deg_b = bc.groupBy(b).agg(F.count(F.lit(1)).alias("__db"))
     deg_a = ac.groupBy(a).agg(F.count(F.lit(1)).alias("__da"))
     edges = null_safe_join(null_safe_join(ab, deg_b, [b]), deg_a, [a])
@@ -207,6 +208,20 @@ def triangle_join(df: DataFrame, a: str, b: str, c: str) -> DataFrame:
     return via_b.select(a, b, c).unionByName(via_a.select(a, b, c))
 
 
+def rejoined(relations: Sequence[Relation], columns: Sequence[str]) -> DataFrame:
+    """The natural join of relations that a split of a table with ``columns`` gave, as a set.
+
+    The three pairs of a three-column table are joined by ``join_pairs``.
+    """
+    by_columns = {frozenset(r.columns): r.df for r in relations}
+    if len(columns) == 3:
+        a, b, c = columns
+        pairs = [by_columns.get(frozenset(p)) for p in ((a, b), (b, c), (a, c))]
+        if len(relations) == 3 and all(p is not None for p in pairs):
+            return join_pairs(*pairs, a, b, c)
+    return natural_join(relations).select(*columns).distinct()
+
+
 def rejoin_components(df: DataFrame, components: Sequence[Sequence[str]]) -> DataFrame:
     """Natural join of the distinct projections of ``df`` on ``components``, as a set.
 

@@ -8,6 +8,8 @@ meet a three-way join dependency on its column pairs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from relnorm.operators.relational import (
     null_safe_join,
     pairwise_join_rows,
     project_distinct,
+    rejoined,
     triangle_join,
 )
 from relnorm.session import job_dir
@@ -167,18 +170,20 @@ SELECT 'bean_shop', 'roaster_shop', 'shop_id', CAST((SELECT COUNT(*) FROM bs JOI
 """
 
 
+def confirm_rejoin(table: DataFrame, written: Sequence[Relation]) -> None:
+    """Raise unless the written relations join back to exactly the table's distinct rows."""
+    c = lossless_counts(table, rejoined(written, table.columns)).first()
+    if c["missing"] or c["spurious"]:
+        raise RuntimeError(f"written relations do not rejoin: {c['missing']} rows missing, {c['spurious']} spurious")
+
+
 def bean_sourcing_to_5nf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace bean sourcing by its three pair projections when the JD holds; write them."""
     df = beans(spark, data_dir).distinct()
     d = to_5nf(Relation(BEANS, df, BEANS_KEY), [BEANS_JD])
-    written = write_relations(d, job_dir(spark, "bean_sourcing_5nf", data_dir))
-    rels = list(written.values())
-    if len(rels) > 1:
-        rejoin = triangle_join(df, *BEANS_KEY)
-        c = lossless_counts(df, rejoin).first()
-        if c["missing"] or c["spurious"]:
-            raise RuntimeError("bean sourcing relations do not rejoin to the table")
-    return relation_summary(rels)
+    written = list(write_relations(d, job_dir(spark, "bean_sourcing_5nf", data_dir)).values())
+    confirm_rejoin(df, written)
+    return relation_summary(written)
 
 
 # ---------------------------------------------------------------- DuckDB SQL stating the same results, for tests
