@@ -14,8 +14,10 @@ from relnorm.model import FD, NormalForm
 from relnorm.operators.audit import audit_2nf, audit_3nf
 from relnorm.operators.checks import check_fd, check_key
 from relnorm.operators.decompose import to_2nf, to_bcnf
+from relnorm.operators.suggest import suggest_dependencies
 from relnorm.plans.pipeline import normalize, normalize_and_write, prepare_rows
-from relnorm.session import job_dir
+from relnorm.session import job_dir, stage
+from relnorm.sources.definitions import schema_script, write_script
 from relnorm.sources.sinks import relation_rows_text, relation_summary, roundtrip
 from relnorm.sources.tables import read_table
 
@@ -125,6 +127,18 @@ def normalize_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def enrolment_schema_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Definitions of the 3NF relations with primary and foreign keys; also written as a text file a database can run."""
+    script = stage(schema_script(_normalized(spark, data_dir).relations))
+    write_script(script, f"{job_dir(spark, 'enrolment_schema', data_dir)}/script")
+    return script
+
+
+def suggest_dependencies_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dependencies on one or two columns that the enrolments obey but for one row in twenty."""
+    return suggest_dependencies(stage(kept_rows(spark, data_dir)))
+
+
 def roundtrip_written_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 3NF enrolment relations, read them back and compare them as sets."""
     n = _normalized(spark, data_dir)
