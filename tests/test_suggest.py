@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -72,11 +73,13 @@ def test_script_loads_the_relations(spark, data_root):
     rows = defaultdict(list)
     for r in enrolments_to_3nf(spark, path).collect():
         rows[r["relation"]].append([None if v == "\\N" else v for v in r["row_text"].split("|")])
-    for name in script:
-        whole = [r for r in rows[name] if all(v is not None for v in r)]
-        assert len(rows[name]) - len(whole) >= script[name]["null_keys"]
-        if name != "student_id_course_relation":
-            database.executemany(f'INSERT INTO "{name}" VALUES ({", ".join("?" * len(whole[0]))})', whole)
+    for name, r in script.items():
+        columns = re.findall(r'^ {4}"(\w+)" ', r["definition"], re.MULTILINE)
+        key = re.findall(r'"(\w+)"', re.search(r"PRIMARY KEY (.*)", r["definition"])[1])
+        whole = [x for x in rows[name] if all(x[columns.index(k)] is not None for k in key)]
+        assert len(rows[name]) - len(whole) == r["null_keys"]
+        database.executemany(f'INSERT INTO "{name}" VALUES ({", ".join("?" * len(columns))})', whole)
+        assert database.execute(f'SELECT count(*) FROM "{name}"').fetchall() == [(len(whole),)]
 
 
 def test_only_values_that_occur_make_a_reference(spark):
