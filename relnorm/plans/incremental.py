@@ -1,110 +1,154 @@
-"""Merging a new batch of rows into written relations so they equal a full rebuild.
-
-Adding rows can only break dependency groups, never repair them, so a merge
-rechecks just the left-side values the batch touches: their rows among the
-kept rows, the quarantine and the batch. Groups that now break an FD move to
-the quarantine with their earlier rows; everything else is kept once.
-Relations are then projected from the kept rows into a new version folder,
-and the previous version is left as it was, so a failed merge never leaves
-a half-written table behind.
+"""Merging new rows into written relations, so that they equal a full rebuild.
+
+Beside the kept rows, the quarantine and the relations, the store keeps what it
+needs to change them in place: for each dependency, one row per left side with
+a fingerprint of its right side and whether it is broken; and for each row of a
+relation, how many kept rows it comes from. New rows can break groups but never
+repair them. So a merge looks up the left sides it brings, moves the rows of
+groups it breaks to the quarantine, and adds or takes away relation rows by
+their counts. Only buckets with a change are written; a repeated batch has none.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from typing import Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relnorm.functions.cells import split_cell
 from relnorm.model import FD
-from relnorm.operators.checks import fd_groups, union_all
-from relnorm.operators.decompose import flag_quarantine, list_columns, retire_columns
-from relnorm.operators.relational import null_safe_join
+from relnorm.operators.checks import union_all
+from relnorm.operators.decompose import list_columns, retire_columns
+from relnorm.operators.relational import null_safe_join, row_fingerprint
 from relnorm.plans.pipeline import prepare_rows, project_relations
-from relnorm.session import materialize, stage
-from relnorm.sources.sinks import write_relations
+from relnorm.session import side_by_side, stage
+from relnorm.sources.buckets import BucketStore, Change
+
+FROM_ROWS = "__from_rows"
 
 
 @dataclass
 class RelationStore:
-    """Written state of one normalized table: kept rows, quarantine and relations of a version."""
+    """The written state of one normalized table."""
 
-    spark: SparkSession
-    base: str
+    tables: BucketStore
     key: tuple[str, ...]
     fds: tuple[FD, ...]
     drop: tuple[str, ...]
-    version: int
     lists: list[str]
-    relations: dict[str, str] = field(default_factory=dict)
-
-    def path(self, *parts: str) -> str:
-        return "/".join([self.base.rstrip("/"), f"v{self.version}", *parts])
-
-    def kept(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("kept"))
+    relations: dict[str, tuple[str, ...]]
 
-    def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("quarantine"))
+    def relation(self, name: str) -> DataFrame:
+        """A relation's rows, or those of ``kept`` or ``quarantine``."""
+        return self.tables.read(name).drop(FROM_ROWS)
 
     def row_counts(self) -> DataFrame:
         """One row per relation and the quarantine: relation, row_count."""
-        frames = [self.spark.read.parquet(p).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-                  .select(F.lit(name).alias("relation"), "row_count") for name, p in self.relations.items()]
-        frames.append(self.quarantine().agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-                      .select(F.lit("quarantine").alias("relation"), "row_count"))
-        return union_all(frames)
-
-
-def _write_version(store: RelationStore, kept: DataFrame, quarantine: DataFrame) -> RelationStore:
-    kept = materialize(kept, store.path("kept"))
-    quarantine = materialize(quarantine, store.path("quarantine"))
-    children, relations, _ = project_relations(kept, store.key, store.fds, store.lists)
-    written = write_relations(children + relations, store.path("relations"))
-    store.relations = {name: store.path("relations", name) for name in written}
-    return store
+        return union_all([self.relation(name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("relation"), "row_count")
+                          for name in (*self.relations, "quarantine")])
+
+
+def relation_rows(rows: DataFrame, columns: Sequence[str], lists: Sequence[str]) -> DataFrame:
+    """Rows on a relation's columns, repeats included; a list column gives one row per element."""
+    listed = [c for c in columns if c in lists]
+    if not listed:
+        return rows.select(*columns)
+    rest = [c for c in columns if c not in lists]
+    return rows.na.drop("any", subset=rest).select(*rest, F.explode(split_cell(listed[0])).alias(listed[0]))
+
+
+def groups_of(rows: DataFrame, fd: FD) -> DataFrame:
+    """One row per left side: a fingerprint of its right side, and whether it has several."""
+    marked = rows.select(*fd.lhs, row_fingerprint(fd.rhs).alias("right"))
+    return marked.groupBy(*fd.lhs).agg(F.min("right").alias("right"), (F.min("right") != F.max("right")).alias("broken"))
+
 
+def group_table(fd: FD) -> str:
+    return "groups_" + "_".join(fd.lhs)
 
-def write_initial(df: DataFrame, key: Sequence[str], fds: Sequence[FD], base: str, drop: Sequence[str] = ()) -> RelationStore:
-    """Normalize ``df`` from scratch and write it as version 0 under ``base``."""
-    rows = prepare_rows(df, drop=drop)
-    lists = list_columns(rows)
-    store = RelationStore(df.sparkSession, base, tuple(key), tuple(fds), tuple(drop), 0, lists)
-    flagged = stage(flag_quarantine(rows, retire_columns(fds, lists)))
-    return _write_version(store, flagged.filter(~F.col("__bad")).drop("__bad"), flagged.filter(F.col("__bad")).drop("__bad"))
+
+def in_broken_groups(rows: DataFrame, fds: Sequence[FD], broken: Sequence[DataFrame]) -> DataFrame:
+    """``rows`` with ``__bad``: whether a row's left side of any dependency is among the broken ones."""
+    for i, (fd, groups) in enumerate(zip(fds, broken, strict=True)):
+        rows = null_safe_join(rows, groups.select(*fd.lhs, F.lit(True).alias(f"__v{i}")), fd.lhs, "left")
+    return rows.withColumn("__bad", F.coalesce(*(F.col(f"__v{i}") for i in range(len(fds))), F.lit(False))).drop(*(f"__v{i}" for i in range(len(fds))))
+
+
+def write_initial(df: DataFrame, key: Sequence[str], fds: Sequence[FD], base: str, drop: Sequence[str] = (), buckets: int = 16) -> RelationStore:
+    """Normalize ``df`` from scratch into a store at ``base``, replacing what an earlier one there says."""
+    rows = stage(prepare_rows(df, drop=drop))
+    return _write_all(BucketStore.open(df.sparkSession, base, buckets), rows, tuple(key), tuple(fds), tuple(drop), list_columns(rows))
+
+
+def _write_all(tables: BucketStore, rows: DataFrame, key: tuple[str, ...], fds: tuple[FD, ...], drop: tuple[str, ...], lists: list[str]) -> RelationStore:
+    checked = retire_columns(fds, lists)
+    groups = side_by_side(lambda fd: stage(groups_of(rows, fd)), checked)
+    flagged = stage(in_broken_groups(rows, checked, [g.where("broken") for g in groups]))
+    kept = flagged.where("NOT __bad").drop("__bad")
+    children, relations, _ = project_relations(kept, key, fds, lists)
+    store = RelationStore(tables, key, fds, drop, lists, {r.name: r.columns for r in (*children, *relations)})
+    changes = [Change("kept", kept, key[:1]), Change("quarantine", flagged.where("__bad").drop("__bad"), key[:1])]
+    changes += [Change(group_table(fd), g, fd.lhs) for fd, g in zip(checked, groups, strict=True)]
+    changes += [Change(name, relation_rows(kept, columns, lists).groupBy(*columns).agg(F.count("*").alias(FROM_ROWS)), columns[:1])
+                for name, columns in store.relations.items()]
+    tables.apply(changes)
+    return store
 
 
 def merge_batch(store: RelationStore, batch: DataFrame) -> RelationStore:
-    """Merge ``batch`` into the store and write the next version.
+    """Merge the rows of ``batch`` into the store's tables.
 
-    Only left-side values present in the batch are rechecked. If the batch
-    turns another column into a list column, the FDs to check change, and
-    the merge falls back to checking every group.
+    If the batch turns another column into a list column, other dependencies
+    apply, and the store is written anew from all its rows.
     """
-    spark = store.spark
-    new_rows = prepare_rows(batch, drop=store.drop)
-    kept, quarantine = store.kept(), store.quarantine()
-    lists = sorted(set(store.lists) | set(list_columns(new_rows)), key=list(new_rows.columns).index)
-    full_check = set(lists) != set(store.lists)
+    tables, order = store.tables, store.key[:1]
+    rows = stage(prepare_rows(batch, drop=store.drop))
+    columns, at = rows.columns, tables.touched(rows, order)
+    mark = row_fingerprint(columns).alias("__mark")
+    seen = tables.read("kept", at).unionByName(tables.read("quarantine", at)).select(mark)
+    new = stage(rows.select("*", mark).join(seen, "__mark", "left_anti").select(*columns))
+    if new.isEmpty():
+        return store
+    lists = [c for c in columns if c in store.lists or c in list_columns(new)]
+    if lists != store.lists:
+        everything = stage(union_all([tables.read("kept"), tables.read("quarantine"), new]))
+        return _write_all(tables, everything, store.key, store.fds, store.drop, lists)
+
+    def group_states(fd: FD) -> tuple[DataFrame, list[int], bool]:
+        touched = tables.touched(new, fd.lhs)
+        states = tables.read(group_table(fd), touched).withColumn("old", F.lit(True)).unionByName(groups_of(new, fd).withColumn("old", F.lit(False)))
+        state = stage(states.groupBy(*fd.lhs).agg(
+            F.min("right").alias("right"), ((F.min("right") != F.max("right")) | F.max("broken")).alias("broken"),
+            F.coalesce(F.max(F.when(F.col("old"), F.col("broken"))), F.lit(True)).alias("was_broken")))
+        return state, touched, not state.where("broken AND NOT was_broken").isEmpty()
+
     fds = retire_columns(store.fds, lists)
-    everything = kept.unionByName(quarantine).unionByName(new_rows).distinct()
-    bad_sets = []
-    for fd in fds:
-        scope = everything
-        if not full_check:
-            touched = new_rows.select(*fd.lhs).distinct()
-            scope = null_safe_join(everything, touched, list(fd.lhs), "left_semi")
-        bad = fd_groups(scope, fd.lhs, fd.rhs).filter(F.col("variants") > 1).select(*fd.lhs)
-        bad_sets.append((fd, bad))
-    candidates = kept.unionByName(new_rows).distinct() if not full_check else everything
-    flagged = candidates.withColumn("__bad", F.lit(False))
-    for i, (fd, bad) in enumerate(bad_sets):
-        flagged = null_safe_join(flagged, bad.withColumn(f"__v{i}", F.lit(True)), list(fd.lhs), "left")
-        flagged = flagged.withColumn("__bad", F.col("__bad") | F.coalesce(F.col(f"__v{i}"), F.lit(False))).drop(f"__v{i}")
-    cols = list(kept.columns)
-    new_kept = flagged.filter(~F.col("__bad")).select(*cols)
-    moved = flagged.filter(F.col("__bad")).select(*cols)
-    new_quarantine = moved if full_check else quarantine.unionByName(moved).distinct()
-    nxt = RelationStore(spark, store.base, store.key, store.fds, store.drop, store.version + 1, lists)
-    return _write_version(nxt, new_kept, new_quarantine)
+    found = side_by_side(group_states, fds)
+    changes = [Change(group_table(fd), state.drop("was_broken"), fd.lhs, touched) for fd, (state, touched, _) in zip(fds, found, strict=True)]
+    broken = [state.where("broken") for state, *_ in found]
+    hit = [(fd, state.where("broken AND NOT was_broken")) for fd, (state, _, newly) in zip(fds, found, strict=True) if newly]
+    judged = in_broken_groups(new, fds, broken)
+    moved = in_broken_groups(tables.read("kept"), [fd for fd, _ in hit], [g for _, g in hit]).where("__bad") if hit else judged.limit(0)
+    delta = stage(judged.withColumn("by", F.lit(1)).unionByName(moved.withColumn("by", F.lit(-1))))
+
+    added, gone = delta.where("by = 1 AND NOT __bad"), delta.where("by = -1")
+    kept_delta = stage(added.unionByName(gone).drop("__bad"))
+    at = tables.touched(kept_delta, order)
+    kept = tables.read("kept", at).select("*", mark).join(gone.select(mark), "__mark", "left_anti").drop("__mark")
+    changes.append(Change("kept", kept.unionByName(added.select(*columns)), order, at))
+    set_aside = delta.where("__bad").select(*columns)
+    at = tables.touched(set_aside, order)
+    changes.append(Change("quarantine", tables.read("quarantine", at).unionByName(set_aside), order, at))
+
+    def changed_relation(item: tuple[str, tuple[str, ...]]) -> Change:
+        name, own = item
+        sums = relation_rows(kept_delta, [*own, "by"], lists).groupBy(*own).agg(F.sum("by").alias(FROM_ROWS)).where(f"{FROM_ROWS} != 0")
+        touched = tables.touched(sums, own[:1])
+        whole = tables.read(name, touched).unionByName(sums).groupBy(*own).agg(F.sum(FROM_ROWS).alias(FROM_ROWS)).where(f"{FROM_ROWS} > 0")
+        return Change(name, whole, own[:1], touched)
+
+    changes += side_by_side(changed_relation, store.relations.items())
+    tables.apply([c for c in changes if c.buckets])
+    return store

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,3 +49,9 @@ def stage(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(df.sparkSession)}/relnorm/stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def side_by_side(work: Callable, items: Iterable, jobs: int = 6) -> list:
+    """``work`` on each item, several at once: for independent Spark jobs that are too small to fill a cluster each."""
+    with ThreadPoolExecutor(jobs) as pool:
+        return list(pool.map(work, items))
