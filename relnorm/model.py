@@ -147,6 +147,30 @@ def minimal_cover(fds: Sequence[FD]) -> list[FD]:
     return merge_fds(needed)
 
 
+def implied_declarations(fds: Sequence[FD]) -> list[tuple[FD, str, list[FD]]]:
+    """Each declared dependency on one column that the others imply, with those that it follows from.
+
+    What the minimal cover keeps is needed; for the rest, the columns that its
+    left side derives are followed back to the dependencies that gave them.
+    """
+    cover, out = minimal_cover(fds), []
+    kept = {(frozenset(fd.lhs), c) for fd in cover for c in fd.rhs}
+    for fd, column in ((fd, c) for fd in fds for c in fd.rhs if (frozenset(fd.lhs), c) not in kept):
+        known, given = set(fd.lhs), {}
+        while column not in known:
+            by = next(d for d in cover if set(d.lhs) <= known and not set(d.rhs) <= known)
+            given |= {c: by for c in by.rhs if c not in known}
+            known |= set(by.rhs)
+        used, wanted = [], [column]
+        while wanted:
+            by = given.get(wanted.pop())
+            if by and by not in used:
+                used.append(by)
+                wanted += by.lhs
+        out.append((fd, column, [d for d in cover if d in used]))
+    return out
+
+
 def projected_cover(fds: Sequence[FD], columns: Iterable[str]) -> list[FD]:
     """Dependencies within ``columns`` from which all others there follow, also those that hold through columns left out.
 

@@ -8,12 +8,14 @@ facts. Five columns hold packed lists such as ``{Oat, Soy}``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relnorm.functions.cells import UNICODE_WHITESPACE, clean_cell, split_cell, trim_unicode
-from relnorm.model import FD, MVD, NormalForm
+from relnorm.model import FD, JD, MVD, NormalForm, Relation, relation_name
 from relnorm.operators import approx
 from relnorm.operators.audit import audit_2nf, audit_3nf, audit_4nf
 from relnorm.operators.checks import (
@@ -26,12 +28,12 @@ from relnorm.operators.checks import (
     profile_null_tokens,
     union_all,
 )
-from relnorm.operators.decompose import child_relation, determinant_of, to_1nf, to_2nf
-from relnorm.operators.relational import compare_relations, project_distinct
+from relnorm.operators.decompose import determinant_of, elements_lost_to_null_determinant, to_1nf, to_2nf
+from relnorm.operators.relational import project_distinct
 from relnorm.plans.pipeline import lossless_report, normalize, normalize_and_write, prepare_rows, rejoin
 from relnorm.session import job_dir
 from relnorm.sources.exports import ORDER_LINE_COLUMNS
-from relnorm.sources.sinks import publish_relations, relation_rows_text, relation_summary
+from relnorm.sources.sinks import publish_relations, relation_rows_text, relation_summary, write_relations
 from relnorm.sources.tables import read_table
 
 TABLE = "cafe_orders"
@@ -46,6 +48,7 @@ FDS = (
     FD(["order_id", "food_id"], ["food_qty"]),
 )
 MVD_ORDER_DRINKS = MVD(["order_id"], ["drink_id"])
+JD_KEY_PAIRS = JD([("order_id", "drink_id"), ("order_id", "food_id"), ("drink_id", "food_id")])
 PACKED = ("promo_codes", "drink_ingredients", "drink_allergens", "food_ingredients", "food_allergens")
 EXPORT_TIME = "exported_at"
 # Orders exported from this instant on form the incremental batch.
@@ -229,37 +232,35 @@ def check_orders_against_menu(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- decompositions
 
+def _written_1nf(spark: SparkSession, data_dir: str) -> dict[str, Relation]:
+    """Write the base table, each child table, and how many elements a null determinant loses (``lost_elements``)."""
+    df, folder = orders(spark, data_dir), job_dir(spark, "orders_1nf", data_dir)
+    split = to_1nf(df, KEY, FDS)
+    lost = [elements_lost_to_null_determinant(df, c, determinant_of(c, FDS, KEY, df.columns)) for c in PACKED]
+    union_all(lost).write.mode("overwrite").parquet(f"{folder}/lost_elements")
+    return write_relations(split, f"{folder}/relations")
+
+
 def orders_to_1nf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base table without list columns plus one child per list column, as row text."""
-    df = orders(spark, data_dir)
-    d = to_1nf(df, KEY, FDS)
-    return relation_rows_text(d)
+    """Base table without list columns plus one child per list column, written, as row text."""
+    return relation_rows_text(_written_1nf(spark, data_dir).values())
 
 
-def verify_orders_1nf_children(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per list column: determinants whose child elements differ from their cells' elements.
+def compare_child(df: DataFrame, column: str, determinant: Sequence[str], child: DataFrame) -> DataFrame:
+    """One row: how many determinants have elements in the cells or the child table, differ between them, or have none."""
+    cells = df.select(*determinant, F.explode_outer(split_cell(column)).alias("element"), F.lit(True).alias("stored"))
+    both = cells.unionByName(child.select(*determinant, F.col(column).alias("element"), F.lit(False).alias("stored")))
+    pairs = both.groupBy(*determinant, "element").agg((F.min("stored") == F.max("stored")).alias("one_side"))
+    filled = F.col("element").isNotNull()
+    each = pairs.groupBy(*determinant).agg(F.bool_or(filled).alias("filled"), F.bool_or(filled & F.col("one_side")).alias("differs"))
+    return each.agg(F.count_if("filled").alias("determinants"), F.count_if("differs").alias("mismatched"), F.count_if(~F.col("filled")).alias("lost_empty")).select(
+        F.lit(column).alias("column"), "*")
 
-    The original side explodes every non-null cell of the raw table; the
-    child side is the 1NF child relation. Both are compared as sets of
-    (determinant, element) pairs, one shuffle per column.
-    """
-    df = orders(spark, data_dir)
-    order = list(df.columns)
-    out = []
-    for c in PACKED:
-        det = list(determinant_of(c, FDS, KEY, order))
-        child = child_relation(df, c, det)
-        original = df.filter(F.col(c).isNotNull()).select(*det, F.explode(split_cell(c)).alias(c))
-        diff = compare_relations(original.distinct(), child.select(*det, c))
-        mismatched = diff.select(*det).distinct().agg(F.count(F.lit(1)).cast("bigint").alias("v"))
-        with_elements = original.select(*det).unionByName(child.select(*det)).distinct().agg(F.count(F.lit(1)).cast("bigint").alias("v"))
-        all_dets = df.select(*det).distinct()
-        lost = all_dets.join(child.select(*det).distinct(), det, "left_anti").agg(F.count(F.lit(1)).cast("bigint").alias("v"))
-        from relnorm.operators.checks import combine_scalars
-
-        both = combine_scalars(determinants=with_elements, mismatched=mismatched, lost_empty=lost)
-        out.append(both.select(F.lit(c).alias("column"), *[F.col(k).cast("bigint").alias(k) for k in ("determinants", "mismatched", "lost_empty")]))
-    return union_all(out)
+
+def verify_orders_1nf_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per list column: determinants whose elements in the written child table differ from those of their cells."""
+    df, written = orders(spark, data_dir), _written_1nf(spark, data_dir)
+    return union_all([compare_child(df, c, determinant_of(c, FDS, KEY, df.columns), written[relation_name([c])].df) for c in PACKED])
 
 
 def find_jds_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,15 +308,14 @@ def normalize_orders_to_3nf(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_orders_to_5nf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines carried through BCNF, 4NF (order_id ->> drink_id if it holds) and 5NF, written."""
     n, summary = normalize_and_write(kept_rows(spark, data_dir), KEY, FDS, job_dir(spark, "orders_5nf", data_dir),
-                                     target=NormalForm.FIFTH, mvds=[MVD_ORDER_DRINKS])
+                                     target=NormalForm.FIFTH, mvds=[MVD_ORDER_DRINKS], jds=[JD_KEY_PAIRS])
     return summary
 
 
 def publish_order_relations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each 3NF order relation, check its key and create it as a table."""
-    base = job_dir(spark, "orders_publish", data_dir)
-    n, _ = normalize_and_write(kept_rows(spark, data_dir), KEY, FDS, base, verify=False)
-    profile, _ = publish_relations(spark, n.all_relations, f"{base}/tables")
+    """Profile each 3NF order relation, check its key, and create it as a table of the database ``relnorm_orders``."""
+    relations = _normalized(spark, data_dir).all_relations
+    profile, _ = publish_relations(spark, relations, job_dir(spark, "orders_publish", data_dir), "relnorm_orders")
     return profile
 
 

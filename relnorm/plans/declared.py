@@ -129,13 +129,13 @@ def highest_normal_form_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_all_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared table brought to 3NF with the declarations that hold, and written.
 
-    FDs that fail on the rows are left out rather than forcing a quarantine;
-    a table without a declared key is keyed by all its columns.
+    Declarations that fail on the rows are left out rather than forcing a
+    quarantine; a table without a key that holds is keyed by all its columns.
     """
     decls = read_declarations(spark, data_dir)
     tables = {t: read_table(spark, data_dir, t) for t in dict.fromkeys(d.table for d in decls)}
     checked = {r["spec_id"]: r["status"] for r in validate_declared_dependencies(spark, data_dir).select("spec_id", "status").collect()}
-    holding = [d for d in decls if checked.get(d.spec_id) == "holds" or d.kind == "KEY" and checked.get(d.spec_id) != "unknown_column"]
+    holding = [d for d in decls if checked.get(d.spec_id) == "holds"]
     by_table = declarations_by_table(holding, {t: df.columns for t, df in tables.items()})
     frames = []
     for t, spec in by_table.items():

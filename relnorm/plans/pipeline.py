@@ -27,6 +27,7 @@ from relnorm.operators.decompose import (
     to_5nf,
     to_bcnf,
 )
+from relnorm.operators.checks import fd_summaries
 from relnorm.operators.relational import check_lossless, natural_join
 from relnorm.sources.sinks import relation_summary, write_relations
 from relnorm.session import materialize, stage
@@ -130,8 +131,9 @@ def normalize_and_write(rows: DataFrame, key: Sequence[str], fds: Sequence[FD],
     """Run ``normalize`` with staged rows and write every relation and the quarantine.
 
     Layout under ``out_dir``: ``staging/rows`` (the prepared rows),
-    ``quarantine``, ``relations/<name>``. Every write replaces an earlier
-    run's output. Returns the result re-pointed at the written tables and
+    ``quarantine``, ``relations/<name>``, ``dependencies`` (each declared one
+    with its violating groups) and ``lost_fds`` (those that no relation can
+    enforce). Every write replaces an earlier run's output. Returns the result re-pointed at the written tables and
     a summary with one row per relation (relation, key_columns, columns,
     row_count). With ``verify`` the non-list relations are rejoined and a
     lossy split raises.
@@ -143,9 +145,9 @@ def normalize_and_write(rows: DataFrame, key: Sequence[str], fds: Sequence[FD],
     written = write_relations(n.all_relations, f"{out_dir}/relations")
     n.children = [written[r.name] for r in n.children]
     n.relations = [written[r.name] for r in n.relations]
-    if n.lost_fds:
-        spark = rows.sparkSession
-        spark.createDataFrame([(fd.label(),) for fd in n.lost_fds], "fd string").write.mode("overwrite").parquet(f"{out_dir}/lost_fds")
+    rows.sparkSession.createDataFrame([(fd.label(),) for fd in n.lost_fds], "fd string").write.mode("overwrite").parquet(f"{out_dir}/lost_fds")
+    if fds:
+        fd_summaries(staged, fds).write.mode("overwrite").parquet(f"{out_dir}/dependencies")
     if verify and n.relations:
         kept_flat = n.kept.drop(*n.lists)
         covered = [c for c in kept_flat.columns if any(c in r.columns for r in n.relations)]

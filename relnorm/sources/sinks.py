@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from relnorm.model import Relation
 from relnorm.operators.checks import union_all
+from relnorm.session import materialize
 
 
 def _str_array(values: Sequence[str]) -> Column:
@@ -110,28 +111,27 @@ def relation_profile(rel: Relation) -> DataFrame:
     )
 
 
-def publish_relations(spark: SparkSession, relations: Iterable[Relation], location: str,
-                      database: str | None = None) -> tuple[DataFrame, dict[str, str]]:
-    """Profile each relation, check its key on the rows, then create it as a table.
+def publish_relations(spark: SparkSession, relations: Iterable[Relation], location: str, database: str) -> tuple[DataFrame, DataFrame]:
+    """Profile each relation, check its key on the rows, then create it as a table of ``database``.
 
     A relation whose key fails the check is not created. Each created table
     is external at ``location/<name>``, carries its key and definition as
-    table properties, and replaces an earlier table of the same name.
-    Returns the profile and the definitions.
+    table properties, and replaces an earlier table of the same name, so give
+    a database that holds nothing else. Returns the profile and the
+    definitions (relation, created, definition), which are also written to
+    ``profile`` and ``definitions`` at the location.
     """
-    relations = list(relations)
-    profile = union_all([relation_profile(r) for r in relations])
-    checked = {r["relation"]: r["key_ok"] for r in profile.select("relation", "key_ok").distinct().collect()}
-    ddl: dict[str, str] = {}
-    for r in relations:
-        ddl[r.name] = table_definition(r)
-        if not checked.get(r.name, False):
-            continue
-        name = f"{quote_name(database)}.{quote_name(r.name)}" if database else quote_name(r.name)
-        (r.df.write.mode("overwrite").option("path", f"{location.rstrip('/')}/{r.name}").saveAsTable(name))
-        props = {"relnorm.primary_key": ",".join(r.key), "relnorm.definition": ddl[r.name]}
+    relations, location = list(relations), location.rstrip("/")
+    profile = materialize(union_all([relation_profile(r) for r in relations]), f"{location}/profile")
+    right = {r["relation"] for r in profile.where("key_ok").select("relation").distinct().collect()}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}")
+    for r in (r for r in relations if r.name in right):
+        name = f"{quote_name(database)}.{quote_name(r.name)}"
+        r.df.write.mode("overwrite").option("path", f"{location}/{r.name}").saveAsTable(name)
+        props = {"relnorm.primary_key": ",".join(r.key), "relnorm.definition": table_definition(r)}
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({', '.join(_prop(k, v) for k, v in props.items())})")
-    return profile, ddl
+    definitions = spark.createDataFrame([(r.name, r.name in right, table_definition(r)) for r in relations], "relation string, created boolean, definition string")
+    return profile, materialize(definitions.coalesce(1), f"{location}/definitions")
 
 
 def _prop(k: str, v: str) -> str:

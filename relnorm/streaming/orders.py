@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from relnorm.functions.cells import split_cell
 from relnorm.operators.checks import union_all
 from relnorm.plans import cafe
-from relnorm.session import job_dir
+from relnorm.session import job_dir, stage
+from relnorm.sources.buckets import BucketStore, Change
 from relnorm.sources.tables import read_table, stream_path
 
 # Child tables of the order lines: relation name, list column, determinant.
@@ -38,39 +39,36 @@ def read_order_stream(spark: SparkSession, source: str, schema, max_files: int |
 
 
 def run_header_violations(stream: DataFrame, out_dir: str) -> None:
-    """Keep, per order and header tuple, its line count and latest export time.
+    """Keep, per order and header tuple, its line count and latest export time, and the running result as a table.
 
     A streaming aggregate holds the counts in the state store with no
-    watermark, so rows however late still count. Each micro-batch writes
-    its updated groups to ``updates/batch_id=<n>``, replacing any earlier
-    attempt of the same batch.
+    watermark, so rows however late still count. Each micro-batch replaces its
+    groups in the table ``headers`` and their orders in ``violations``, in
+    the buckets it touches. Counts are cumulative, so a repeated batch changes nothing.
     """
-    agg = stream.groupBy("order_id", *cafe.HEADER).agg(
+    headers = stream.groupBy("order_id", *cafe.HEADER).agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"), F.max(cafe.EXPORT_TIME).alias("last_export")
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
-
-    q = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
+        store, group = BucketStore.open(batch.sparkSession, f"{out_dir}/current"), ["order_id", *cafe.HEADER]
+        new = stage(batch)
+        touched = store.touched(new, ["order_id"])
+        known = store.read("headers", touched).unionByName(new) if store.folders else new
+        current = stage(known.groupBy(*group).agg(F.max(F.struct("lines", "last_export")).alias("v")).select(*group, "v.*"))
+        per_order = current.groupBy("order_id").agg(
+            F.count(F.lit(1)).cast("bigint").alias("variants"), F.sum("lines").cast("bigint").alias("lines"), F.max("last_export").alias("last_export"))
+        buckets = touched if store.folders else None
+        store.apply([Change("headers", current, ["order_id"], buckets), Change("violations", per_order.where("variants > 1"), ["order_id"], buckets)])
+
+    q = (headers.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def header_violations(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The running result: orders with more than one header tuple so far.
-
-    Each group's latest update carries its cumulative counts.
-    """
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    latest = updates.groupBy("order_id", *cafe.HEADER).agg(
-        F.max_by(F.struct("lines", "last_export"), "batch_id").alias("v")
-    )
-    per_order = latest.groupBy("order_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("variants"), F.sum("v.lines").cast("bigint").alias("lines"),
-        F.max("v.last_export").alias("last_export"),
-    )
-    return per_order.filter(F.col("variants") > 1)
+    """The running result: orders with more than one header tuple so far."""
+    return BucketStore.open(spark, f"{out_dir}/current").read("violations")
 
 
 def stream_order_header_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,13 @@ def test_roundtrip_keeps_padding_and_nulls(spark, scratch):
 def test_publish_skips_relation_with_broken_key(spark, scratch):
     good = Relation("good_rel", spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string"), ("k",))
     bad = Relation("bad_rel", spark.createDataFrame([(1, "a"), (1, "b")], "k bigint, v string"), ("k",))
-    profile, ddl = publish_relations(spark, [good, bad], scratch)
+    profile, definitions = publish_relations(spark, [good, bad], scratch, "relnorm_test")
     ok = {r["relation"]: r["key_ok"] for r in profile.collect()}
     assert ok == {"good_rel": True, "bad_rel": False}
-    assert spark.catalog.tableExists("good_rel") and not spark.catalog.tableExists("bad_rel")
-    assert "PRIMARY KEY (`k`)" in ddl["good_rel"]
+    assert spark.catalog.tableExists("relnorm_test.good_rel") and not spark.catalog.tableExists("relnorm_test.bad_rel")
+    stored = {r["relation"]: r for r in spark.read.parquet(f"{scratch}/definitions").collect()}
+    assert [tuple(r) for r in definitions.collect()] == [tuple(r) for r in stored.values()]
+    assert "PRIMARY KEY (`k`)" in stored["good_rel"]["definition"] and not stored["bad_rel"]["created"]
     assert table_definition(good).startswith("CREATE TABLE `good_rel`")
     lengths = {r["column"]: r["max_length"] for r in profile.filter("relation = 'good_rel'").collect()}
     assert lengths == {"k": None, "v": 1}
