@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relnorm.model import FD, NormalForm
+from relnorm.functions.cells import clean_text_columns
+from relnorm.model import FD, NormalForm, implied_declarations
 from relnorm.operators.audit import audit_2nf, audit_3nf
 from relnorm.operators.checks import check_fd, check_key
 from relnorm.operators.decompose import to_2nf, to_bcnf
 from relnorm.operators.suggest import suggest_dependencies
-from relnorm.plans.pipeline import normalize, normalize_and_write, prepare_rows
+from relnorm.plans.pipeline import normalize, normalize_and_write, prepare_rows, rejoin_summary
 from relnorm.session import job_dir, stage
 from relnorm.sources.definitions import schema_script, write_script
 from relnorm.sources.sinks import relation_rows_text, relation_summary, roundtrip
@@ -139,6 +140,32 @@ def suggest_dependencies_enrolments(spark: SparkSession, data_dir: str) -> DataF
     return suggest_dependencies(stage(kept_rows(spark, data_dir)))
 
 
+REPORT_FDS = (
+    FD(["student_id"], ["first_name", "last_name"]),
+    FD(["course"], ["title", "dept", "credits"]),
+    FD(["professor"], ["professor_email"]),
+    FD(["course", "professor"], ["class_room", "title"]),
+    FD(["student_id", "course"], ["professor", "class_room", "professor_email", "last_name"]),
+)
+
+
+def registrar_report_to_3nf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registrar's report, enrolments with catalogue data, in 3NF: one row per relation, with rows lost and added by a rejoin.
+
+    Its declarations repeat and imply each other. Those that others imply give
+    no relation and no column; ``implied`` under the job's folder lists them
+    with what they follow from. The relations and the quarantine are written too.
+    """
+    folder = job_dir(spark, "registrar_report_3nf", data_dir)
+    catalogue = read_table(spark, data_dir, "course_catalog").select(F.col("course").alias("code"), "title", "dept", "credits")
+    rows = clean_text_columns(enrolments(spark, data_dir).drop("course_start", "course_end"), tokens=())
+    report = rows.join(catalogue, F.col("course") == F.col("code"), "left").drop("code").distinct()
+    n, _ = normalize_and_write(report, KEY, REPORT_FDS, folder, lists=[], verify=False)
+    implied = [(fd.label(), column, [d.label() for d in by]) for fd, column, by in implied_declarations(REPORT_FDS)]
+    spark.createDataFrame(implied, "declared string, implied_column string, follows_from array<string>").coalesce(1).write.mode("overwrite").parquet(f"{folder}/implied")
+    return rejoin_summary(n.kept, n.relations)
+
+
 def roundtrip_written_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 3NF enrolment relations, read them back and compare them as sets."""
     n = _normalized(spark, data_dir)

@@ -169,3 +169,10 @@ def lossless_report(original: DataFrame, relations: Sequence[Relation]) -> DataF
     cols = list(original.columns)
     counts = lossless_counts(original, natural_join(relations).select(*cols))
     return counts.select(F.lit(len(relations)).cast("int").alias("relations"), "*")
+
+
+def rejoin_summary(original: DataFrame, relations: Sequence[Relation]) -> DataFrame:
+    """``relation_summary`` with key columns first, and the rows lost (missing) and added (spurious) when all are joined back."""
+    counts = lossless_report(original, relations).first()
+    key_first = [Relation(r.name, r.df.select(*r.key, *(c for c in r.columns if c not in r.key)), r.key) for r in relations]
+    return relation_summary(key_first, {side: F.lit(counts[side]).cast("bigint") for side in ("missing", "spurious")})
