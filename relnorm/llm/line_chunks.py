@@ -3,8 +3,8 @@
 Every two neighbouring lines are looked up among all documents, so a repeated
 passage is found from its first line to its last, however short it is and
 wherever it stands. Blank lines are no neighbours: they belong to the line
-before them. Of each passage the first place stays, by document id and
-position, and all others are removed.
+before them. Of each repeated pair of lines the first place stays whole, by
+document id and position, and all others are removed.
 """
 
 from __future__ import annotations
@@ -51,8 +51,9 @@ def line_pairs(text: Column) -> Column:
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """The documents without the passages of two lines or more that occur at an earlier place; columns stay as they are.
 
-    A line goes if it and a neighbour stand together at an earlier place, and
-    blank lines after it go with it. So the first place of every line stays.
+    A line goes if it and a neighbour stand together at an earlier place, unless
+    it also belongs to the first place of another repeated pair, and blank lines
+    after it go with it. So the first place of every repeated pair stays whole.
     Equal hashes only name candidates; texts are compared before anything
     goes. Rows with the same ``doc_id`` and text count as one place, so they
     keep the same text; null texts stay null, and a document may become empty.
@@ -67,13 +68,14 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     found = stored(docs.select("doc_id", "text", row).join(stored(marked, "marked").hint("merge"), "row")
                    .select("doc_id", "row", F.inline(texts)).withColumn("code", F.xxhash64("pair")), "repeated")
     place = F.struct("doc_id", "row", "at")
-    firsts = found.groupBy("code", "pair").agg(F.min(place).alias("first"))
-    gone = (found.join(firsts, ["code", "pair"]).where(place != F.col("first"))
-            .groupBy("row").agg(F.collect_set("at").alias("gone")))
+    firsts = found.groupBy("code", "pair").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+    later = place != F.col("first")
+    gone = (found.join(firsts, ["code", "pair"]).groupBy("row")
+            .agg(F.collect_set(F.when(later, F.col("at"))).alias("gone"), F.collect_set(F.when(~later, F.col("at"))).alias("held")))
 
     def rest(parts: Column) -> Column:
-        both = F.concat("gone", F.transform("gone", lambda i: i + 1))
-        kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), both))
+        lines = lambda pairs: F.concat(pairs, F.transform(pairs, lambda i: i + 1))
+        kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.array_except(lines("gone"), lines("held"))))
         return F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
 
     own = docs.select(F.struct(*docs.columns).alias("_own"), row)

@@ -1,7 +1,8 @@
 """Pack tokenised documents into fixed windows by non-negative least squares.
 
-Every document is cut into full windows and one rest. The rests are counted by
-length class, a table of at most ``CLASSES`` numbers whatever the input's size.
+Every document is cut into full windows and one rest. Short rests of the same
+length are tied in bundles, and bundles are counted by length class, in tables
+no longer than a window whatever the input's size.
 From it the driver plans: it lists shallow combinations of classes that fill a
 window, solves for how often to use each by non-negative least squares, rounds
 down, and packs what is left greedily. The rests then find their places in
@@ -25,6 +26,7 @@ from relnorm.llm.tokens import WordTokenizer, default_tokenizer
 END_ID = 2
 WINDOW = 4096
 CLASSES = 128
+BUNDLES = 8
 PIECES = "row_id long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -130,34 +132,47 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = EN
     gives no rows; other columns are ignored.
     """
     unit = max(1, -(-window // CLASSES))
-    classes = -(-window // unit)
-    cut = cut_documents(docs, tokenizer, window, end_id, keep_ids)
-    pieces = stored(cut.withColumn("_class", F.ceil(F.col("length") / unit).cast("int")), "pieces")
-    histogram = np.zeros(classes, np.int64)
-    for row in pieces.groupBy("_class").count().collect():
-        histogram[row["_class"] - 1] = row["count"]
+    classes = window // unit
+    pieces = stored(cut_documents(docs, tokenizer, window, end_id, keep_ids), "pieces")
+    counts = np.zeros(window + 1, np.int64)
+    for row in pieces.groupBy("length").count().collect():
+        counts[row["length"]] = row["count"]
+    # Per length: pieces to a bundle, full bundles, and for full bundles and the last one their class and first number in it.
+    lengths = np.arange(window + 1)
+    members = np.maximum(1, window // BUNDLES // np.maximum(lengths, 1))
+    full, rest = np.divmod(counts, members)
+    kinds = [np.minimum(classes, -(-lengths * each // unit)) for each in (members, rest)]
+    histogram, firsts = np.zeros(classes, np.int64), [np.zeros(window + 1, np.int64) for _ in kinds]
+    for length in np.flatnonzero(counts):
+        for kind, first, bundles in zip(kinds, firsts, (full, rest > 0), strict=True):
+            first[length] = histogram[kind[length] - 1]
+            histogram[kind[length] - 1] += bundles[length]
     places: dict[int, list[tuple[int, int, int]]] = {}
     filled, sequences = np.zeros(classes + 1, np.int64), 0
-    for parts, times in plan_windows(histogram[:classes] if window % unit == 0 else histogram):
+    for parts, times in plan_windows(histogram):
         for c, each in parts.items():
             places.setdefault(c, []).append((int(filled[c]), each, sequences))
             filled[c] += each * times
         sequences += times
 
     @F.pandas_udf("long")
-    def sequence(kind: pd.Series, number: pd.Series) -> pd.Series:
+    def sequence(length: pd.Series, number: pd.Series) -> pd.Series:
+        length, number = length.to_numpy(), number.to_numpy() // members[length]
+        last = number == full[length]
+        kind = np.where(last, kinds[1][length], kinds[0][length])
+        number = np.where(last, firsts[1][length], firsts[0][length] + number)
         out = np.zeros(len(kind), np.int64)
-        for c in kind.unique():
-            of, (first, each, base) = (kind == c).to_numpy(), np.array(places[c]).T
-            n = number[of].to_numpy()
+        for c in np.unique(kind):
+            of, (first, each, base) = kind == c, np.array(places[c]).T
+            n = number[of]
             at = np.searchsorted(first, n, side="right") - 1
             out[of] = base[at] + (n - first[at]) // each[at]
         return pd.Series(out)
 
-    numbered = number_rows(pieces, ["_class"], ["row_id", "start"], "_number")
+    numbered = number_rows(pieces, ["length"], ["row_id", "start"], "_number")
     before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "row_id", "start").rowsBetween(Window.unboundedPreceding, -1)
-    return (numbered.withColumn("sequence_id", sequence("_class", "_number"))
-            .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).drop("_class", "_number"))
+    return (numbered.withColumn("sequence_id", sequence("length", "_number"))
+            .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).drop("_number"))
 
 
 def sequences(packed: DataFrame) -> DataFrame:

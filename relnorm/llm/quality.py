@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from relnorm.llm.support import let, read_table
 
-# Frequent function words of English, German, French and Spanish.
+# Languages whose frequent function words are listed: English, German, French and Spanish.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the and of to in is that for with it as der die das und ist nicht ein eine zu den von mit "
     "le la les et de des un une est que dans pour el los las y en por con del se"
@@ -41,6 +42,13 @@ def covered_words(windows: str) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(let(F.sort_array(placed), starts), words))
 
 
+def uses_listed_words(docs: DataFrame) -> Column:
+    """Whether the stop words are those of the text's language: by its ``lang`` if it has one, else if most letters are A to Z."""
+    latin = 2 * F.length(F.regexp_replace("text", "[^A-Za-z]+", "")) >= F.length(F.regexp_replace("text", "[^\\p{L}]+", ""))
+    known = F.substring_index(F.lower(F.col("lang").cast("string")), "-", 1).isin(*STOP_WORD_LANGUAGES) if "lang" in docs.columns else F.lit(None)
+    return F.coalesce(known, latin, F.lit(True))
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Add the counts that the rules judge; a null text counts as empty.
 
@@ -52,10 +60,10 @@ def measure(docs: DataFrame) -> DataFrame:
     words = F.array_remove(F.transform(F.split(spaced, " "), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
     windows = F.transform("_words", lambda h, i: h.bitwiseXOR(F.shiftleft(F.get("_words", i + 1), 1))
                           .bitwiseXOR(F.shiftleft(F.get("_words", i + 2), 2)))
-    stops = [F.xxhash64(F.lit(w)) for word in STOP_WORDS for w in (word, word.capitalize())]
+    stops = [F.xxhash64(F.lit(w)) for word in STOP_WORDS for w in (word, word.capitalize(), word.upper())]
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\n\v\f\r")) != "")
     return (docs.withColumns({
-        "_words": words, "_lines": lines,
+        "_words": words, "_lines": lines, "listed_language": uses_listed_words(docs),
         "word_chars": F.length(F.replace(spaced, F.lit(" "), F.lit(""))).cast("long"),
         "n_symbols": F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long")})
         .withColumn("_windows", F.slice(windows, 1, F.greatest(F.size("_words") - 2, F.lit(0))))
@@ -75,7 +83,7 @@ def verdict(rules: list[tuple[str, float | None, float | None]]) -> Column:
         "n_words": F.col("n_words"),
         "mean_word_chars": per("word_chars", "n_words"),
         "symbol_ratio": per("n_symbols", "word_chars"),
-        "stop_word_ratio": per("n_stop_words", "n_words"),
+        "stop_word_ratio": F.when(F.col("listed_language"), per("n_stop_words", "n_words")).otherwise(1.0),
         "dup_line_ratio": per("n_dup_lines", "n_lines"),
         "repeat_word_ratio": per("n_repeat_words", "n_words"),
     }
@@ -90,13 +98,13 @@ def keep_good(docs: DataFrame, rules: list[tuple[str, float | None, float | None
     Spark would move a plain filter below the projection and there split the
     text again for every word. It does not move one on an exploded value.
     """
-    own = docs.select(F.struct(*docs.columns).alias("_own"), "text")
+    own = docs.select(F.struct(*docs.columns).alias("_own"), "text", *(["lang"] if "lang" in docs.columns else []))
     return measure(own).select("_own", F.explode(F.array(verdict(rules))).alias("good")).where("good").select("_own.*")
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and say whether the rules keep it."""
-    measured = measure(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    measured = measure(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measured.withColumn("base_failed", failed).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from relnorm.llm.components import connected_components
 from relnorm.llm import line_chunks, mixing, near_duplicates, personal_data, quality, repeats
@@ -66,6 +67,15 @@ def test_quality_rules_apply_each_bound(spark):
     assert [r["doc_id"] for r in quality.keep_good(docs).collect()] == [0]
 
 
+def test_stop_words_judge_only_their_own_languages(spark):
+    """Made-up words in other scripts and in capitals."""
+    russian = " ".join(f"слово{chr(1072 + i % 30)}{chr(1072 + i // 30)}" for i in range(200))
+    polish = table(spark, [prose(2, 60)] * 2).withColumn("lang", F.expr("if(doc_id = 0, 'pl', 'en-GB')"))
+    docs = table(spark, [russian, ("the and of " + prose(4, 60)).upper(), prose(3, 60)])
+    assert [r["doc_id"] for r in quality.keep_good(docs).orderBy("doc_id").collect()] == [0, 1]
+    assert [r["doc_id"] for r in quality.keep_good(polish).collect()] == [0]
+
+
 def test_very_long_documents_are_kept(spark):
     words = np.random.default_rng(5).integers(0, 5000, 120_000)
     assert quality.keep_good(table(spark, [" ".join("the" if i % 9 == 0 else f"w{x}" for i, x in enumerate(words))])).count() == 1
@@ -81,8 +91,8 @@ def test_repeated_passages_move_with_their_lines(spark):
 
 
 def without_repeats(rows):
-    """Each text without the lines that stand next to the same neighbour at an earlier place."""
-    seen, out = set(), {}
+    """Each text without the lines that stand next to the same neighbour at an earlier place, but for first places of other repeated pairs."""
+    found, places = {}, {}
     for doc, text in sorted(rows):
         chunks = []
         for line in text.split("\n"):
@@ -90,14 +100,21 @@ def without_repeats(rows):
                 chunks.append([line])
             else:
                 chunks[-1].append(line)
-        gone = set()
+        found[doc] = chunks
         for i, (a, b) in enumerate(zip(chunks, chunks[1:])):
             if WORD.search(a[0]):
-                pair = (*a, b[0])
-                gone |= {i, i + 1} if pair in seen else set()
-                seen.add(pair)
-        out[doc] = "\n".join("\n".join(c) for i, c in enumerate(chunks) if i not in gone)
-    return out
+                places.setdefault((*a, b[0]), []).append((doc, i))
+    held, gone = set(), set()
+    for first, *rest in places.values():
+        held |= {first, (first[0], first[1] + 1)} if rest else set()
+        gone |= {(doc, i + k) for doc, i in rest for k in (0, 1)}
+    return {doc: "\n".join("\n".join(c) for i, c in enumerate(chunks) if (doc, i) not in gone - held) for doc, chunks in found.items()}
+
+
+def test_overlapping_passages_each_stay_whole_in_one_place(spark):
+    a, b, c, x, y = (prose(900 + i, 9) for i in range(5))
+    kept = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(table(spark, ["\n".join(t) for t in ([a, b], [x, a, b, c], [b, c, y])])).collect()}
+    assert kept == {0: f"{a}\n{b}", 1: f"{x}\n{b}\n{c}", 2: y}
 
 
 @pytest.mark.parametrize("length", [2, 3, 5])

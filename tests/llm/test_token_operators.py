@@ -67,6 +67,13 @@ def test_packing_places_every_token_once(docs, expected):
     assert packing.pack(docs.limit(0), default_tokenizer()).count() == 0
 
 
+@pytest.mark.parametrize("window", [4096, 1001, 64])
+def test_short_documents_and_odd_windows_are_packed_tightly(spark, window):
+    docs = spark.range(2560).selectExpr("id AS doc_id", "if(id % 50 = 0, repeat('same ', 1200), 'same') AS text")
+    sizes = [r[1] for r in packing.pack(docs, default_tokenizer(), window=window).groupBy("sequence_id").agg(F.sum("length")).collect()]
+    assert max(sizes) <= window and len(sizes) <= 1.07 * sum(sizes) / window + 2
+
+
 def test_plans_use_up_the_histogram():
     random = np.random.default_rng(3)
     for _ in range(5):
