@@ -22,8 +22,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without multi-line passages that occur earlier, and with their new length."""
-    return line_chunks.remove_repeated_chunks(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without multi-line passages that occur earlier, and with their new length; those left without words go."""
+    return line_chunks.remove_repeated_chunks(docs).where(line_chunks.has_word(F.replace("text", F.lit("\n")))).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
