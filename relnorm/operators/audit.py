@@ -154,7 +154,10 @@ def jd_check(df: DataFrame, components: Sequence[Sequence[str]]) -> DataFrame:
     )
 
 
-def jd_candidates(columns: Sequence[str], max_columns: int = 6) -> list[list[tuple[str, ...]]]:
+MOST_SEARCHED = 6
+
+
+def jd_candidates(columns: Sequence[str], max_columns: int = MOST_SEARCHED) -> list[list[tuple[str, ...]]]:
     """Two-way splits with a shared part, then three-way covers of pairs of three parts.
 
     For three columns these are the three pair splits and the all-pairs
@@ -216,7 +219,7 @@ def level_checks(df: DataFrame, key: Sequence[str], fds: Sequence[FD] = (), mvds
     1NF: no list column. 2NF/3NF/BCNF: no FD that holds breaks the form.
     4NF: no MVD that holds has a non-superkey left side. 5NF: no JD that
     holds (declared, or found by the search) is not implied by a key; null
-    when no JD was declared and none searched for.
+    when no JD was declared and none searched for, as in tables too wide to search.
     """
     spark = df.sparkSession
     columns = list(columns or df.columns)
@@ -251,7 +254,7 @@ def level_checks(df: DataFrame, key: Sequence[str], fds: Sequence[FD] = (), mvds
           for m in mvds if not is_superkey(m.lhs, columns, fds) and set(m.lhs) | set(m.rhs) <= set(columns)]
     levels.append(lvl(NormalForm.FOURTH, union_all(mv) if mv else None))
     comps = [list(j.components) for j in jds]
-    if search_jds:
+    if search_jds and len(columns) <= MOST_SEARCHED:
         comps += jd_candidates(columns)
     jd_rows = [jd_check(df.select(*columns), c).select(F.col("holds").alias("__fail"))
                for c in comps if not implied_by_keys(c, key, fds)]

@@ -94,11 +94,12 @@ def to_1nf(df: DataFrame, key: Sequence[str], fds: Sequence[FD] = (), lists: Seq
            delimiter: str = ",", base_name: str = "BaseTable_1NF") -> Decomposition:
     """Move each list column into '<column>_relation' with its determinant; keep a base table.
 
-    ``lists`` defaults to the columns ``check_1nf`` finds. The base keeps
+    ``lists`` defaults to the columns ``check_1nf`` finds, but for those of the
+    key: a comma there, as in ``Smith, J``, is part of the value. The base keeps
     every other column; children are keyed by determinant plus element and
     their FDs are retired.
     """
-    lists = list_columns(df, delimiter) if lists is None else list(lists)
+    lists = [c for c in list_columns(df, delimiter) if c not in key] if lists is None else list(lists)
     order = list(df.columns)
     d = Decomposition(fds=tuple(retire_columns(fds, lists)))
     d.add(Relation(base_name, df.drop(*lists).distinct(), tuple(key)))

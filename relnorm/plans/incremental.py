@@ -79,7 +79,7 @@ def in_broken_groups(rows: DataFrame, fds: Sequence[FD], broken: Sequence[DataFr
 def write_initial(df: DataFrame, key: Sequence[str], fds: Sequence[FD], base: str, drop: Sequence[str] = (), buckets: int = 16) -> RelationStore:
     """Normalize ``df`` from scratch into a store at ``base``, replacing what an earlier one there says."""
     rows = stage(prepare_rows(df, drop=drop))
-    return _write_all(BucketStore.open(df.sparkSession, base, buckets), rows, tuple(key), tuple(fds), tuple(drop), list_columns(rows))
+    return _write_all(BucketStore.open(df.sparkSession, base, buckets), rows, tuple(key), tuple(fds), tuple(drop), [c for c in list_columns(rows) if c not in key])
 
 
 def _write_all(tables: BucketStore, rows: DataFrame, key: tuple[str, ...], fds: tuple[FD, ...], drop: tuple[str, ...], lists: list[str]) -> RelationStore:
@@ -111,7 +111,8 @@ def merge_batch(store: RelationStore, batch: DataFrame) -> RelationStore:
     new = stage(rows.select("*", mark).join(seen, "__mark", "left_anti").select(*columns))
     if new.isEmpty():
         return store
-    lists = [c for c in columns if c in store.lists or c in list_columns(new)]
+    found = list_columns(new)
+    lists = [c for c in columns if c not in store.key and (c in store.lists or c in found)]
     if lists != store.lists:
         everything = stage(union_all([tables.read("kept"), tables.read("quarantine"), new]))
         return _write_all(tables, everything, store.key, store.fds, store.drop, lists)

@@ -65,7 +65,7 @@ def normalize(rows: DataFrame, key: Sequence[str], fds: Sequence[FD], lists: Seq
               staged: bool = False) -> Normalized:
     """Normalize prepared rows up to ``target``.
 
-    List columns (a comma in some cell, unless given) move to
+    List columns (a comma in some cell, outside the key, unless given) move to
     '<column>_relation' children keyed by their smallest declared
     determinant plus element, and their FDs are retired. Rows in any group
     that breaks a remaining FD are quarantined. The kept rows without list
@@ -77,7 +77,7 @@ def normalize(rows: DataFrame, key: Sequence[str], fds: Sequence[FD], lists: Seq
     checkpoint folder, since every relation reads them.
     """
     rows = rows if staged else stage(rows)
-    lists = list_columns(rows) if lists is None else list(lists)
+    lists = [c for c in list_columns(rows) if c not in key] if lists is None else list(lists)
     remaining = retire_columns(fds, lists)
     flagged = stage(flag_quarantine(rows, remaining))
     kept = flagged.filter(~F.col("__bad")).drop("__bad")

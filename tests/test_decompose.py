@@ -137,3 +137,9 @@ def test_normalize_is_idempotent_and_lossless(spark):
     assert check_lossless(flat, n.relations).first()["lossless"]
     again = normalize(n.relations[0].df, ("o",), [FD(["o"], ["c"])], lists=[], target=NormalForm.THIRD)
     assert [r.columns for r in again.relations] == [n.relations[0].columns]
+
+
+def test_commas_in_a_key_are_no_list(spark):
+    df = spark.createDataFrame([("Smith, J", "{a, b}", 1), ("Jones", "a", 2)], "name string, tags string, n int")
+    made = to_1nf(df, ["name"], [FD(["name"], ["tags", "n"])])
+    assert {name: r.df.count() for name, r in made.relations.items()} == {"BaseTable_1NF": 2, "tags_relation": 3}

@@ -45,6 +45,7 @@ def test_wide_tables_are_never_called_5nf_unsearched(spark):
     df = spark.createDataFrame([tuple(range(7))], ", ".join(f"c{i} int" for i in range(7)))
     row = highest_normal_form(df, df.columns).first()
     assert tuple(row) == ("4NF", "5NF not checked")
+    assert tuple(highest_normal_form(df, df.columns, search_jds=True).first()) == ("4NF", "5NF not checked")
     with pytest.raises(ValueError):
         find_join_dependencies(df)
     pair = [[df.columns[:4], df.columns[3:]]]
