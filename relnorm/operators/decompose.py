@@ -80,6 +80,17 @@ def child_relation(df: DataFrame, column: str, determinant: Sequence[str], delim
     return exploded.distinct()
 
 
+def one_row_per_element(df: DataFrame, columns: Sequence[str], delimiter: str = ",") -> DataFrame:
+    """Distinct rows with a single element in each of ``columns``, for lists that are part of the key.
+
+    Dependencies on these columns then speak of elements. A row without an
+    element in one of them gives no row.
+    """
+    for c in columns:
+        df = df.withColumn(c, F.explode(split_cell(c, delimiter)))
+    return df.distinct()
+
+
 def elements_lost_to_null_determinant(df: DataFrame, column: str, determinant: Sequence[str], delimiter: str = ",") -> DataFrame:
     """One row: how many elements of ``column`` sit in rows whose determinant has a null."""
     null_det = F.lit(False)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from relnorm.functions.cells import UNICODE_WHITESPACE, clean_cell, split_cell, trim_unicode
+from relnorm.functions.cells import UNICODE_WHITESPACE, clean_cell, clean_text_columns, split_cell, trim_unicode
 from relnorm.model import FD, JD, MVD, NormalForm, Relation, relation_name
 from relnorm.operators import approx
 from relnorm.operators.audit import audit_2nf, audit_3nf, audit_4nf
@@ -29,9 +29,11 @@ from relnorm.operators.checks import (
     union_all,
 )
 from relnorm.operators.decompose import determinant_of, elements_lost_to_null_determinant, to_1nf, to_2nf
+from relnorm.operators.first_breaks import breaks_by_month, first_breaks
+from relnorm.operators.keys import minimal_keys
 from relnorm.operators.relational import project_distinct
 from relnorm.plans.pipeline import lossless_report, normalize, normalize_and_write, prepare_rows, rejoin
-from relnorm.session import job_dir
+from relnorm.session import job_dir, stage
 from relnorm.sources.exports import ORDER_LINE_COLUMNS
 from relnorm.sources.sinks import publish_relations, relation_rows_text, relation_summary, write_relations
 from relnorm.sources.tables import read_table
@@ -230,6 +232,26 @@ def check_orders_against_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.filter(differs).select("product_id", "order_name", "catalog_name", "lines")
 
 
+def suggest_keys_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every minimal set of columns that identifies the distinct order lines, as the declared key does not."""
+    return minimal_keys(clean_text_columns(orders(spark, data_dir), tokens=()))
+
+
+def first_breaks_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per declared dependency and month of export: the left-side values that appear, and those that break.
+
+    ``broken`` under the job's folder lists each broken value, as text, with the time it broke.
+    """
+    df, broken, months = orders(spark, data_dir), [], []
+    for fd in FDS:
+        breaks = stage(first_breaks(df, fd, EXPORT_TIME))
+        sides = [F.array(*map(F.lit, side)).alias(name) for name, side in (("lhs", fd.lhs), ("rhs", fd.rhs))]
+        broken.append(breaks.where("broke is not null").select(*sides, F.array(*(F.col(c).cast("string") for c in fd.lhs)).alias("value"), "broke"))
+        months.append(breaks_by_month(breaks).select(*sides, "month", "new_values", "broken_values"))
+    union_all(broken).write.mode("overwrite").parquet(f"{job_dir(spark, 'order_breaks', data_dir)}/broken")
+    return union_all(months)
+
+
 # ---------------------------------------------------------------- decompositions
 
 def _written_1nf(spark: SparkSession, data_dir: str) -> dict[str, Relation]:

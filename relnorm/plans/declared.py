@@ -13,9 +13,11 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relnorm.functions.cells import clean_text_columns
 from relnorm.model import FD, JD, MVD
 from relnorm.operators.audit import highest_normal_form
 from relnorm.operators.checks import fd_groups, key_summary, missing_references, mvd_summary, repeated_rows, union_all
+from relnorm.operators.references import suggest_references
 from relnorm.operators.relational import lossless_counts, rejoin_components
 from relnorm.plans.pipeline import normalize_and_write, prepare_rows
 from relnorm.session import job_dir
@@ -176,6 +178,14 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
+REFERRING_TABLES = ("cafe_orders", "enrolments", "shop_staff_menu", "bean_sourcing", "menu_catalog", "course_catalog")
+
+
+def suggest_raw_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the raw tables that share values with another column that is unique, with the exceptions to each reference."""
+    return suggest_references({t: clean_text_columns(read_table(spark, data_dir, t), tokens=()) for t in REFERRING_TABLES})
+
+
 CHECK_REFERENCES_SQL = """
 SELECT 'cafe_orders.drink_id' AS source, 'menu_catalog.product_id' AS target,
        CAST(COUNT(DISTINCT drink_id) AS BIGINT) AS missing_values, CAST(COUNT(*) AS BIGINT) AS missing_rows
