@@ -138,3 +138,22 @@ def test_top_k_matches_a_full_search(spark):
         best = [j for j in np.lexsort((np.arange(900), -scores)) if j != i][:7]
         want |= {(i, rank + 1, int(j), int(scores[j])) for rank, j in enumerate(best)}
     assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+@pytest.mark.parametrize("spread", [0.2, 60])
+def test_top_k_with_wide_cells_and_many_copies(spark, monkeypatch, spread):
+    """Components of a wide range share cells, a third of the rows are copies of one vector, and queries fill several parts."""
+    monkeypatch.setattr(vector_search, "QUERIES_AT_ONCE", 10)
+    random = np.random.default_rng(8)
+    rows = [(i, [0.5] * 6 if i % 3 == 0 else random.normal(0, spread, 6).tolist()) for i in range(600)]
+    got = vector_search.top_k(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v", F.col("id") % 20 == 0, 5).collect()
+    whole = np.floor(64 * np.array([v for _, v in rows])).astype(int)
+    want = set()
+    for i in range(0, 600, 20):
+        scores = whole @ whole[i]
+        want |= {(i, rank + 1, int(j), int(scores[j])) for rank, j in enumerate([j for j in np.lexsort((np.arange(600), -scores)) if j != i][:5])}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_top_k_of_an_empty_table(spark):
+    assert vector_search.top_k(spark.createDataFrame([], "id long, v array<double>"), "id", "v", F.col("id") == 0, 5).count() == 0
