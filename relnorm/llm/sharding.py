@@ -44,11 +44,13 @@ def shard_of(key: Column, shards: int) -> Column:
 def assign_shards(df: DataFrame, key: str, shards: int) -> DataFrame:
     """Add ``shard``, ``grown_shard`` (with one shard more) and ``slot``, the gapless place in the shard.
 
-    Rows with equal keys share a shard and get slots of their own. An empty
-    table stays empty. Columns of these names are replaced.
+    Rows with equal keys share a shard and get slots of their own, however many
+    they are. An empty table stays empty. Columns of these names are replaced.
     """
-    dealt = df.withColumn("shard", shard_of(F.col(key), shards)).withColumn("grown_shard", shard_of(F.col(key), shards + 1))
-    return number_rows(stored(dealt.drop("slot"), "sharded"), ["shard"], [key], "slot")
+    placed = df.select(F.struct(*df.columns).alias("own"), shard_of(F.col(key), shards).alias("shard"),
+                       shard_of(F.col(key), shards + 1).alias("grown_shard"), F.monotonically_increasing_id().alias("row"))
+    numbered = number_rows(stored(placed, "sharded"), ["shard"], ["row"], "slot")
+    return numbered.select(*(F.col("own")[c].alias(c) for c in df.columns if c not in ("shard", "grown_shard", "slot")), "shard", "grown_shard", "slot")
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,17 +42,20 @@ def number_rows(df: DataFrame, group: list[str], order: list[str], name: str, bl
     A group's rows are dealt by a hash of ``order`` to blocks of about
     ``block_rows`` rows, numbered per block and moved by the sizes of the
     blocks before, so a group that holds most rows is not sorted in one task.
-    ``df`` is read twice; pass a stored table.
+    ``order`` should tell rows apart, as equal ones share a block. Null values
+    are values like others, and an empty table stays empty. ``df`` is read
+    twice; pass a stored table.
     """
     blocks = max(1, -(-df.count() // block_rows))
-    keys = [*group, "_block"]
-    dealt = df.withColumn("_block", F.pmod(F.xxhash64(*order), F.lit(blocks)))
-    before = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = dealt.groupBy(*keys).agg(F.count("*").alias("_n"))
-    starts = sizes.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    local = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    return (dealt.withColumn("_local", local).join(starts, keys)
-            .withColumn(name, F.col("_start") + F.col("_local")).drop("_block", "_local", "_start"))
+    own = F.struct(*df.columns).alias("_own")
+    block = F.pmod(F.xxhash64(*order), F.lit(blocks)).alias("_block")
+    dealt = df.select(own, F.struct(*group).alias("_group"), F.struct(*order).alias("_order"), block)
+    before = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("_group", "_block").agg(F.count("*").alias("_n")).select(
+        F.col("_group").alias("_of"), F.col("_block").alias("_at"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    local = F.row_number().over(Window.partitionBy("_group", "_block").orderBy("_order")) - 1
+    placed = dealt.withColumn("_local", local).join(starts, F.col("_group").eqNullSafe(F.col("_of")) & (F.col("_block") == F.col("_at")))
+    return placed.select(*(F.col("_own")[c].alias(c) for c in df.columns if c != name), (F.col("_start") + F.col("_local")).alias(name))
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

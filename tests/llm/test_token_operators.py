@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from relnorm.llm import packing, sharding, vector_search, wavelet
+from relnorm.llm.support import number_rows
 from relnorm.llm.tokens import WordTokenizer, default_tokenizer
 
 TEXTS = [None, "", "  \n", "One, two... don't!", "Áb Été ΣΣ 你好 12,3.", "a\x1cb c", "<|endoftext|>x", "word " * 9000, "same", "same"]
@@ -140,6 +141,42 @@ def test_top_k_matches_a_full_search(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def plain_jump(key, shards):
+    """The published algorithm, one key at a time."""
+    at, ahead = -1, 0
+    while ahead < shards:
+        at = ahead
+        key = (key * 2862933555777941757 + 1) % 2**64
+        ahead = int((at + 1) * (2.0**31 / ((key >> 33) + 1)))
+    return at
+
+
+def test_shards_match_plain_jumps(spark):
+    """Most rows have one key, a column has the name of a result, and others have names that the code might use."""
+    table = spark.range(3000).selectExpr("if(id % 3 = 0, id, 7) AS key", "id AS _start", "id AS row", "'old' AS slot")
+    rows = sharding.assign_shards(table.withColumn("_block", F.lit(1)), "key", 8).withColumn("hash", F.xxhash64("key")).collect()
+    assert sorted(r["_start"] for r in rows) == list(range(3000)) and all(r["row"] == r["_start"] for r in rows)
+    assert all((r["shard"], r["grown_shard"]) == tuple(plain_jump(r["hash"] % 2**64, n) for n in (8, 9)) for r in rows)
+    for shard in {r["shard"] for r in rows}:
+        own = sorted(r["slot"] for r in rows if r["shard"] == shard)
+        assert own == list(range(len(own)))
+
+
+def test_sharded_documents_have_their_size_and_checksum(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: (r["size"], r["text_crc32"]) for r in sharding.shard_documents(spark, str(tmp_path)).collect()}
+    texts = {r["doc_id"]: (r["text"] or "").encode() for r in docs.collect()}
+    assert got == {d: (len(t) + 1, zlib.crc32(t)) for d, t in texts.items()}
+
+
+def test_blocks_number_a_hot_group_without_gaps(spark):
+    table = spark.range(2000).selectExpr("if(id % 4 = 0, id % 3, null) AS part", "id")
+    rows = number_rows(table, ["part"], ["id"], "n", block_rows=100).collect()
+    for part in (None, 0, 1, 2):
+        own = sorted(r["n"] for r in rows if r["part"] == part)
+        assert own == list(range(len(own))) and own
+
+
 @pytest.mark.parametrize("spread", [0.2, 60])
 def test_top_k_with_wide_cells_and_many_copies(spark, monkeypatch, spread):
     """Components of a wide range share cells, a third of the rows are copies of one vector, and queries fill several parts."""
