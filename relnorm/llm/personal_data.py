@@ -5,7 +5,8 @@ seeds. The words before them are lexical patterns. Patterns and the values
 they introduce form a graph, in which Spark scores both in turn: a pattern by
 the share of its values that are known, a value by its best pattern. Patterns
 that are nearly always right then find identifiers whose form is unusual, such
-as a phone number without its country code.
+as a phone number without its country code. What they find is known from then
+on, and so leads to further patterns.
 """
 
 from __future__ import annotations
@@ -77,6 +78,14 @@ def written(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)
 
 
+def words_before(text: str, start: int, count: int = 2) -> list[str]:
+    """The last ``count`` whole words before ``start``, in lower case; text is read backwards only as far as they reach."""
+    width = 80
+    while width < start and len(text[start - width:start].split()) <= count:
+        width *= 2
+    return text[max(0, start - width):start].lower().split()[-count:]
+
+
 def mentions(text: str, known: list[tuple[int, int, int]]) -> Iterator[dict]:
     """The seeds and the loose forms outside them, each with the two words before it."""
     taken = sorted((start, end) for _, start, end in known)
@@ -89,7 +98,7 @@ def mentions(text: str, known: list[tuple[int, int, int]]) -> Iterator[dict]:
             if (at == len(taken) or taken[at][0] >= m.end()) and (name == "email" or 7 <= sum(map(str.isdigit, m.group())) <= 15):
                 found.append((KINDS.index(name), *m.span(), False))
     for kind, start, end, seed in found:
-        words = text[max(0, start - 80):start].lower().split()[-2:]
+        words = words_before(text, start)
         if len(words) == 2:
             value = hashlib.blake2b(text[start:end].encode(), digest_size=8).digest()
             yield {"pattern": " ".join(words), "value": int.from_bytes(value, "little", signed=True), "seed": seed, "kind": kind, "start": start, "end": end}
@@ -120,9 +129,25 @@ def scan(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, SCAN)
 
 
-def trusted_patterns(mentioned: DataFrame, rounds: int, least_values: int, least_share: float) -> DataFrame:
-    """``pattern`` and ``kind`` of the contexts that nearly always introduce that kind of personal data."""
+def trusted_patterns(mentioned: DataFrame, rounds: int, least_values: int, least_share: float, generations: int) -> DataFrame:
+    """``pattern`` and ``kind`` of the contexts that nearly always introduce that kind of personal data.
+
+    Each generation takes what the trusted contexts introduce as known too,
+    until there are no new contexts or ``generations`` have passed.
+    """
     pairs = stored(mentioned.groupBy("pattern", "kind", "value").agg(F.max("seed").alias("seed")), "graph")
+    trusted, before = scored_patterns(pairs, rounds, least_values, least_share), 0
+    for _ in range(generations - 1):
+        if (now := trusted.count()) == before:
+            break
+        found = pairs.where("not seed").join(trusted, ["pattern", "kind"]).select("kind", "value", F.lit(True).alias("found")).distinct()
+        pairs = stored(pairs.join(found, ["kind", "value"], "left").select("pattern", "kind", "value", (F.col("seed") | F.coalesce("found", F.lit(False))).alias("seed")), "graph")
+        trusted, before = scored_patterns(pairs, rounds, least_values, least_share), now
+    return trusted
+
+
+def scored_patterns(pairs: DataFrame, rounds: int, least_values: int, least_share: float) -> DataFrame:
+    """The patterns that reach both bounds after patterns and values have scored each other ``rounds`` times."""
     trust = pairs.withColumn("trust", F.col("seed").cast("double"))
     for _ in range(rounds):
         scored = trust.groupBy("pattern", "kind").agg(
@@ -130,22 +155,23 @@ def trusted_patterns(mentioned: DataFrame, rounds: int, least_values: int, least
         values = pairs.where("not seed").join(scored, ["pattern", "kind"]).groupBy("value").agg(F.max("share").alias("best"))
         trust = stored(pairs.join(values, "value", "left").withColumn(
             "trust", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))).drop("best"), "trust")
-    return (trust.groupBy("pattern", "kind").agg(F.avg("trust").alias("share"), F.count_if("seed").alias("seeds"))
-            .where((F.col("share") >= least_share) & (F.col("seeds") >= least_values)).select("pattern", "kind"))
+    return stored(trust.groupBy("pattern", "kind").agg(F.avg("trust").alias("share"), F.count_if("seed").alias("seeds"))
+                  .where((F.col("share") >= least_share) & (F.col("seeds") >= least_values)).select("pattern", "kind"), "patterns")
 
 
-def find_personal_data(docs: DataFrame, rounds: int = 2, least_values: int = 5, least_share: float = 0.8) -> DataFrame:
+def find_personal_data(docs: DataFrame, rounds: int = 2, least_values: int = 5, least_share: float = 0.8, generations: int = 4) -> DataFrame:
     """Counts and spans of personal data per document.
 
     ``base`` lists the spans found by form, ``spans`` adds those found by a
-    context with ``least_values`` different seeds at least, ``least_share`` of
-    whose values are trusted after ``rounds`` rounds. Spans are written as
+    context with ``least_values`` different known values at least, ``least_share``
+    of whose values are trusted after ``rounds`` rounds. Known are those found by
+    form and by contexts of earlier ``generations``. Spans are written as
     kind:start:end in code points. Null and empty texts have none; repeated
     rows are reported each; an empty table gives no rows.
     """
     scanned = stored(scan(docs).withColumn("row", F.monotonically_increasing_id()), "scan")
     mentioned = scanned.select("row", F.inline("mentions"))
-    new = (mentioned.where("not seed").join(trusted_patterns(mentioned, rounds, least_values, least_share), ["pattern", "kind"])
+    new = (mentioned.where("not seed").join(trusted_patterns(mentioned, rounds, least_values, least_share, generations), ["pattern", "kind"])
            .groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("new")))
     kinds = F.array(*map(F.lit, KINDS))
     base = F.transform(F.filter(F.split("base", ","), lambda s: s != ""), lambda s: F.struct(
