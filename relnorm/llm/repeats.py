@@ -29,6 +29,7 @@ GRAM = 48
 CHUNK = 1 << 20
 BLOCK = 1 << 20
 CROWD = 20_000
+LONGEST = 1024
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,9 +41,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches of starts that share an anchor: (anchor's hash, first start, number of starts), none across texts."""
+    """Stretches of starts that share an anchor: (anchor's hash, first start, number of starts, number of places of the anchor), none across texts.
+
+    Where the anchor occurs again within reach, as in a long run of one letter,
+    the stretch goes on up to ``LONGEST`` starts, so such a run gives few and equal ones.
+    """
     span = length - GRAM + 1
-    usable = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+    usable = np.repeat(np.arange(len(ends) - 1, dtype=np.int32), np.diff(ends))
     found = []
     for at in range(0, len(data) - length + 1, CHUNK):
         own = np.concatenate([data[at:at + CHUNK + length], np.zeros(8, np.uint8)])
@@ -59,13 +64,16 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
             width *= 2
         least = np.minimum(least[:count], least[span - width:span - width + count]) & np.uint64(0xFFFFFFFF)
         whole = usable[at:at + count] == usable[at + length - 1:at + length - 1 + count]
-        new = np.ones(count, bool)
-        new[1:] = (least[1:] != least[:-1]) | (whole[1:] != whole[:-1]) | (usable[at + 1:at + count] != usable[at:at + count - 1])
+        codes = grams[least.astype(np.int64)].view(np.int64)
+        new, moved = np.ones(count, bool), np.ones(count, bool)
+        new[1:] = (codes[1:] != codes[:-1]) | (whole[1:] != whole[:-1]) | (usable[at + 1:at + count] != usable[at:at + count - 1])
+        new |= (np.arange(count) - np.flatnonzero(new)[np.cumsum(new) - 1]) % LONGEST == 0
+        moved[1:] = new[1:] | (least[1:] != least[:-1])
         first = np.flatnonzero(new)
-        sizes = np.diff(first, append=count)
-        first, sizes = first[whole[first]], sizes[whole[first]]
-        found.append((grams[least[first].astype(np.int64)].view(np.int64), first + at, sizes))
-    return tuple(np.concatenate(x) if found else np.array([], np.int64) for x in (zip(*found, strict=True) if found else ([], [], [])))
+        sizes, places = np.diff(first, append=count), np.add.reduceat(moved.astype(np.int64), first)
+        own = whole[first]
+        found.append((codes[first[own]], first[own] + at, sizes[own], places[own]))
+    return tuple(np.concatenate(x) if found else np.array([], np.int64) for x in (zip(*found, strict=True) if found else ([], [], [], [])))
 
 
 def survey(docs: DataFrame, length: int) -> DataFrame:
@@ -74,16 +82,16 @@ def survey(docs: DataFrame, length: int) -> DataFrame:
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             data, ends = text_bytes(batch.column("text"))
-            codes, first, sizes = anchors(data, ends, length)
+            codes, first, sizes, places = anchors(data, ends, length)
             cuts = np.searchsorted(first, ends).astype(np.int32)
             of = np.searchsorted(ends, first, side="right") - 1
-            lists = [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (codes, (first - ends[of]).astype(np.int32), sizes.astype(np.int32))]
+            lists = [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (codes, (first - ends[of]).astype(np.int32), sizes.astype(np.int32), places.astype(np.int32))]
             sums = [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array(np.diff(ends)), pa.array(sums), *lists],
-                                             names=["doc_id", "row", "n_bytes", "sha256", "anchor", "start", "starts"])
+                                             names=["doc_id", "row", "n_bytes", "sha256", "anchor", "start", "starts", "places"])
 
     return docs.select("doc_id", "row", "text").mapInArrow(
-        look, "doc_id long, row long, n_bytes long, sha256 string, anchor array<long>, start array<int>, starts array<int>")
+        look, "doc_id long, row long, n_bytes long, sha256 string, anchor array<long>, start array<int>, starts array<int>, places array<int>")
 
 
 def stretches(texts: DataFrame, length: int, with_bytes: bool) -> DataFrame:
@@ -173,8 +181,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
     """
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", row_key())
     surveyed = stored(survey(keyed, length), "survey")
-    places = surveyed.select("row", F.inline(F.arrays_zip("anchor", "start", "starts")))
-    again = places.groupBy("anchor").count().where("count > 1").select("anchor")
+    places = surveyed.select("row", F.inline(F.arrays_zip("anchor", "start", "starts", "places")))
+    again = places.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor")
     own = places.join(again, "anchor", "left_semi").groupBy("row").agg(F.collect_set(F.struct("anchor", "start", "starts")).alias("own"))
     texts = stored(keyed.select("row", "text").join(own, "row"), "texts")
 

@@ -213,6 +213,16 @@ def test_repeated_bytes_are_removed(spark, crowd):
     assert [tuple(r) for r in got] == repeated_bytes([(t or "").encode() for t in texts], 200)
 
 
+@pytest.mark.parametrize("unit", ["a", "ab", "one two "])
+def test_long_runs_are_removed_from_a_few_pieces(spark, unit):
+    """A text that repeats itself gives few stretches, and those bytes go that a plain search finds."""
+    texts = [unit * (5000 // len(unit)), "x" + unit * (700 // len(unit)) + "y", prose(3, 60), unit * (203 // len(unit))]
+    got = repeats.remove_repeats(table(spark, texts)).orderBy("doc_id").drop("doc_id", "kept").collect()
+    assert [tuple(r) for r in got] == repeated_bytes([t.encode() for t in texts], 200)
+    data = np.frombuffer((unit * (2**21 // len(unit))).encode(), np.uint8)
+    assert len(repeats.anchors(data, np.array([0, len(data)]), 200)[0]) < 5000
+
+
 def test_suffix_arrays_match_sorting():
     random = np.random.default_rng(1)
     for _ in range(400):
@@ -252,6 +262,21 @@ def test_known_spans_match_the_patterns():
         assert personal_data.written(personal_data.known_spans(text)) == plain_spans(text)
 
 
+def test_found_values_lead_to_further_contexts(spark):
+    """Numbers known only from one context make another one known, which finds a number of its own; invented numbers."""
+    known = [f"{prose(i, 5)} please call +1 (555) 010-{1000 + i} today" for i in range(40)]
+    shared = [f"{prose(100 + i, 5)} {words} (555) 010-{2000 + i} today" for i in range(8) for words in ("please call", "or ring me")]
+    docs = table(spark, [*known, *shared, "or ring me (555) 010-9999 now", "a" * 300 + " please call (555) 010-8888"])
+    found = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(docs).collect()}
+    assert found[56] == "phone:11:25" and all(found.values())
+
+
+def test_words_before_are_whole():
+    text = "x " + "y" * 500 + " " + "z" * 300 + "  12"
+    assert personal_data.words_before(text, len(text) - 2) == ["y" * 500, "z" * 300]
+    assert personal_data.words_before("call 12", 5) == ["call"] and personal_data.words_before("12", 0) == []
+
+
 def test_contexts_find_unusual_numbers(spark):
     # Invented people and numbers.
     known = [f"{prose(i, 5)} please call +1 (555) 010-{1000 + i} today" for i in range(40)]
