@@ -67,7 +67,7 @@ class OpenVectors:
         self.rows, self.ids, self.queries = [*self.rows, rows], [*self.ids, ids], [*self.queries, vectors]
 
     def meet(self, rows: np.ndarray, ids: np.ndarray, least: np.ndarray, width: np.ndarray, cells: np.ndarray) -> None:
-        if not self.queries:
+        if not len(self.queries):
             return
         if self.sure is None:
             self.rows, self.ids, self.queries = map(np.concatenate, (self.rows, self.ids, self.queries))

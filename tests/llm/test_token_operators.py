@@ -194,3 +194,20 @@ def test_top_k_with_wide_cells_and_many_copies(spark, monkeypatch, spread):
 
 def test_top_k_of_an_empty_table(spark):
     assert vector_search.top_k(spark.createDataFrame([], "id long, v array<double>"), "id", "v", F.col("id") == 0, 5).count() == 0
+
+
+def test_blocks_of_cells_leave_the_best_open():
+    """Blocks that pass one by one leave open every vector among the best, and few others."""
+    random = np.random.default_rng(5)
+    vectors, queries = random.integers(-500, 500, (900, 8)), random.integers(-500, 500, (7, 8))
+    state = vector_search.OpenVectors(4)
+    for part in (slice(0, 3), slice(3, 7)):
+        state.ask(np.arange(7)[part], np.arange(7)[part] + 5000, queries[part])
+    for at in range(0, 900, 100):
+        own = vectors[at:at + 100]
+        least, width = own.min(axis=0), (own.max(axis=0) - own.min(axis=0)) // 256 + 1
+        state.meet(np.arange(at, at + 100), np.arange(at, at + 100), least, width, ((own - least) // width).astype(np.uint8))
+    open_ = list(zip(*state.found().to_pydict().values(), strict=True))
+    scores = queries @ vectors.T
+    assert all(low <= scores[q, v] <= high for q, v, low, high in open_) and len(open_) < 7 * 12
+    assert {(q, int(v)) for q in range(7) for v in np.argsort(-scores[q])[:4]} <= {(q, v) for q, v, *_ in open_}
