@@ -137,7 +137,7 @@ def enrolment_schema_script(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_dependencies_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dependencies on one or two columns that the enrolments obey but for one row in twenty."""
-    return suggest_dependencies(stage(kept_rows(spark, data_dir)))
+    return suggest_dependencies(kept_rows(spark, data_dir))
 
 
 REPORT_FDS = (

@@ -12,7 +12,8 @@ import pytest
 
 from relnorm.functions.cells import UNICODE_WHITESPACE
 from relnorm.model import Relation
-from relnorm.operators.suggest import suggest_dependencies
+from relnorm.operators.spread import dealt_by, spread_columns
+from relnorm.operators.suggest import exceptions_in_place, exceptions_of, suggest_dependencies
 from relnorm.plans.college import enrolment_schema_script, enrolments_to_3nf, suggest_dependencies_enrolments
 from relnorm.session import job_dir
 from relnorm.sources.definitions import references
@@ -87,3 +88,18 @@ def test_only_values_that_occur_make_a_reference(spark):
     good = Relation("good", spark.createDataFrame([(1, 5), (None, 6)], "shop int, sale int"), ("sale",))
     bad = Relation("bad", spark.createDataFrame([(3, 5)], "shop int, sale int"), ("shop", "sale"))
     assert references([shops, good, bad]) == [(1, 0), (2, 1)]
+
+
+def test_columns_without_frequent_values_are_counted_in_place(spark):
+    """Left sides with a varied column are counted after one shuffle; parts of the left values rule out the others."""
+    draw = random.Random(8)
+    rows = {(draw.choice([None, *range(400)]), draw.randrange(3), draw.choice("xyz"), draw.randrange(90_000), draw.randrange(2)) for _ in range(1500)}
+    rows = [(a, b, c, d, e, None if a is None else a // 2) for a, b, c, d, e in rows]
+    df = spark.createDataFrame(rows, "a int, b int, c string, d int, e int, f int")
+    assert spread_columns(df, df.columns, len(rows))[0] == "d"
+    assert as_found(suggest_dependencies(df)) == plainly_suggested(rows, df.columns)
+    candidates = [(("a",), "f"), (("a", "b"), "c"), (("a", "e"), "d")]
+    counted = {r["i"]: (r["repeated_rows"], r["exceptions"]) for r in exceptions_of(df, candidates).collect()}
+    dealt = dealt_by(df, "a", 5_000_000)
+    assert dealt.rdd.getNumPartitions() == 6
+    assert {r["i"]: (r["repeated_rows"], r["exceptions"]) for r in exceptions_in_place(dealt, candidates).collect()} == counted
