@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from relnorm.functions.cells import UNICODE_WHITESPACE
+from relnorm.operators import keys
 from relnorm.operators.keys import minimal_keys
 from relnorm.plans.cafe import EXPORT_TIME, FDS, first_breaks_orders, suggest_keys_orders
 from relnorm.plans.declared import REFERRING_TABLES, suggest_raw_references
@@ -40,6 +41,15 @@ def test_keys_match_trying_all_sets(spark, seed):
     assert len(found) == len(set(found)) and set(found) == plain_keys(rows, df.columns)
 
 
+def test_keys_are_the_same_when_few_rows_are_tried_first(spark, monkeypatch):
+    """Some rows rule out most sets; what they can't show still comes from all rows, dealt out by a varied column."""
+    monkeypatch.setattr(keys, "TRIED_FIRST", 20)
+    draw = random.Random(9)
+    rows = [(n // 2, *(draw.choice([None, *range(size)]) for size in (3, 5, 9, 300))) for n in range(400)]
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int, e int")
+    assert {(tuple(r["key_columns"]), r["null_rows"]) for r in minimal_keys(df).collect()} == plain_keys(rows, df.columns)
+
+
 def test_keys_of_tables_with_one_row_or_none(spark):
     df = spark.createDataFrame([(1, None), (1, None)], "a int, b int")
     for table in (df, df.limit(0)):
@@ -49,9 +59,9 @@ def test_keys_of_tables_with_one_row_or_none(spark):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_order_keys_are_unique_and_minimal(spark, data_root, folder):
     names, rows = trimmed_rows(spark, f"{data_root}/{folder}", "cafe_orders")
-    rows, keys = set(rows), suggest_keys_orders(spark, f"{data_root}/{folder}").collect()
-    assert keys
-    for r in keys:
+    rows, found = set(rows), suggest_keys_orders(spark, f"{data_root}/{folder}").collect()
+    assert found
+    for r in found:
         key = [names.index(c) for c in r["key_columns"]]
         assert identifies(rows, key) and not any(identifies(rows, [c for c in key if c != out]) for out in key)
         assert r["null_rows"] == sum(any(x[c] is None for c in key) for x in rows)
