@@ -107,24 +107,25 @@ def fd_summaries(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
     return union_all([fd_summary(df, fd) for fd in fds])
 
 
-def mvd_groups(df: DataFrame, lhs: Sequence[str], rhs: Sequence[str], rest: Sequence[str] | None = None) -> DataFrame:
+def mvd_groups(df: DataFrame, lhs: Sequence[str], rhs: Sequence[str], rest: Sequence[str] | None = None, is_set: bool = False) -> DataFrame:
     """Per lhs value on distinct rows: rows, left (distinct rhs), right (distinct rest), holds.
 
     ``lhs ->> rhs`` holds in a group when its distinct rows equal distinct rhs
-    times distinct rest; the distinct counts run as one aggregate.
+    times distinct rest. Rows are counted per (lhs, rhs) and per (lhs, rest)
+    before they are shuffled. ``is_set`` says that these columns of ``df``
+    have no repeated row, which saves the shuffle that removes them.
     """
     lhs, rhs = list(lhs), list(rhs)
     rest = list(rest) if rest is not None else [c for c in df.columns if c not in lhs and c not in rhs]
     check_columns(df.columns, lhs, rhs, rest)
-    if not rest:
-        rest_struct = F.lit(0)
-    else:
-        rest_struct = F.struct(*rest)
-    g = df.groupBy(*lhs).agg(
-        F.count_distinct(F.struct(*rhs, *rest) if rest else F.struct(*rhs)).alias("rows"),
-        F.count_distinct(F.struct(*rhs)).alias("left"),
-        F.count_distinct(rest_struct).alias("right"),
-    )
+    own, others = list(dict.fromkeys([*lhs, *rhs])), list(dict.fromkeys([*lhs, *rest]))
+    rows = df.select(*dict.fromkeys([*own, *rest]))
+    lefts = (rows if is_set else rows.distinct()).groupBy(*own).agg(F.count(F.lit(1)).alias("__n"))
+    rights = rows.select(*others).distinct()
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    both = lefts.select(*lhs, F.col("__n").alias("__rows"), one.alias("__left"), zero.alias("__right")).unionByName(
+        rights.select(*lhs, zero.alias("__rows"), zero.alias("__left"), one.alias("__right")))
+    g = both.groupBy(*lhs).agg(*(F.coalesce(F.sum(f"__{c}"), zero).alias(c) for c in ("rows", "left", "right")))
     return g.withColumn("holds", F.col("rows") == F.col("left") * F.col("right"))
 
 
@@ -133,9 +134,9 @@ def check_mvd(df: DataFrame, mvd: MVD, rest: Sequence[str] | None = None) -> Dat
     return mvd_groups(df, mvd.lhs, mvd.rhs, rest).filter(~F.col("holds"))
 
 
-def mvd_summary(df: DataFrame, mvd: MVD, rest: Sequence[str] | None = None) -> DataFrame:
+def mvd_summary(df: DataFrame, mvd: MVD, rest: Sequence[str] | None = None, is_set: bool = False) -> DataFrame:
     """One row: groups, violating_groups, holds."""
-    g = mvd_groups(df, mvd.lhs, mvd.rhs, rest)
+    g = mvd_groups(df, mvd.lhs, mvd.rhs, rest, is_set)
     return g.agg(
         F.count(F.lit(1)).cast("bigint").alias("groups"),
         F.count_if(~F.col("holds")).cast("bigint").alias("violating_groups"),

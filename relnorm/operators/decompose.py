@@ -35,7 +35,6 @@ from relnorm.model import (
 from relnorm.operators.checks import check_1nf, fd_groups, mvd_summary, union_all
 from relnorm.operators.relational import lossless_counts, null_safe_join, project_distinct, rejoin_components
 
-
 # ---------------------------------------------------------------- 1NF
 
 def list_columns(df: DataFrame, delimiter: str = ",") -> list[str]:
@@ -262,15 +261,15 @@ def lost_fds(decomposition: Decomposition, fds: Sequence[FD]) -> list[FD]:
 
 # ---------------------------------------------------------------- 4NF and 5NF
 
-def holding_mvds(df: DataFrame, mvds: Sequence[MVD]) -> list[MVD]:
-    """Those of ``mvds`` that hold in the rows, from one job."""
+def holding_mvds(df: DataFrame, mvds: Sequence[MVD], is_set: bool = False) -> list[MVD]:
+    """Those of ``mvds`` that hold in the rows, from one job. ``is_set`` says that no row repeats."""
     if not mvds:
         return []
-    rows = union_all([mvd_summary(df, m).select(F.lit(i).alias("i"), "holds") for i, m in enumerate(mvds)]).collect()
+    rows = union_all([mvd_summary(df, m, is_set=is_set).select(F.lit(i).alias("i"), "holds") for i, m in enumerate(mvds)]).collect()
     return [mvds[i] for i in sorted(r["i"] for r in rows if r["holds"])]
 
 
-def to_4nf(rel: Relation, mvds: Sequence[MVD], fds: Sequence[FD] = ()) -> Decomposition:
+def to_4nf(rel: Relation, mvds: Sequence[MVD], fds: Sequence[FD] = (), is_set: bool = False) -> Decomposition:
     """Split until no multivalued dependency is left whose left side is not a superkey.
 
     The dependencies that hold in the rows also decide what follows for parts
@@ -278,7 +277,7 @@ def to_4nf(rel: Relation, mvds: Sequence[MVD], fds: Sequence[FD] = ()) -> Decomp
     and some of ``Y``. Those that fail are tested again in each part, where
     they may hold. ``X ->> Y`` gives '<X>_4NF_relation' (X, Y) and
     '<X>_final_relation' (X and the rest), each keyed by all its columns
-    unless an FD says less.
+    unless an FD says less. ``is_set`` says that no row of ``rel`` repeats.
     """
     out = Decomposition(fds=tuple(fds))
     work: list[tuple[Relation, Sequence[str], list[MVD]]] = [(rel, rel.columns, [])]
@@ -290,7 +289,7 @@ def to_4nf(rel: Relation, mvds: Sequence[MVD], fds: Sequence[FD] = ()) -> Decomp
         if found is None:
             parts = [MVD(m.lhs, [c for c in m.rhs if c in cols and c not in m.lhs]) for m in mvds if set(m.lhs) <= set(cols)]
             tested = [m for m in dict.fromkeys(parts) if m.rhs and len(m.lhs) + len(m.rhs) < len(cols) and not is_superkey(m.lhs, cols, fds)]
-            table, known = cols, holding_mvds(r.df, tested)
+            table, known = cols, holding_mvds(r.df, tested, is_set or r is not rel)
             own_fds = project_fds(fds, table)
             found = fourth_form_violation(cols, table, known, own_fds)
         if found is None:

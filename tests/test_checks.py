@@ -122,3 +122,12 @@ def test_hot_key_holding_a_third_of_rows(spark):
     assert (kept.count(), bad.count()) == (600, 300)
     g = {r["x"]: (r["rows"], r["left"], r["right"]) for r in mvd_groups(df.distinct(), ["x"], ["y"]).collect()}
     assert g[0] == (14, 2, 7)
+
+
+def test_mvd_counts_need_no_row_shuffled_when_rows_do_not_repeat(spark):
+    """A product of two sides is counted per side; repeated rows change nothing, and a missing row breaks its group."""
+    rows = [(g, a, b) for g in (None, 1, 2) for a in range(4) for b in (None, 5, 6) if (g, a, b) != (2, 3, 6)]
+    df = spark.createDataFrame(rows, "g int, a int, b int")
+    want = {None: (12, 4, 3, True), 1: (12, 4, 3, True), 2: (11, 4, 3, False)}
+    for got in (mvd_groups(df, ["g"], ["a"], is_set=True), mvd_groups(df.union(df), ["g"], ["a"])):
+        assert {r["g"]: (r["rows"], r["left"], r["right"], r["holds"]) for r in got.collect()} == want
