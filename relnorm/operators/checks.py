@@ -16,6 +16,11 @@ from pyspark.sql import types as T
 
 from relnorm.functions.cells import NONE_TOKEN, NULL_TOKEN, is_multivalued, string_columns, trim_unicode
 from relnorm.model import FD, MVD, check_columns
+from relnorm.operators.relational import row_fingerprint
+
+
+# Wider right sides are compared by fingerprint.
+MOST_COMPARED = 3
 
 
 def _str_array(values: Sequence[str]) -> Column:
@@ -68,10 +73,13 @@ def fd_groups(df: DataFrame, lhs: Sequence[str], rhs: Sequence[str]) -> DataFram
 
     Two aggregations: on (lhs, rhs) and then on lhs. Both combine map-side,
     so a hot lhs value is already reduced to its distinct rhs tuples before
-    the second shuffle.
+    the second shuffle. A right side of more than ``MOST_COMPARED`` columns is
+    compared by its 128-bit fingerprint.
     """
     lhs, rhs = list(lhs), [c for c in rhs if c not in lhs]
     check_columns(df.columns, lhs, rhs)
+    if len(rhs) > MOST_COMPARED:
+        df, rhs = df.select(*lhs, row_fingerprint(rhs).alias("__mark")), ["__mark"]
     pairs = df.groupBy(*lhs, *rhs).agg(F.count(F.lit(1)).alias("__n"))
     return pairs.groupBy(*lhs).agg(
         F.count(F.lit(1)).alias("variants"), F.sum("__n").cast("bigint").alias("lines")
@@ -134,20 +142,46 @@ def check_mvd(df: DataFrame, mvd: MVD, rest: Sequence[str] | None = None) -> Dat
     return mvd_groups(df, mvd.lhs, mvd.rhs, rest).filter(~F.col("holds"))
 
 
-def mvd_summary(df: DataFrame, mvd: MVD, rest: Sequence[str] | None = None, is_set: bool = False) -> DataFrame:
-    """One row: groups, violating_groups, holds."""
-    g = mvd_groups(df, mvd.lhs, mvd.rhs, rest, is_set)
-    return g.agg(
+def mvd_partners(df: DataFrame, mvd: MVD, rest: Sequence[str] | None = None, is_set: bool = False) -> DataFrame:
+    """Per left and right value: ``partners``, which tells apart the sets of remaining values that they occur with.
+
+    It is the set's size and a 128-bit fingerprint of its members, so a large
+    set is never built. ``is_set`` says that no row of ``df`` repeats.
+    """
+    sides = list(dict.fromkeys([*mvd.lhs, *mvd.rhs]))
+    rest = list(rest) if rest is not None else [c for c in df.columns if c not in sides]
+    check_columns(df.columns, sides, rest)
+    rows = df.select(*sides, row_fingerprint(rest).alias("__mark"))
+    seen = (rows if is_set else rows.distinct()).groupBy(*sides).agg(
+        F.count(F.lit(1)).alias("__n"), F.bit_xor("__mark.h1").alias("__h1"), F.bit_xor("__mark.h2").alias("__h2"))
+    return seen.select(*sides, F.struct("__n", "__h1", "__h2").alias("partners"))
+
+
+def partners_summary(partners: DataFrame, lhs: Sequence[str]) -> DataFrame:
+    """One row: groups, violating_groups, holds. An MVD holds in a group if all its right values have the same partners."""
+    parts = [f"partners.{c}" for c in ("__n", "__h1", "__h2")]
+    differ = reduce(lambda a, b: a | b, [F.min(c) != F.max(c) for c in parts])
+    return partners.groupBy(*lhs).agg(differ.alias("__differ")).agg(
         F.count(F.lit(1)).cast("bigint").alias("groups"),
-        F.count_if(~F.col("holds")).cast("bigint").alias("violating_groups"),
+        F.count_if("__differ").cast("bigint").alias("violating_groups"),
     ).withColumn("holds", F.col("violating_groups") == 0)
 
 
+def mvd_summary(df: DataFrame, mvd: MVD, rest: Sequence[str] | None = None, is_set: bool = False) -> DataFrame:
+    """One row: groups, violating_groups, holds."""
+    return partners_summary(mvd_partners(df, mvd, rest, is_set), mvd.lhs)
+
+
 def key_groups(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key value: distinct_rows (distinct full rows), lines (all rows), null_key."""
+    """Per key value: distinct_rows (distinct full rows), lines (all rows), null_key.
+
+    Rows with the same key are told apart by a 128-bit fingerprint of their
+    other columns, so only that and the key are shuffled.
+    """
     key = list(key)
     check_columns(df.columns, key)
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    mark = row_fingerprint([c for c in df.columns if c not in key]).alias("__mark")
+    rows = df.select(*key, mark).groupBy(*key, "__mark").agg(F.count(F.lit(1)).alias("__n"))
     g = rows.groupBy(*key).agg(
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"), F.sum("__n").cast("bigint").alias("lines")
     )
