@@ -278,8 +278,11 @@ def profile_null_tokens(df: DataFrame, columns: Sequence[str] | None = None) ->
 
 
 def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
-    """One row: table_name, rows, distinct_rows (all columns, null equal), repeated."""
-    g = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    """One row: table_name, rows, distinct_rows (all columns, null equal), repeated.
+
+    Rows are told apart by a 128-bit fingerprint, so a task holds no whole row.
+    """
+    g = df.select(row_fingerprint(df.columns).alias("__mark")).groupBy("__mark").agg(F.count(F.lit(1)).alias("__n"))
     return g.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
