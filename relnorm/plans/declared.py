@@ -123,7 +123,7 @@ def highest_normal_form_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for t, spec in by_table.items():
         df = tables[t]
         key = spec["key"] or tuple(df.columns)
-        h = highest_normal_form(df.distinct(), key, spec["fds"], spec["mvds"], spec["jds"])
+        h = highest_normal_form(df, key, spec["fds"], spec["mvds"], spec["jds"])
         frames.append(h.select(F.lit(t).alias("table_name"), "highest_form", "first_failure"))
     return union_all(frames)
 
