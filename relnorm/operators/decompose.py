@@ -34,6 +34,7 @@ from relnorm.model import (
 )
 from relnorm.operators.checks import check_1nf, fd_groups, mvd_summary, union_all
 from relnorm.operators.relational import lossless_counts, null_safe_join, project_distinct, rejoin_components
+from relnorm.session import side_by_side, stage
 
 # ---------------------------------------------------------------- 1NF
 
@@ -121,20 +122,39 @@ def to_1nf(df: DataFrame, key: Sequence[str], fds: Sequence[FD] = (), lists: Seq
 
 # ---------------------------------------------------------------- quarantine
 
+# Up to so many broken left-side values of one FD are sent to every task.
+MOST_SENT = 2_000_000
+
+
 def flag_quarantine(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
     """``df`` with a boolean ``__bad``: the row sits in a group that breaks some FD.
 
     A group breaks ``X -> Y`` when rows equal on X (null equal to null)
-    differ on Y. The violating left-side values are usually few; adaptive
-    execution broadcasts them at run time when they are small, so the wide
-    rows are not shuffled once per FD.
+    differ on Y.
+    """
+    return flag_groups(df, fds, [fd_groups(df, fd.lhs, fd.rhs).filter(F.col("variants") > 1) for fd in fds])
+
+
+def flag_groups(df: DataFrame, fds: Sequence[FD], broken: Sequence[DataFrame]) -> DataFrame:
+    """``df`` with a boolean ``__bad``: the row's left side of some FD is among that FD's ``broken`` ones.
+
+    The broken left sides are computed first, so that their number is known:
+    usually they are few and go to the rows, which then stay where they are.
+    FDs with more than ``MOST_SENT`` are looked up on the left-side columns
+    alone, and the rows are shuffled once for all of them.
     """
-    flagged = df.withColumn("__bad", F.lit(False))
-    for i, fd in enumerate(fds):
-        bad = fd_groups(df, fd.lhs, fd.rhs).filter(F.col("variants") > 1).select(*fd.lhs).withColumn(f"__v{i}", F.lit(True))
-        flagged = null_safe_join(flagged, bad, list(fd.lhs), "left")
-        flagged = flagged.withColumn("__bad", F.col("__bad") | F.coalesce(F.col(f"__v{i}"), F.lit(False))).drop(f"__v{i}")
-    return flagged
+    broken = side_by_side(lambda pair: stage(pair[1].select(*pair[0].lhs)), zip(fds, broken, strict=True))
+    sizes = side_by_side(DataFrame.count, broken)
+    marks = [(fd.lhs, F.broadcast(b)) for fd, b, n in zip(fds, broken, sizes, strict=True) if 0 < n <= MOST_SENT]
+    many = [(fd.lhs, b) for fd, b, n in zip(fds, broken, sizes, strict=True) if n > MOST_SENT]
+    if many:
+        sides = ordered({c for lhs, _ in many for c in lhs}, df.columns)
+        marks.append((sides, union_all([null_safe_join(df.select(*sides), b, lhs, "left_semi") for lhs, b in many]).distinct()))
+    flagged, bad = df, F.lit(False)
+    for i, (columns, values) in enumerate(marks):
+        flagged = null_safe_join(flagged, values.withColumn(f"__v{i}", F.lit(True)), columns, "left")
+        bad = bad | F.col(f"__v{i}").isNotNull()
+    return flagged.select(*df.columns, bad.alias("__bad"))
 
 
 def split_quarantine(df: DataFrame, fds: Sequence[FD]) -> tuple[DataFrame, DataFrame]:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from relnorm.functions.cells import split_cell
 from relnorm.model import FD
 from relnorm.operators.checks import union_all
-from relnorm.operators.decompose import list_columns, retire_columns
-from relnorm.operators.relational import null_safe_join, row_fingerprint
+from relnorm.operators.decompose import flag_groups, list_columns, retire_columns
+from relnorm.operators.relational import row_fingerprint
 from relnorm.plans.pipeline import prepare_rows, project_relations
 from relnorm.session import side_by_side, stage
 from relnorm.sources.buckets import BucketStore, Change
@@ -69,13 +69,6 @@ def group_table(fd: FD) -> str:
     return "groups_" + "_".join(fd.lhs)
 
 
-def in_broken_groups(rows: DataFrame, fds: Sequence[FD], broken: Sequence[DataFrame]) -> DataFrame:
-    """``rows`` with ``__bad``: whether a row's left side of any dependency is among the broken ones."""
-    for i, (fd, groups) in enumerate(zip(fds, broken, strict=True)):
-        rows = null_safe_join(rows, groups.select(*fd.lhs, F.lit(True).alias(f"__v{i}")), fd.lhs, "left")
-    return rows.withColumn("__bad", F.coalesce(*(F.col(f"__v{i}") for i in range(len(fds))), F.lit(False))).drop(*(f"__v{i}" for i in range(len(fds))))
-
-
 def write_initial(df: DataFrame, key: Sequence[str], fds: Sequence[FD], base: str, drop: Sequence[str] = (), buckets: int = 16) -> RelationStore:
     """Normalize ``df`` from scratch into a store at ``base``, replacing what an earlier one there says."""
     rows = stage(prepare_rows(df, drop=drop))
@@ -85,7 +78,7 @@ def write_initial(df: DataFrame, key: Sequence[str], fds: Sequence[FD], base: st
 def _write_all(tables: BucketStore, rows: DataFrame, key: tuple[str, ...], fds: tuple[FD, ...], drop: tuple[str, ...], lists: list[str]) -> RelationStore:
     checked = retire_columns(fds, lists)
     groups = side_by_side(lambda fd: stage(groups_of(rows, fd)), checked)
-    flagged = stage(in_broken_groups(rows, checked, [g.where("broken") for g in groups]))
+    flagged = stage(flag_groups(rows, checked, [g.where("broken") for g in groups]))
     kept = flagged.where("NOT __bad").drop("__bad")
     children, relations, _ = project_relations(kept, key, fds, lists)
     store = RelationStore(tables, key, fds, drop, lists, {r.name: r.columns for r in (*children, *relations)})
@@ -130,8 +123,8 @@ def merge_batch(store: RelationStore, batch: DataFrame) -> RelationStore:
     changes = [Change(group_table(fd), state.drop("was_broken"), fd.lhs, touched) for fd, (state, touched, _) in zip(fds, found, strict=True)]
     broken = [state.where("broken") for state, *_ in found]
     hit = [(fd, state.where("broken AND NOT was_broken")) for fd, (state, _, newly) in zip(fds, found, strict=True) if newly]
-    judged = in_broken_groups(new, fds, broken)
-    moved = in_broken_groups(tables.read("kept"), [fd for fd, _ in hit], [g for _, g in hit]).where("__bad") if hit else judged.limit(0)
+    judged = flag_groups(new, fds, broken)
+    moved = flag_groups(tables.read("kept"), [fd for fd, _ in hit], [g for _, g in hit]).where("__bad") if hit else judged.limit(0)
     delta = stage(judged.withColumn("by", F.lit(1)).unionByName(moved.withColumn("by", F.lit(-1))))
 
     added, gone = delta.where("by = 1 AND NOT __bad"), delta.where("by = -1")
