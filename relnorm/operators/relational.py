@@ -226,7 +226,8 @@ def rejoin_components(df: DataFrame, components: Sequence[Sequence[str]]) -> Dat
     """Natural join of the distinct projections of ``df`` on ``components``, as a set.
 
     Three pairwise components of a three-column table use ``triangle_join``;
-    other shapes join in a connected order and then remove duplicates.
+    other shapes join in a connected order; as the projections are sets and
+    all their columns stay, no joined row repeats.
     """
     comps = [tuple(c) for c in components]
     cols = list(df.columns)
@@ -236,4 +237,4 @@ def rejoin_components(df: DataFrame, components: Sequence[Sequence[str]]) -> Dat
             return triangle_join(df, a, b, c)
     rels = [Relation("_".join(c), project_distinct(df, c), tuple(c)) for c in comps]
     out_cols = [c for c in cols if any(c in comp for comp in comps)]
-    return natural_join(rels).select(*out_cols).distinct()
+    return natural_join(rels).select(*out_cols)

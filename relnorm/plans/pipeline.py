@@ -158,8 +158,13 @@ def normalize_and_write(rows: DataFrame, key: Sequence[str], fds: Sequence[FD],
 
 
 def rejoin(relations: Sequence[Relation], columns: Sequence[str]) -> DataFrame:
-    """Natural join of relations (null equal to null), distinct, on ``columns``."""
-    return natural_join(relations).select(*columns).distinct()
+    """Natural join of relations (null equal to null), distinct, on ``columns``.
+
+    Relations are sets, so their join repeats a row only if a column is left out.
+    """
+    joined = natural_join(relations)
+    whole = set(joined.columns) <= set(columns)
+    return joined.select(*columns) if whole else joined.select(*columns).distinct()
 
 
 def lossless_report(original: DataFrame, relations: Sequence[Relation]) -> DataFrame:
