@@ -32,7 +32,7 @@ from relnorm.model import (
     proper_parts,
     relation_name,
 )
-from relnorm.operators.checks import check_1nf, fd_groups, mvd_summary, union_all
+from relnorm.operators.checks import check_1nf, fd_groups, mvd_partners, partners_summary, union_all
 from relnorm.operators.relational import lossless_counts, null_safe_join, project_distinct, rejoin_components
 from relnorm.session import side_by_side, stage
 
@@ -281,12 +281,28 @@ def lost_fds(decomposition: Decomposition, fds: Sequence[FD]) -> list[FD]:
 
 # ---------------------------------------------------------------- 4NF and 5NF
 
-def holding_mvds(df: DataFrame, mvds: Sequence[MVD], is_set: bool = False) -> list[MVD]:
-    """Those of ``mvds`` that hold in the rows, from one job. ``is_set`` says that no row repeats."""
-    if not mvds:
-        return []
-    rows = union_all([mvd_summary(df, m, is_set=is_set).select(F.lit(i).alias("i"), "holds") for i, m in enumerate(mvds)]).collect()
-    return [mvds[i] for i in sorted(r["i"] for r in rows if r["holds"])]
+def holding_mvds(df: DataFrame, mvds: Sequence[MVD], is_set: bool = False) -> dict[MVD, DataFrame]:
+    """Those of ``mvds`` that hold in the rows, each with its ``mvd_partners``. ``is_set`` says that no row repeats."""
+    partners = {m: stage(mvd_partners(df, m, is_set=is_set)) for m in mvds}
+    if not partners:
+        return {}
+    rows = union_all([partners_summary(p, m.lhs).select(F.lit(i).alias("i"), "holds") for i, (m, p) in enumerate(partners.items())]).collect()
+    holds = {r["i"] for r in rows if r["holds"]}
+    return {m: p for i, (m, p) in enumerate(partners.items()) if i in holds}
+
+
+def split_on_mvd(df: DataFrame, mvd: MVD, partners: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows of ``df`` on X and Y, and on X and the rest, for an MVD ``X ->> Y`` that holds.
+
+    With its ``mvd_partners`` the first part is known. As every Y of an X has
+    the same partners, the second part is read from the rows of one Y each.
+    """
+    xy = ordered([*mvd.lhs, *mvd.rhs], df.columns)
+    xz = [c for c in df.columns if c not in mvd.rhs]
+    if partners is None:
+        return project_distinct(df, xy), project_distinct(df, xz)
+    one = partners.groupBy(*mvd.lhs).agg(F.min(F.struct(*mvd.rhs)).alias("__one")).select(*mvd.lhs, "__one.*")
+    return partners.select(*xy), project_distinct(null_safe_join(df, one, xy, "left_semi"), xz)
 
 
 def to_4nf(rel: Relation, mvds: Sequence[MVD], fds: Sequence[FD] = (), is_set: bool = False) -> Decomposition:
@@ -300,32 +316,31 @@ def to_4nf(rel: Relation, mvds: Sequence[MVD], fds: Sequence[FD] = (), is_set: b
     unless an FD says less. ``is_set`` says that no row of ``rel`` repeats.
     """
     out = Decomposition(fds=tuple(fds))
-    work: list[tuple[Relation, Sequence[str], list[MVD]]] = [(rel, rel.columns, [])]
+    work: list[tuple[Relation, Sequence[str], dict[MVD, DataFrame]]] = [(rel, rel.columns, {})]
     while work:
         r, table, known = work.pop(0)
         cols = list(r.columns)
         own_fds = project_fds(fds, table)
-        found = fourth_form_violation(cols, table, known, own_fds)
+        found = fourth_form_violation(cols, table, list(known), own_fds)
         if found is None:
             parts = [MVD(m.lhs, [c for c in m.rhs if c in cols and c not in m.lhs]) for m in mvds if set(m.lhs) <= set(cols)]
             tested = [m for m in dict.fromkeys(parts) if m.rhs and len(m.lhs) + len(m.rhs) < len(cols) and not is_superkey(m.lhs, cols, fds)]
             table, known = cols, holding_mvds(r.df, tested, is_set or r is not rel)
             own_fds = project_fds(fds, table)
-            found = fourth_form_violation(cols, table, known, own_fds)
+            found = fourth_form_violation(cols, table, list(known), own_fds)
         if found is None:
             out.add(r)
             continue
-        xy = ordered([*found.lhs, *found.rhs], cols)
-        xz = tuple(c for c in cols if c not in found.rhs)
+        parts = split_on_mvd(r.df, found, known.get(found) if table == cols else None)
         named = relation_name(ordered(found.lhs, cols), "_4NF_relation"), relation_name(ordered(found.lhs, cols), "_final_relation")
-        work = [(Relation(name, project_distinct(r.df, part), candidate_key(part, project_fds(fds, part))), table, known)
-                for name, part in zip(named, (xy, xz), strict=True)] + work
+        work = [(Relation(name, part, candidate_key(part.columns, project_fds(fds, part.columns))), table, known)
+                for name, part in zip(named, parts, strict=True)] + work
     return out
 
 
 def jd_holds(df: DataFrame, jd: JD) -> bool:
     """True when the natural join of the JD's projections adds no row."""
-    counts = lossless_counts(df.distinct(), rejoin_components(df, jd.components)).first()
+    counts = lossless_counts(df, rejoin_components(df, jd.components)).first()
     return counts["spurious"] == 0 and counts["missing"] == 0
 
 
