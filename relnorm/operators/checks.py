@@ -86,6 +86,23 @@ def fd_groups(df: DataFrame, lhs: Sequence[str], rhs: Sequence[str]) -> DataFram
     )
 
 
+def fd_sides(df: DataFrame, fd: FD, retired: Sequence[str] = ()) -> DataFrame:
+    """One row per left side: ``lines``, whether the right side differs (``broken``), and whether it does without the ``retired`` columns (``bad``).
+
+    A right side differs if the least and greatest of its 64-bit hashes do, so
+    one shuffle of fixed-size rows is enough. Hashes are only compared within
+    a group: one with different right sides passes for whole with probability 2^-64.
+    """
+    rhs = [c for c in fd.rhs if c not in fd.lhs]
+    check_columns(df.columns, fd.lhs, rhs)
+    left = [] if set(fd.lhs) & set(retired) else [c for c in rhs if c not in retired]
+    sides = {name: columns for name, columns in (("__left", left), ("__gone", [c for c in rhs if c not in left])) if columns}
+    marked = df.select(*fd.lhs, *(row_fingerprint(columns)["h1"].alias(name) for name, columns in sides.items()))
+    differ = {name: F.min(name) != F.max(name) for name in sides}
+    broken = reduce(lambda a, b: a | b, differ.values(), F.lit(False))
+    return marked.groupBy(*fd.lhs).agg(F.count(F.lit(1)).alias("lines"), broken.alias("broken"), differ.get("__left", F.lit(False)).alias("bad"))
+
+
 def check_fd(df: DataFrame, lhs: Sequence[str], rhs: Sequence[str]) -> DataFrame:
     """Violations of ``lhs -> rhs``: lhs values with more than one distinct rhs tuple.
 

@@ -32,8 +32,8 @@ from relnorm.model import (
     proper_parts,
     relation_name,
 )
-from relnorm.operators.checks import check_1nf, fd_groups, mvd_partners, partners_summary, union_all
-from relnorm.operators.relational import lossless_counts, null_safe_join, project_distinct, rejoin_components
+from relnorm.operators.checks import check_1nf, fd_sides, mvd_partners, partners_summary, union_all
+from relnorm.operators.relational import MOST_SENT, lossless_counts, null_safe_join, project_distinct, rejoin_components, row_fingerprint
 from relnorm.session import side_by_side, stage
 
 # ---------------------------------------------------------------- 1NF
@@ -122,26 +122,23 @@ def to_1nf(df: DataFrame, key: Sequence[str], fds: Sequence[FD] = (), lists: Seq
 
 # ---------------------------------------------------------------- quarantine
 
-# Up to so many broken left-side values of one FD are sent to every task.
-MOST_SENT = 2_000_000
-
-
-def flag_quarantine(df: DataFrame, fds: Sequence[FD]) -> DataFrame:
+def flag_quarantine(df: DataFrame, fds: Sequence[FD], staged: bool = False) -> DataFrame:
     """``df`` with a boolean ``__bad``: the row sits in a group that breaks some FD.
 
     A group breaks ``X -> Y`` when rows equal on X (null equal to null)
     differ on Y.
     """
-    return flag_groups(df, fds, [fd_groups(df, fd.lhs, fd.rhs).filter(F.col("variants") > 1) for fd in fds])
+    return flag_groups(df, fds, [fd_sides(df, fd).where("broken") for fd in fds], staged)
 
 
-def flag_groups(df: DataFrame, fds: Sequence[FD], broken: Sequence[DataFrame]) -> DataFrame:
+def flag_groups(df: DataFrame, fds: Sequence[FD], broken: Sequence[DataFrame], staged: bool = False) -> DataFrame:
     """``df`` with a boolean ``__bad``: the row's left side of some FD is among that FD's ``broken`` ones.
 
     The broken left sides are computed first, so that their number is known:
     usually they are few and go to the rows, which then stay where they are.
     FDs with more than ``MOST_SENT`` are looked up on the left-side columns
-    alone, and the rows are shuffled once for all of them.
+    alone, and the rows are shuffled once for all of them. With ``staged`` the
+    flagged rows are computed once, unless no group is broken.
     """
     broken = side_by_side(lambda pair: stage(pair[1].select(*pair[0].lhs)), zip(fds, broken, strict=True))
     sizes = side_by_side(DataFrame.count, broken)
@@ -154,7 +151,28 @@ def flag_groups(df: DataFrame, fds: Sequence[FD], broken: Sequence[DataFrame]) -
     for i, (columns, values) in enumerate(marks):
         flagged = null_safe_join(flagged, values.withColumn(f"__v{i}", F.lit(True)), columns, "left")
         bad = bad | F.col(f"__v{i}").isNotNull()
-    return flagged.select(*df.columns, bad.alias("__bad"))
+    flagged = flagged.select(*df.columns, bad.alias("__bad"))
+    return stage(flagged) if staged and marks else flagged
+
+
+def sides_summaries(df: DataFrame, fds: Sequence[FD], sides: Sequence[DataFrame]) -> DataFrame:
+    """``fd_summaries`` from the FDs' computed ``fd_sides``: only rows of broken groups are looked at again, to count their right sides."""
+    broken = [s.where("broken").select(*fd.lhs) for fd, s in zip(fds, sides, strict=True)]
+    sizes = side_by_side(DataFrame.count, broken)
+    rows = []
+    for fd, s, b, n in zip(fds, sides, broken, sizes, strict=True):
+        rhs = [c for c in fd.rhs if c not in fd.lhs]
+        zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+        parts = s.select("lines", one.alias("group"), F.col("broken").cast("bigint").alias("broken"), (~F.col("broken")).cast("bigint").alias("pairs"))
+        if n:
+            marked = df.select(*fd.lhs, row_fingerprint(rhs).alias("__mark"))
+            pairs = null_safe_join(marked, F.broadcast(b) if n <= MOST_SENT else b, fd.lhs, "left_semi").distinct()
+            parts = parts.unionByName(pairs.select(zero.alias("lines"), zero.alias("group"), zero.alias("broken"), one.alias("pairs")))
+        names = {"lines": "rows", "group": "groups", "broken": "violating_groups", "pairs": "distinct_pairs"}
+        counts = parts.agg(*(F.coalesce(F.sum(c), zero).alias(name) for c, name in names.items()))
+        rows.append(counts.select(F.array(*map(F.lit, fd.lhs)).alias("lhs"), F.array(*map(F.lit, rhs)).cast("array<string>").alias("rhs"), "*",
+                                  (F.col("violating_groups") == 0).alias("holds")))
+    return union_all(rows)
 
 
 def split_quarantine(df: DataFrame, fds: Sequence[FD]) -> tuple[DataFrame, DataFrame]:

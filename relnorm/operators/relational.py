@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relnorm.model import Relation
+from relnorm.session import stage
+
+# Up to so many values are sent to every task.
+MOST_SENT = 2_000_000
 
 
 def project_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,6 +54,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
+def few(rows: DataFrame) -> DataFrame:
+    """``rows`` to look up: sent to every task unless they are many, so that what is searched is not shuffled."""
+    return F.broadcast(rows) if rows.count() <= MOST_SENT else rows
+
+
 def natural_join(relations: Sequence[DataFrame | Relation]) -> DataFrame:
     """Natural join of relations, null equal to null, in a connected order.
 
@@ -120,6 +129,26 @@ def row_fingerprint(columns: Sequence[str]) -> Column:
     return F.struct(F.xxhash64(F.lit(1), *parts).alias("h1"), F.xxhash64(F.lit(2), *parts).alias("h2"))
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """The distinct rows of ``df``, where only rows that are repeated are shuffled.
+
+    Repeats are found by the rows' fingerprints. With more than ``MOST_SENT``
+    different repeated rows, all rows are shuffled.
+    """
+    df = stage(df)
+    marks = df.select(row_fingerprint(df.columns).alias("__mark")).select("__mark.*")
+    repeated = stage(marks.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    different = repeated.count()
+    if different > MOST_SENT:
+        return df.distinct()
+    if not different:
+        return df
+    marked = df.withColumn("__mark", row_fingerprint(df.columns))
+    same = (F.col("__mark.h1") == repeated["h1"]) & (F.col("__mark.h2") == repeated["h2"])
+    once, again = (marked.join(F.broadcast(repeated), same, how).select(*df.columns) for how in ("left_anti", "left_semi"))
+    return once.unionByName(again.distinct())
+
+
 def lossless_counts(original: DataFrame, rejoined: DataFrame, exact: bool = False) -> DataFrame:
     """One row: original_rows, rejoined_rows, missing, spurious (distinct rows, null equal).
 
@@ -142,10 +171,33 @@ def lossless_counts(original: DataFrame, rejoined: DataFrame, exact: bool = Fals
     )
 
 
+def narrow_columns(original: DataFrame, relations: Sequence[Relation]) -> tuple[DataFrame, list[Relation]]:
+    """A table and its relations, where columns that only one relation has become one fingerprint.
+
+    Nothing is joined on such columns, so the relations join to the same rows,
+    and these are shuffled without their text. Up to two columns stay as they are.
+    """
+    narrow, whole = [], original.select("*")
+    for i, r in enumerate(relations):
+        own = [c for c in r.columns if c not in r.key and not any(c in o.columns for o in relations if o is not r)]
+        if len(own) > 2:
+            mark = row_fingerprint(own).alias(f"__own{i}")
+            r = Relation(r.name, r.df.select(*(c for c in r.columns if c not in own), mark), r.key)
+            whole = whole.select(*(c for c in whole.columns if c not in own), mark)
+        narrow.append(r)
+    return whole, narrow
+
+
+def rejoin_counts(original: DataFrame, relations: Sequence[Relation]) -> DataFrame:
+    """``lossless_counts`` of a table and the natural join of its relations."""
+    whole, narrow = narrow_columns(original, relations)
+    return lossless_counts(whole, natural_join(narrow).select(*whole.columns))
+
+
 def check_lossless(original: DataFrame, projections: Sequence[DataFrame | Relation]) -> DataFrame:
     """Do these projections join back to ``original``? Counts of missing and spurious rows."""
-    rejoined = natural_join(projections)
-    return lossless_counts(original, rejoined).withColumn("lossless", (F.col("missing") == 0) & (F.col("spurious") == 0))
+    relations = [r if isinstance(r, Relation) else Relation(f"r{i}", r, tuple(r.columns)) for i, r in enumerate(projections)]
+    return rejoin_counts(original, relations).withColumn("lossless", (F.col("missing") == 0) & (F.col("spurious") == 0))
 
 
 def pairwise_join_rows(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

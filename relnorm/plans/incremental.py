@@ -2,7 +2,7 @@
 
 Beside the kept rows, the quarantine and the relations, the store keeps what it
 needs to change them in place: for each dependency, one row per left side with
-a fingerprint of its right side and whether it is broken; and for each row of a
+a hash of its right side and whether it is broken; and for each row of a
 relation, how many kept rows it comes from. New rows can break groups but never
 repair them. So a merge looks up the left sides it brings, moves the rows of
 groups it breaks to the quarantine, and adds or takes away relation rows by
@@ -21,7 +21,7 @@ from relnorm.functions.cells import split_cell
 from relnorm.model import FD
 from relnorm.operators.checks import union_all
 from relnorm.operators.decompose import flag_groups, list_columns, retire_columns
-from relnorm.operators.relational import row_fingerprint
+from relnorm.operators.relational import few, row_fingerprint
 from relnorm.plans.pipeline import prepare_rows, project_relations
 from relnorm.session import side_by_side, stage
 from relnorm.sources.buckets import BucketStore, Change
@@ -60,8 +60,8 @@ def relation_rows(rows: DataFrame, columns: Sequence[str], lists: Sequence[str])
 
 
 def groups_of(rows: DataFrame, fd: FD) -> DataFrame:
-    """One row per left side: a fingerprint of its right side, and whether it has several."""
-    marked = rows.select(*fd.lhs, row_fingerprint(fd.rhs).alias("right"))
+    """One row per left side: a 64-bit hash of its right side, and whether it has several."""
+    marked = rows.select(*fd.lhs, row_fingerprint(fd.rhs)["h1"].alias("right"))
     return marked.groupBy(*fd.lhs).agg(F.min("right").alias("right"), (F.min("right") != F.max("right")).alias("broken"))
 
 
@@ -78,7 +78,7 @@ def write_initial(df: DataFrame, key: Sequence[str], fds: Sequence[FD], base: st
 def _write_all(tables: BucketStore, rows: DataFrame, key: tuple[str, ...], fds: tuple[FD, ...], drop: tuple[str, ...], lists: list[str]) -> RelationStore:
     checked = retire_columns(fds, lists)
     groups = side_by_side(lambda fd: stage(groups_of(rows, fd)), checked)
-    flagged = stage(flag_groups(rows, checked, [g.where("broken") for g in groups]))
+    flagged = flag_groups(rows, checked, [g.where("broken") for g in groups], staged=True)
     kept = flagged.where("NOT __bad").drop("__bad")
     children, relations, _ = project_relations(kept, key, fds, lists)
     store = RelationStore(tables, key, fds, drop, lists, {r.name: r.columns for r in (*children, *relations)})
@@ -130,7 +130,7 @@ def merge_batch(store: RelationStore, batch: DataFrame) -> RelationStore:
     added, gone = delta.where("by = 1 AND NOT __bad"), delta.where("by = -1")
     kept_delta = stage(added.unionByName(gone).drop("__bad"))
     at = tables.touched(kept_delta, order)
-    kept = tables.read("kept", at).select("*", mark).join(gone.select(mark), "__mark", "left_anti").drop("__mark")
+    kept = tables.read("kept", at).select("*", mark).join(few(gone.select(mark)), "__mark", "left_anti").drop("__mark")
     changes.append(Change("kept", kept.unionByName(added.select(*columns)), order, at))
     set_aside = delta.where("__bad").select(*columns)
     at = tables.touched(set_aside, order)

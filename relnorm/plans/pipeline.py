@@ -21,16 +21,18 @@ from relnorm.operators.decompose import (
     determinant_of,
     list_columns,
     retire_columns,
+    flag_groups,
     flag_quarantine,
+    sides_summaries,
     synthesize_3nf,
     to_4nf,
     to_5nf,
     to_bcnf,
 )
-from relnorm.operators.checks import fd_summaries
-from relnorm.operators.relational import check_lossless, natural_join
+from relnorm.operators.checks import fd_sides
+from relnorm.operators.relational import check_lossless, distinct_rows, natural_join, rejoin_counts
 from relnorm.sources.sinks import relation_summary, write_relations
-from relnorm.session import materialize, stage
+from relnorm.session import materialize, side_by_side, stage
 
 
 def prepare_rows(df: DataFrame, drop: Sequence[str] = (), trim: bool = True,
@@ -39,7 +41,7 @@ def prepare_rows(df: DataFrame, drop: Sequence[str] = (), trim: bool = True,
     df = df.drop(*drop)
     if trim:
         df = clean_text_columns(df, null_tokens)
-    return df.distinct()
+    return distinct_rows(df)
 
 
 @dataclass
@@ -54,6 +56,7 @@ class Normalized:
     children: list[Relation] = field(default_factory=list)
     relations: list[Relation] = field(default_factory=list)
     lost_fds: tuple[FD, ...] = ()
+    sides: list[DataFrame] = field(default_factory=list)
 
     @property
     def all_relations(self) -> list[Relation]:
@@ -62,7 +65,7 @@ class Normalized:
 
 def normalize(rows: DataFrame, key: Sequence[str], fds: Sequence[FD], lists: Sequence[str] | None = None,
               target: NormalForm = NormalForm.THIRD, mvds: Sequence[MVD] = (), jds: Sequence[JD] = (),
-              staged: bool = False) -> Normalized:
+              staged: bool = False, keep_sides: bool = False) -> Normalized:
     """Normalize prepared rows up to ``target``.
 
     List columns (a comma in some cell, outside the key, unless given) move to
@@ -74,16 +77,22 @@ def normalize(rows: DataFrame, key: Sequence[str], fds: Sequence[FD], lists: Seq
 
     The prepared rows (unless ``staged`` says they already are) and the rows
     flagged by the dependency checks are each computed once into the shared
-    checkpoint folder, since every relation reads them.
+    checkpoint folder, since every relation reads them. ``keep_sides`` also
+    keeps the ``fd_sides`` of every declared FD there.
     """
     rows = rows if staged else stage(rows)
     lists = [c for c in list_columns(rows) if c not in key] if lists is None else list(lists)
     remaining = retire_columns(fds, lists)
-    flagged = stage(flag_quarantine(rows, remaining))
+    sides = side_by_side(lambda fd: stage(fd_sides(rows, fd, lists)), fds) if keep_sides else []
+    if keep_sides:
+        checked = [(fd, s.where("bad")) for fd, s in zip(fds, sides, strict=True) if retire_columns([fd], lists)]
+        flagged = flag_groups(rows, [fd for fd, _ in checked], [bad for _, bad in checked], staged=True)
+    else:
+        flagged = flag_quarantine(rows, remaining, staged=True)
     kept = flagged.filter(~F.col("__bad")).drop("__bad")
     quarantine = flagged.filter(F.col("__bad")).drop("__bad")
     children, relations, lost = project_relations(kept, key, fds, lists, target, mvds, jds)
-    return Normalized(rows, kept, quarantine, lists, remaining, children, relations, lost)
+    return Normalized(rows, kept, quarantine, lists, remaining, children, relations, lost, sides)
 
 
 def project_relations(kept: DataFrame, key: Sequence[str], fds: Sequence[FD], lists: Sequence[str],
@@ -140,14 +149,14 @@ def normalize_and_write(rows: DataFrame, key: Sequence[str], fds: Sequence[FD],
     """
     out_dir = out_dir.rstrip("/")
     staged = materialize(rows, f"{out_dir}/staging/rows")
-    n = normalize(staged, key, fds, lists, target, mvds, jds, staged=True)
+    n = normalize(staged, key, fds, lists, target, mvds, jds, staged=True, keep_sides=True)
     n.quarantine = materialize(n.quarantine, f"{out_dir}/quarantine")
     written = write_relations(n.all_relations, f"{out_dir}/relations")
     n.children = [written[r.name] for r in n.children]
     n.relations = [written[r.name] for r in n.relations]
     rows.sparkSession.createDataFrame([(fd.label(),) for fd in n.lost_fds], "fd string").write.mode("overwrite").parquet(f"{out_dir}/lost_fds")
     if fds:
-        fd_summaries(staged, fds).write.mode("overwrite").parquet(f"{out_dir}/dependencies")
+        sides_summaries(staged, fds, n.sides).write.mode("overwrite").parquet(f"{out_dir}/dependencies")
     if verify and n.relations:
         kept_flat = n.kept.drop(*n.lists)
         covered = [c for c in kept_flat.columns if any(c in r.columns for r in n.relations)]
@@ -169,11 +178,7 @@ def rejoin(relations: Sequence[Relation], columns: Sequence[str]) -> DataFrame:
 
 def lossless_report(original: DataFrame, relations: Sequence[Relation]) -> DataFrame:
     """One row: relations, original_rows, rejoined_rows, missing, spurious."""
-    from relnorm.operators.relational import lossless_counts
-
-    cols = list(original.columns)
-    counts = lossless_counts(original, natural_join(relations).select(*cols))
-    return counts.select(F.lit(len(relations)).cast("int").alias("relations"), "*")
+    return rejoin_counts(original, relations).select(F.lit(len(relations)).cast("int").alias("relations"), "*")
 
 
 def rejoin_summary(original: DataFrame, relations: Sequence[Relation]) -> DataFrame:

@@ -34,7 +34,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     This cuts lineage: later stages read the written table instead of
     recomputing the plan, and a lost executor costs only its own tasks.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 
@@ -44,10 +44,11 @@ def stage(df: DataFrame) -> DataFrame:
     Used where an expensive plan (cleaning, dependency checks, joins) feeds
     several relations: without it each relation would recompute the plan.
     The rows are Parquet in a new folder, so each relation reads only its own
-    columns and the loss of an executor does not lose them.
+    columns and the loss of an executor does not lose them. They are packed
+    tightly, as the disk is slower than unpacking.
     """
     path = f"{shared_dir(df.sparkSession)}/relnorm/stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

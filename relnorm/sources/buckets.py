@@ -84,9 +84,12 @@ class BucketStore:
                 self._enter(e)
 
     def _write(self, change: Change) -> list[tuple]:
-        """Write one table's changed buckets to a new folder and return their manifest entries."""
+        """Write one table's changed buckets to a new folder and return their manifest entries.
+
+        Each task writes its own file to a bucket, which saves a shuffle of all rows.
+        """
         folder = f"{self.base}/{change.name}/{uuid.uuid4().hex}"
-        change.rows.withColumn("_bucket", self.bucket(change.by)).repartition("_bucket").write.partitionBy("_bucket").parquet(folder)
+        change.rows.withColumn("_bucket", self.bucket(change.by)).write.partitionBy("_bucket").parquet(folder, compression="zstd")
         files = self.spark.read.schema(change.rows.schema).parquet(folder).inputFiles()
         filled = {int(f.split("/_bucket=")[1].split("/")[0]) for f in files if "/_bucket=" in f}
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in change.rows.schema)
