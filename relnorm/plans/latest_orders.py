@@ -6,14 +6,15 @@ each value that an order, customer, drink or food has more than one of is the la
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relnorm.functions.cells import clean_text_columns
 from relnorm.model import Relation, relation_name
 from relnorm.operators.checks import union_all
 from relnorm.operators.decompose import child_relation
-from relnorm.operators.latest import latest_values, overruled_values
+from relnorm.operators.latest import latest_rows, latest_values, overruled_values
+from relnorm.operators.relational import distinct_rows
 from relnorm.plans.cafe import EXPORT_TIME, FDS, KEY, PACKED, orders
 from relnorm.session import job_dir, stage
 from relnorm.sources.sinks import relation_rows_text, write_relations
@@ -28,8 +29,7 @@ def latest_orders_to_3nf(spark: SparkSession, data_dir: str) -> DataFrame:
     ``overruled`` each value that a later one replaced, with its export time.
     """
     folder = job_dir(spark, "latest_orders", data_dir)
-    newest = F.max(EXPORT_TIME).over(Window.partitionBy("order_id"))
-    rows = stage(clean_text_columns(orders(spark, data_dir)).withColumn("newest", newest).where(F.col(EXPORT_TIME) == F.col("newest")).drop("newest").distinct())
+    rows = stage(distinct_rows(clean_text_columns(latest_rows(orders(spark, data_dir), ["order_id"], EXPORT_TIME))))
     relations, overruled = [], []
     for fd in (fd for fd in FDS if len(fd.lhs) == 1):
         latest = stage(latest_values(rows, fd.lhs, fd.rhs, EXPORT_TIME))
