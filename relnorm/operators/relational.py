@@ -107,6 +107,21 @@ def compare_relations(original: DataFrame, other: DataFrame) -> DataFrame:
     )
 
 
+def compare_sets(original: DataFrame, other: DataFrame) -> DataFrame:
+    """``compare_relations`` of two tables without repeated rows, where ``other`` may be much larger.
+
+    A task keeps only its share of ``original`` in memory and reads through ``other``.
+    """
+    cols = list(original.columns)
+    left = original.select(*cols, F.lit(True).alias("__o")).hint("shuffle_hash")
+    right = other.select(*(F.col(c).alias(f"__r_{c}") for c in cols), F.lit(True).alias("__r"))
+    same = [F.col(c).eqNullSafe(F.col(f"__r_{c}")) for c in cols]
+    missing = F.col("__r").isNull()
+    return left.join(right, same, "full").where(missing | F.col("__o").isNull()).select(
+        *(F.when(missing, F.col(c)).otherwise(F.col(f"__r_{c}")).alias(c) for c in cols),
+        F.when(missing, F.lit("missing")).otherwise(F.lit("spurious")).alias("side"))
+
+
 def _tag_sides(original: DataFrame, other: DataFrame) -> DataFrame:
     cols = list(original.columns)
     u = original.select(*cols, F.lit(1).alias("__o"), F.lit(0).alias("__r")).unionByName(

@@ -18,7 +18,7 @@ from relnorm.operators.audit import audit_4nf, audit_5nf, find_join_dependencies
 from relnorm.operators.checks import mvd_groups, union_all
 from relnorm.operators.decompose import to_4nf, to_5nf
 from relnorm.operators.relational import (
-    compare_relations,
+    compare_sets,
     lossless_counts,
     null_safe_join,
     pairwise_join_rows,
@@ -128,7 +128,7 @@ def compare_two_way_bean_rejoin(spark: SparkSession, data_dir: str) -> DataFrame
     """Rows in exactly one of the table and the roaster-bean / bean-shop rejoin."""
     df = beans(spark, data_dir).select(*BEANS_KEY)
     rejoined = null_safe_join(project_distinct(df, ["roaster_id", "bean_id"]), project_distinct(df, ["bean_id", "shop_id"]), ["bean_id"])
-    return compare_relations(df.distinct(), rejoined.select(*BEANS_KEY))
+    return compare_sets(df.distinct(), rejoined)
 
 
 def find_jds_bean_sourcing(spark: SparkSession, data_dir: str) -> DataFrame:

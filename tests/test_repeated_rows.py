@@ -7,6 +7,7 @@ import pytest
 from relnorm.model import FD, Relation
 from relnorm.operators import relational
 from relnorm.operators.checks import fd_sides, fd_summaries
+from relnorm.operators.latest import latest_rows
 from relnorm.operators.decompose import sides_summaries
 from relnorm.session import stage
 from tests.conftest import rows_of
@@ -47,3 +48,17 @@ def test_rejoined_rows_are_compared_without_their_text(spark):
     assert not any("r#" in line for line in shuffled_columns(counts))
     other = Relation("o", wide.selectExpr("o", "r", "s", "coalesce(t, 'w') AS t", "n").distinct(), ("o",))
     assert relational.rejoin_counts(wide, [split[0], other]).first()[:] == (3, 3, 1, 1)
+
+
+def test_sets_are_compared_with_only_the_original_in_memory(table):
+    original = table.distinct()
+    other = original.where("b != 1").unionByName(original.selectExpr("a", "b + 10 AS b", "c", "d", "note").where("b IN (13, 15)"))
+    found = relational.compare_sets(original, other)
+    assert rows_of(found) == rows_of(relational.compare_relations(original, other))
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().toString() and "BuildLeft" in found._jdf.queryExecution().toString()
+
+
+def test_rows_of_the_latest_time_stay_where_they_are(table):
+    found = latest_rows(table, ["a"], "c")
+    assert rows_of(found, ["a", "b", "c"]) == sorted([(1, 1, 2), (1, 2, 2), (None, 3, 1), (None, 4, 1), (3, 5, 1), (3, 5, 1)], key=repr)
+    assert shuffled_columns(found) == []
