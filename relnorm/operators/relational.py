@@ -193,19 +193,37 @@ def narrow_columns(original: DataFrame, relations: Sequence[Relation]) -> tuple[
     and these are shuffled without their text. Up to two columns stay as they are.
     """
     narrow, whole = [], original.select("*")
-    for i, r in enumerate(relations):
+    for r in relations:
         own = [c for c in r.columns if c not in r.key and not any(c in o.columns for o in relations if o is not r)]
         if len(own) > 2:
-            mark = row_fingerprint(own).alias(f"__own{i}")
+            mark = row_fingerprint(own).alias(f"__own_{r.name}")
             r = Relation(r.name, r.df.select(*(c for c in r.columns if c not in own), mark), r.key)
             whole = whole.select(*(c for c in whole.columns if c not in own), mark)
         narrow.append(r)
     return whole, narrow
 
 
+def join_outer_first(relations: Sequence[Relation]) -> list[Relation]:
+    """Relations where those that share columns with only one other are joined to it, unless that is the one with the widest key.
+
+    Customers then join to orders and not to every line of an order.
+    """
+    rels = list(relations)
+    main = max(rels, key=lambda r: (len(r.key), len(r.columns)))
+    while True:
+        near = {r.name: [o for o in rels if o is not r and set(o.columns) & set(r.columns)] for r in rels}
+        outer = next((r for r in rels if r is not main and len(near[r.name]) == 1 and near[r.name][0] is not main), None)
+        if outer is None:
+            return rels
+        inner = near[outer.name][0]
+        joined = null_safe_join(inner.df, outer.df, [c for c in outer.columns if c in inner.columns])
+        rels = [Relation(r.name, joined, r.key) if r is inner else r for r in rels if r is not outer]
+
+
 def rejoin_counts(original: DataFrame, relations: Sequence[Relation]) -> DataFrame:
     """``lossless_counts`` of a table and the natural join of its relations."""
     whole, narrow = narrow_columns(original, relations)
+    whole, narrow = narrow_columns(whole, join_outer_first(narrow))
     return lossless_counts(whole, natural_join(narrow).select(*whole.columns))
 
 

@@ -62,3 +62,12 @@ def test_rows_of_the_latest_time_stay_where_they_are(table):
     found = latest_rows(table, ["a"], "c")
     assert rows_of(found, ["a", "b", "c"]) == sorted([(1, 1, 2), (1, 2, 2), (None, 3, 1), (None, 4, 1), (3, 5, 1), (3, 5, 1)], key=repr)
     assert shuffled_columns(found) == []
+
+
+def test_outer_relations_are_joined_before_the_lines(spark):
+    lines = spark.createDataFrame([(1, 1, 7, "n", "e"), (1, 2, 7, "n", "e"), (2, 1, None, None, "f")], "o int, p int, c int, name string, town string")
+    split = [Relation("main", lines.select("o", "p"), ("o", "p")), Relation("o", lines.select("o", "c").distinct(), ("o",)),
+             Relation("c", lines.select("c", "name", "town").distinct(), ("c",))]
+    assert [(r.name, r.columns) for r in relational.join_outer_first(split)] == [("main", ("o", "p")), ("o", ("o", "c", "name", "town"))]
+    assert relational.rejoin_counts(lines, split).first()[:] == (3, 3, 0, 0)
+    assert relational.rejoin_counts(lines, [*split[:2], Relation("c", split[2].df.where("c = 7"), ("c",))]).first()[:] == (3, 2, 1, 0)
