@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from relnorm.functions.cells import clean_text_columns
 from relnorm.model import FD, JD, MVD
 from relnorm.operators.audit import highest_normal_form
-from relnorm.operators.checks import fd_groups, key_summary, missing_references, mvd_summary, repeated_rows, union_all
+from relnorm.operators.checks import fd_sides, key_summary, missing_references, mvd_summary, repeated_rows, union_all
 from relnorm.operators.references import suggest_references
 from relnorm.operators.relational import lossless_counts, rejoin_components
 from relnorm.plans.pipeline import normalize_and_write, prepare_rows
@@ -64,8 +64,7 @@ def _violations(df: DataFrame, d: Declaration) -> DataFrame:
     if d.kind == "KEY":
         return key_summary(df, d.lhs).select("violations")
     if d.kind == "FD":
-        g = fd_groups(df, d.lhs, d.rhs)
-        return g.agg(F.count_if(F.col("variants") > 1).cast("bigint").alias("violations"))
+        return fd_sides(df, FD(d.lhs, d.rhs)).agg(F.count_if("broken").cast("bigint").alias("violations"))
     if d.kind == "MVD":
         return mvd_summary(df, MVD(d.lhs, d.rhs)).select(F.col("violating_groups").alias("violations"))
     if d.kind == "JD":
