@@ -33,7 +33,7 @@ from relnorm.model import (
     relation_name,
 )
 from relnorm.operators.checks import check_1nf, fd_sides, mvd_partners, partners_summary, union_all
-from relnorm.operators.relational import MOST_SENT, lossless_counts, null_safe_join, project_distinct, rejoin_components, row_fingerprint
+from relnorm.operators.relational import MOST_SENT, null_safe_join, project_distinct, rejoin_components, row_fingerprint
 from relnorm.session import side_by_side, stage
 
 # ---------------------------------------------------------------- 1NF
@@ -356,10 +356,14 @@ def to_4nf(rel: Relation, mvds: Sequence[MVD], fds: Sequence[FD] = (), is_set: b
     return out
 
 
-def jd_holds(df: DataFrame, jd: JD) -> bool:
-    """True when the natural join of the JD's projections adds no row."""
-    counts = lossless_counts(df, rejoin_components(df, jd.components)).first()
-    return counts["spurious"] == 0 and counts["missing"] == 0
+def jd_holds(df: DataFrame, jd: JD, is_set: bool = False) -> bool:
+    """True when the natural join of the JD's projections adds no row.
+
+    The join has every row of ``df``, so it adds none if it has as many. No
+    row is shuffled to compare the two. ``is_set`` says that no row of ``df`` repeats.
+    """
+    rejoined = rejoin_components(df, jd.components).select(*df.columns)
+    return rejoined.count() == (df if is_set else df.distinct()).count()
 
 
 def projected_jd(jd: JD, columns: Sequence[str]) -> JD | None:
@@ -371,13 +375,13 @@ def projected_jd(jd: JD, columns: Sequence[str]) -> JD | None:
     return JD([ordered(p, columns) for p in most]) if len(most) > 1 else None
 
 
-def to_5nf(rel: Relation, jds: Sequence[JD], fds: Sequence[FD] = ()) -> Decomposition:
+def to_5nf(rel: Relation, jds: Sequence[JD], fds: Sequence[FD] = (), is_set: bool = False) -> Decomposition:
     """Replace the relation by the components of a JD that holds and is not key-implied, until no part splits further.
 
     Each part is tested against what every JD may say about its columns.
     Components are named '<columns>_5NF_relation' and keyed by all their
     columns unless an FD says less; a relation that does not split keeps its
-    name and key.
+    name and key. ``is_set`` says that no row of ``rel`` repeats.
     """
     out = Decomposition(fds=tuple(fds))
     work = [rel]
@@ -385,7 +389,7 @@ def to_5nf(rel: Relation, jds: Sequence[JD], fds: Sequence[FD] = ()) -> Decompos
         r = work.pop(0)
         cols = list(r.columns)
         own = [jd for jd in dict.fromkeys(projected_jd(jd, cols) for jd in jds) if jd and not implied_by_keys(jd.components, r.key, project_fds(fds, cols))]
-        found = next((jd for jd in own if jd_holds(r.df, jd)), None)
+        found = next((jd for jd in own if jd_holds(r.df, jd, is_set or r is not rel)), None)
         if found is None:
             out.add(r)
             continue

@@ -220,11 +220,25 @@ def join_outer_first(relations: Sequence[Relation]) -> list[Relation]:
         rels = [Relation(r.name, joined, r.key) if r is inner else r for r in rels if r is not outer]
 
 
-def rejoin_counts(original: DataFrame, relations: Sequence[Relation]) -> DataFrame:
-    """``lossless_counts`` of a table and the natural join of its relations."""
+def rejoin_counts(original: DataFrame, relations: Sequence[Relation], is_set: bool = False) -> DataFrame:
+    """``lossless_counts`` of a table and the natural join of its relations.
+
+    Both sides are first summed up as their number of rows and a 128-bit
+    fingerprint of all of them, for which no joined row is shuffled. Only if
+    these differ are the rows matched, to count the missing and the spurious.
+    ``is_set`` says that no row of ``original`` repeats.
+    """
     whole, narrow = narrow_columns(original, relations)
     whole, narrow = narrow_columns(whole, join_outer_first(narrow))
-    return lossless_counts(whole, natural_join(narrow).select(*whole.columns))
+    rejoined = natural_join(narrow).select(*whole.columns)
+    marks = [df.select(row_fingerprint(whole.columns).alias("__mark")) for df in (whole, rejoined)]
+    sums = [m.agg(F.count(F.lit(1)).alias("rows"), F.bit_xor("__mark.h1").alias("h1"), F.bit_xor("__mark.h2").alias("h2"))
+            for m in (marks[0] if is_set else marks[0].distinct(), marks[1])]
+    one, other = sums[0].unionByName(sums[1]).collect()
+    if one != other:
+        return lossless_counts(whole, rejoined)
+    return original.sparkSession.createDataFrame(
+        [(one["rows"], one["rows"], 0, 0)], "original_rows bigint, rejoined_rows bigint, missing bigint, spurious bigint")
 
 
 def check_lossless(original: DataFrame, projections: Sequence[DataFrame | Relation]) -> DataFrame:

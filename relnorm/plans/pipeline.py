@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relnorm.functions.cells import NULL_TOKEN, clean_text_columns
-from relnorm.model import FD, JD, MVD, Decomposition, NormalForm, Relation, relation_name
+from relnorm.model import FD, JD, MVD, Decomposition, NormalForm, Relation, is_superkey, relation_name
 from relnorm.operators.decompose import (
     child_relation,
     determinant_of,
@@ -122,13 +122,16 @@ def project_relations(kept: DataFrame, key: Sequence[str], fds: Sequence[FD], li
     if target >= NormalForm.FOURTH and mvds:
         out = Decomposition()
         for r in d:
-            for r2 in to_4nf(r, mvds, remaining):
+            # A relation that is tested is read several times.
+            if any(set(m.lhs) < set(r.columns) and not is_superkey(m.lhs, r.columns, remaining) for m in mvds):
+                r = Relation(r.name, stage(r.df), r.key)
+            for r2 in to_4nf(r, mvds, remaining, is_set=True):
                 out.add(r2)
         d = out
     if target >= NormalForm.FIFTH and jds:
         out = Decomposition()
         for r in d:
-            for r2 in to_5nf(r, jds, remaining):
+            for r2 in to_5nf(r, jds, remaining, is_set=True):
                 out.add(r2)
         d = out
     return children, list(d), lost

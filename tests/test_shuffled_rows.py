@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from relnorm.model import FD, MVD, Relation
-from relnorm.operators import decompose
+from relnorm.model import FD, JD, MVD, NormalForm, Relation
+from relnorm.operators import decompose, relational
 from relnorm.operators.checks import fd_groups, key_groups, mvd_groups, mvd_summary, repeated_rows
-from relnorm.plans.pipeline import rejoin
+from relnorm.plans.pipeline import project_relations, rejoin
 from tests.conftest import rows_of
 
 COLUMNS = "a int, b int, c int, d int, note string"
@@ -75,3 +75,22 @@ def test_joined_relations_are_not_shuffled_once_more(table):
     joined = rejoin([left, right], ["a", "b", "note"])
     assert not any("a#" in line and "note#" in line for line in shuffled_columns(joined))
     assert joined.count() == joined.distinct().count() == 5
+
+
+def test_lossless_split_is_confirmed_without_matching_rows(table, monkeypatch):
+    split = [Relation(n, table.select(*c).distinct(), c[:1]) for n, c in (("l", ("b", "a")), ("r", ("b", "c", "d", "note")))]
+    wrong = [split[0], Relation("r", split[1].df.where("b <> 5"), ("b",))]
+    lossy = relational.rejoin_counts(table, wrong).first()
+    assert lossy["missing"] == 1 and lossy["original_rows"] == 6
+    monkeypatch.setattr(relational, "lossless_counts", None)
+    rows = table.where("b <> 2 AND b <> 1")
+    kept = [Relation(r.name, r.df.where("b <> 2 AND b <> 1"), r.key) for r in split]
+    assert relational.rejoin_counts(rows, kept).first()[:] == (3, 3, 0, 0)
+
+
+def test_relations_tested_for_higher_forms_are_computed_once(spark):
+    rows = spark.createDataFrame([(1, 1, 1), (1, 2, 2), (2, 1, 2), (2, 1, 2), (None, 3, 1)], "o int, d int, f int")
+    pairs = JD([("o", "d"), ("o", "f"), ("d", "f")])
+    _, (whole,), _ = project_relations(rows, ("o", "d", "f"), [], [], NormalForm.FIFTH, [MVD(["o"], ["d"])], [pairs])
+    assert "Aggregate" not in whole.df._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(whole.df) == rows_of(rows.distinct())
