@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from relnorm.operators.checks import check_fd
 from relnorm.plans import cafe
-from relnorm.sources.exports import EXPORT_LINES_SCHEMA, parsed_lines, typed_order_lines
-from relnorm.streaming.exports import ingested_rows, run_export_ingest
+from relnorm.sources.exports import EXPORT_LINES_SCHEMA, parsed_lines, quarantined_lines, typed_order_lines
+from relnorm.streaming.exports import ingested_rows, last_derived, run_export_ingest
 from relnorm.streaming.orders import (
     child_rows,
     header_violations,
@@ -83,6 +84,22 @@ def test_export_ingest_independent_of_arrival(spark, scratch):
     assert rows_of(got) == rows_of(want.select(*got.columns))
 
 
+def test_export_ingest_writes_one_folder_per_batch(spark, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    lines = [line for i in range(1, 6) for line in lines_of(i, f"{i}.csv", UTF8_FILE)]
+    # A made-up line that is too short, which a later batch repeats with the rest of its file.
+    lines.append((999, 1, "1.csv", 99, b"1,2\n"))
+    for part in (lines, lines[-1:]):
+        spark.createDataFrame(part, EXPORT_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        run_export_ingest(spark.readStream.schema(EXPORT_LINES_SCHEMA).parquet(src), out, COLUMNS)
+    for table in ("order_lines", "quarantine"):
+        assert sorted(f for f in os.listdir(f"{out}/{table}") if "=" in f) == ["batch_id=0", "batch_id=1"]
+    parsed = parsed_lines(spark.createDataFrame(lines, EXPORT_LINES_SCHEMA))
+    assert rows_of(ingested_rows(spark, out, COLUMNS)) == rows_of(typed_order_lines(parsed, COLUMNS))
+    assert rows_of(last_derived(spark, out, "quarantine")) == rows_of(quarantined_lines(parsed))
+    assert last_derived(spark, out, "quarantine").where("line_no = 99").count() == 1
+
+
 def test_streams_read_a_file_and_a_folder_alike(spark, data_root, scratch):
     whole = spark.read.parquet(f"{data_root}/sf0.001/{cafe.TABLE}.parquet")
     whole.repartition(3).write.parquet(f"{scratch}/{cafe.TABLE}.parquet")
