@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from relnorm.model import Relation
 from relnorm.operators.checks import union_all
-from relnorm.session import materialize
+from relnorm.session import materialize, stage
 
 
 def _str_array(values: Sequence[str]) -> Column:
@@ -114,6 +114,7 @@ def relation_profile(rel: Relation) -> DataFrame:
 def publish_relations(spark: SparkSession, relations: Iterable[Relation], location: str, database: str) -> tuple[DataFrame, DataFrame]:
     """Profile each relation, check its key on the rows, then create it as a table of ``database``.
 
+    Each relation is computed once, and the profile, the check and the table read its rows.
     A relation whose key fails the check is not created. Each created table
     is external at ``location/<name>``, carries its key and definition as
     table properties, and replaces an earlier table of the same name, so give
@@ -121,7 +122,7 @@ def publish_relations(spark: SparkSession, relations: Iterable[Relation], locati
     definitions (relation, created, definition), which are also written to
     ``profile`` and ``definitions`` at the location.
     """
-    relations, location = list(relations), location.rstrip("/")
+    relations, location = [Relation(r.name, stage(r.df), r.key) for r in relations], location.rstrip("/")
     profile = materialize(union_all([relation_profile(r) for r in relations]), f"{location}/profile")
     right = {r["relation"] for r in profile.where("key_ok").select("relation").distinct().collect()}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}")

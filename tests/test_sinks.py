@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from relnorm.model import Relation
+from relnorm.sources import sinks
 from relnorm.sources.sinks import publish_relations, roundtrip, table_definition
 
 
@@ -28,3 +29,12 @@ def test_publish_skips_relation_with_broken_key(spark, scratch):
     assert table_definition(good).startswith("CREATE TABLE `good_rel`")
     lengths = {r["column"]: r["max_length"] for r in profile.filter("relation = 'good_rel'").collect()}
     assert lengths == {"k": None, "v": 1}
+
+
+def test_published_relations_are_computed_once(spark, scratch, monkeypatch):
+    profiled, profile = [], sinks.relation_profile
+    monkeypatch.setattr(sinks, "relation_profile", lambda r: profiled.append(r) or profile(r))
+    rows = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "a int, note string")
+    sinks.publish_relations(spark, [Relation("once", rows.distinct(), ("a",))], scratch, "relnorm_once")
+    assert "Aggregate" not in profiled[0].df._jdf.queryExecution().optimizedPlan().toString()
+    assert spark.table("relnorm_once.once").count() == 2
