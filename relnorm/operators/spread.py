@@ -29,6 +29,16 @@ def spread_columns(rows: DataFrame, columns: Sequence[str], count: int) -> list[
     return [columns[r["i"]] for r in sorted(even, key=lambda r: (-r["values"], r["i"]))]
 
 
+def dealt_by_group(rows: DataFrame, column: str, sets: int = 1) -> DataFrame:
+    """``rows`` dealt out by ``column``, to be grouped by ``sets`` sets of columns with it: tasks stay as small on a larger table.
+
+    If ``column`` has a frequent value, the rows stay as they are, and Spark
+    groups what each task has of it first.
+    """
+    count = rows.count()
+    return dealt_by(rows, column, sets * count) if spread_columns(rows, [column], count) else rows
+
+
 def first_of(spread: Sequence[str], columns: Iterable[str]) -> str | None:
     """The first of the ``spread`` columns that is in ``columns``, if any."""
     held = set(columns)

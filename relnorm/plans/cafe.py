@@ -32,6 +32,7 @@ from relnorm.operators.decompose import determinant_of, elements_lost_to_null_de
 from relnorm.operators.first_breaks import breaks_by_month, first_breaks
 from relnorm.operators.keys import minimal_keys
 from relnorm.operators.relational import project_distinct
+from relnorm.operators.spread import dealt_by_group
 from relnorm.plans.pipeline import lossless_report, normalize, normalize_and_write, prepare_rows, rejoin
 from relnorm.session import job_dir, stage
 from relnorm.sources.exports import ORDER_LINE_COLUMNS
@@ -93,10 +94,14 @@ GROUP BY order_id HAVING COUNT(*) > 1
 """
 
 
+def key_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key columns of the order lines, each order's in one task, to be grouped by lines, drinks and foods."""
+    return dealt_by_group(orders(spark, data_dir).select(*KEY), "order_id", sets=3)
+
+
 def check_mvd_order_drinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order: do its drinks and foods combine freely (order_id ->> drink_id)?"""
-    triples = orders(spark, data_dir).select(*KEY)
-    g = mvd_groups(triples, ["order_id"], ["drink_id"], ["food_id"])
+    g = mvd_groups(key_triples(spark, data_dir), ["order_id"], ["drink_id"], ["food_id"])
     return g.select("order_id", F.col("rows").cast("bigint").alias("combos"), F.col("left").cast("bigint").alias("drinks"),
                     F.col("right").cast("bigint").alias("foods"), "holds")
 
