@@ -156,8 +156,7 @@ def audit_3nf_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_4nf_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key table (distinct key triples) under order_id ->> drink_id."""
-    triples = orders(spark, data_dir).select(*KEY)
-    a = audit_4nf(triples, MVD_ORDER_DRINKS)
+    a = audit_4nf(key_triples(spark, data_dir), MVD_ORDER_DRINKS)
     return a.select("lhs", "rhs", F.col("groups").alias("orders"), F.col("violating_groups").alias("violating_orders"),
                     "holds", "superkey", "fails_4nf")
 
