@@ -26,9 +26,7 @@ def write_relations(relations: Iterable[Relation], out_dir: str) -> dict[str, Re
     """
     written: dict[str, Relation] = {}
     for r in relations:
-        path = f"{out_dir.rstrip('/')}/{r.name}"
-        r.df.write.mode("overwrite").parquet(path)
-        written[r.name] = Relation(r.name, r.df.sparkSession.read.parquet(path), r.key)
+        written[r.name] = Relation(r.name, materialize(r.df, f"{out_dir.rstrip('/')}/{r.name}"), r.key)
     return written
 
 

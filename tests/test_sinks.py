@@ -38,3 +38,8 @@ def test_published_relations_are_computed_once(spark, scratch, monkeypatch):
     sinks.publish_relations(spark, [Relation("once", rows.distinct(), ("a",))], scratch, "relnorm_once")
     assert "Aggregate" not in profiled[0].df._jdf.queryExecution().optimizedPlan().toString()
     assert spark.table("relnorm_once.once").count() == 2
+
+
+def test_written_relations_are_packed_tightly(spark, scratch):
+    written = sinks.write_relations([Relation("t", spark.range(3), ("id",))], scratch)
+    assert all(f.endswith(".zstd.parquet") for f in written["t"].df.inputFiles())
